@@ -201,7 +201,7 @@ WHERE rank <= 3
 CHANNEL_REGION_MISMATCH_SQL = f"""
 WITH geo AS ({CHANNEL_GEO_SQL})
 SELECT g.channel_id, upper(regexp_replace(g.geo_cd, '^\\s+|\\s+$', '', 'g')) AS region, count(*) AS plays,
-       count(*) FILTER (WHERE {_REGION_SQL} IS DISTINCT FROM upper(regexp_replace(g.geo_cd, '^\\s+|\\s+$', '', 'g')))
+       count(*) FILTER (WHERE upper(regexp_replace(p.geo_cd, '^\\s+|\\s+$', '', 'g')) IS DISTINCT FROM upper(regexp_replace(g.geo_cd, '^\\s+|\\s+$', '', 'g')))
          AS mismatched
 FROM play_lake p JOIN geo g ON p.channel_id = g.channel_id
 GROUP BY 1, 2

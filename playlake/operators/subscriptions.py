@@ -96,9 +96,9 @@ def top_unsubscribed_user_per_region(plays: DataFrame, subscriptions: DataFrame)
         .agg(F.sum("minutes_played").alias("duration"))
         .where(F.col("duration").isNotNull())
     )
-    tops = per_user.groupBy("region").agg(F.max("duration").alias("_top"))
-    joined = per_user.join(tops, per_user.region.eqNullSafe(tops.region) & (per_user.duration == tops._top))
-    return joined.select(per_user.region, "user_id", "duration")
+    tops = per_user.groupBy(F.col("region").alias("_region")).agg(F.max("duration").alias("_top"))
+    joined = per_user.join(tops, F.col("region").eqNullSafe(F.col("_region")) & (F.col("duration") == F.col("_top")))
+    return joined.select("region", "user_id", "duration")
 
 
 def expired_subscriber_activity(plays: DataFrame, subscriptions: DataFrame) -> DataFrame:

@@ -205,3 +205,38 @@ def run_batch_cycle(
     lake.promote()
     return run_reports(lake, lake.main(), common.subscriptions(spark, tables_dir), as_of)
 
+
+
+# Reference SQL (DuckDB) over the stored tables.
+_PLAY_COLUMNS_SQL = ", ".join(LAKE_COLUMNS)
+
+PROMOTE_STAGED_LOADS_SQL = f"""
+WITH marks AS (
+  SELECT coalesce(max(last_updated_time) FILTER (WHERE mark_name = 'promoted'), 1111111111) AS lo,
+         max(last_updated_time) FILTER (WHERE mark_name = 'staged') AS hi
+  FROM lake_marks),
+sp AS (SELECT DISTINCT process_time, load_id FROM play_staging),
+mp AS (SELECT DISTINCT process_time, load_id FROM play_lake),
+chosen AS (
+  SELECT sp.process_time, sp.load_id FROM sp, marks
+  WHERE (marks.hi IS NOT NULL AND sp.process_time > marks.lo AND sp.process_time <= marks.hi)
+     OR (sp.process_time <= marks.lo AND NOT EXISTS (
+           SELECT 1 FROM mp WHERE mp.process_time = sp.process_time AND mp.load_id = sp.load_id)))
+SELECT {_PLAY_COLUMNS_SQL} FROM play_lake m
+WHERE NOT EXISTS (SELECT 1 FROM chosen c WHERE c.process_time = m.process_time AND c.load_id = m.load_id)
+UNION ALL
+SELECT {_PLAY_COLUMNS_SQL} FROM play_staging s
+WHERE EXISTS (SELECT 1 FROM chosen c WHERE c.process_time = s.process_time AND c.load_id = s.load_id)
+"""
+
+REBUILD_LAKE_MARKS_SQL = """
+SELECT 'staged' AS mark_name,
+       CASE WHEN m IS NULL THEN t WHEN t IS NULL THEN m ELSE greatest(m, t) END AS last_updated_time
+FROM (SELECT (SELECT max(last_updated_time) FROM lake_marks WHERE mark_name = 'staged') AS m,
+             (SELECT max(process_time) FROM play_staging) AS t)
+UNION ALL
+SELECT 'promoted',
+       CASE WHEN m IS NULL THEN t WHEN t IS NULL THEN m ELSE greatest(m, t) END
+FROM (SELECT (SELECT max(last_updated_time) FROM lake_marks WHERE mark_name = 'promoted') AS m,
+             (SELECT max(process_time) FROM play_lake) AS t)
+"""
