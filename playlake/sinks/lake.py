@@ -24,7 +24,7 @@ from datetime import datetime, timezone
 from typing import Iterator
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -169,10 +169,10 @@ class Lake:
         New loads are appended to their days. When any of them is already
         stored, the affected days are rebuilt (their other loads unchanged)
         in a scratch folder under the lake and then swapped in with a dynamic
-        overwrite of just those days. Returns the number of rows written.
+        overwrite of just those days. Returns the number of rows now stored
+        for the loads, counted from their day folders.
         """
-        obs = Observation()
-        stamped = with_load_date(rows).observe(obs, F.count(F.lit(1)).alias("rows"))
+        stamped = with_load_date(rows)
         days = day_filter([p[0] for p in loads])
         stored = T.StructType(rows.schema.fields + [T.StructField(LOAD_DATE, T.DateType())])
         present = False
@@ -181,20 +181,22 @@ class Lake:
             present = existing.where(partition_filter(loads)).limit(1).count() > 0
         if not present:
             stamped.write.mode("append").partitionBy(LOAD_DATE).orc(path)
-            return int(obs.get["rows"])
-        scratch = f"{self.root}/_scratch/{uuid.uuid4().hex}"
-        rebuilt = existing.where(~partition_filter(loads)).unionByName(stamped)
-        rebuilt.write.partitionBy(LOAD_DATE).orc(scratch)
-        (
-            self.spark.read.schema(existing.schema)
-            .orc(scratch)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_DATE)
-            .orc(path)
-        )
-        self._remove(scratch)
-        return int(obs.get["rows"])
+        else:
+            scratch = f"{self.root}/_scratch/{uuid.uuid4().hex}"
+            rebuilt = existing.where(~partition_filter(loads)).unionByName(stamped)
+            rebuilt.write.partitionBy(LOAD_DATE).orc(scratch)
+            (
+                self.spark.read.schema(stored)
+                .orc(scratch)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(LOAD_DATE)
+                .orc(path)
+            )
+            self._remove(scratch)
+        if not self._exists(path, stored):
+            return 0
+        return self.spark.read.schema(stored).orc(path).where(days & partition_filter(loads)).count()
 
     def _remove(self, path: str) -> None:
         """Delete a scratch folder this lake created."""

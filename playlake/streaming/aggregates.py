@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from playlake.functions.fields import parse_event_time
+from playlake.functions.fields import parse_event_time, trim_ws
 from playlake.functions.time import utc_hour
 from playlake.sources.feeds import json_event_count
 
@@ -90,8 +90,8 @@ def user_sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
 def bad_messages(messages: DataFrame) -> DataFrame:
     """Messages that yield no play events, with the reason."""
     n = json_event_count("value")
-    blank = F.col("value").isNull() | (F.regexp_replace("value", r"^\s+|\s+$", "") == "")
-    valid_empty = (n == 0) | (F.regexp_replace("value", r"^\s+|\s+$", "") == "null")
+    blank = F.col("value").isNull() | (trim_ws("value") == "")
+    valid_empty = (n == 0) | (trim_ws("value") == "null")
     reason = F.when(blank, "empty").when(valid_empty, "no_events").otherwise("malformed")
     return messages.where(blank | n.isNull() | (n == 0)).select(
         "topic_partition", "msg_offset", "arrival_ts", "value", reason.alias("reason")
