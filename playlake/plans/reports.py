@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.operators import activity, approx, lake_audit, reports, sessions
+from playlake.operators import activity, approx, coview, lake_audit, reports, sessions
 from playlake.operators import subscriptions as subs
 from playlake.plans import common
 
@@ -155,3 +155,8 @@ def approx_minutes_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_videos(common.plays(spark, tables_dir))
+
+
+def video_co_view_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Video pairs with at least five shared viewers, with Jaccard similarity."""
+    return coview.video_co_view_similarity(common.plays(spark, tables_dir))

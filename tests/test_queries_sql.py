@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from playlake.operators import activity, lake_audit, reports, sessions
+from playlake.operators import activity, coview, lake_audit, reports, sessions
 from playlake.operators import subscriptions as subs
 from playlake.plans import feeds as feed_jobs
 from playlake.plans import lake as lake_jobs
@@ -58,6 +58,7 @@ CASES = {
     "load_royalty_rates": (feed_jobs.load_royalty_rates, lookups.ROYALTY_RATES_SQL),
     "promote_staged_loads": (lake_jobs.promote_staged_loads, lake_jobs.PROMOTE_STAGED_LOADS_SQL),
     "rebuild_lake_marks": (lake_jobs.rebuild_lake_marks, lake_jobs.REBUILD_LAKE_MARKS_SQL),
+    "video_co_view_similarity": (report_jobs.video_co_view_similarity, coview.VIDEO_CO_VIEW_SIMILARITY_SQL),
 }
 
 _CONS = {}
