@@ -84,18 +84,24 @@ class Lake:
         except AnalysisException:
             return False
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _make_folder(self, path: str) -> None:
+        p, fs = self._fs(path)
+        fs.mkdirs(p)
+
     def init(self) -> "Lake":
-        """Create every table that is missing; seed the promoted mark once."""
-        empty_plays = with_load_date(self.spark.createDataFrame([], LAKE_PLAY))
-        for path in (self.staging_path, self.main_path):
-            if not self._exists(path, LAKE_PLAY):
-                empty_plays.write.mode("overwrite").partitionBy(LOAD_DATE).orc(path)
-        for name, schema in report_schemas().items():
-            path = self.report_path(name)
-            if not self._exists(path, schema):
-                self.spark.createDataFrame([], schema).write.mode("overwrite").orc(path)
-        if not self._exists(self.mark_path(STAGED_MARK), _MARK_VALUE):
-            self._write_mark(STAGED_MARK, None)
+        """Create every table that is missing; seed the promoted mark once.
+
+        An empty table is an empty folder: every read names its schema.
+        """
+        for path in (self.staging_path, self.main_path, self.mark_path(STAGED_MARK)):
+            self._make_folder(path)
+        for name in report_schemas():
+            self._make_folder(self.report_path(name))
         if not self._exists(self.mark_path(PROMOTED_MARK), _MARK_VALUE):
             self._write_mark(PROMOTED_MARK, INITIAL_PROMOTED_MARK)
         return self
@@ -118,8 +124,11 @@ class Lake:
     # Marks -----------------------------------------------------------------
     def read_mark(self, name: str) -> int | None:
         """Current value of a mark (one row), or None when unset."""
-        rows = self.spark.read.schema(_MARK_VALUE).orc(self.mark_path(name)).agg(F.max("last_updated_time")).first()
-        return rows[0] if rows else None
+        path = self.mark_path(name)
+        if not self._exists(path, _MARK_VALUE):
+            return None
+        row = self.spark.read.schema(_MARK_VALUE).orc(path).agg(F.max("last_updated_time")).first()
+        return row[0] if row else None
 
     def _write_mark(self, name: str, value: int | None) -> None:
         self.spark.createDataFrame([(value,)], _MARK_VALUE).coalesce(1).write.mode("overwrite").orc(
@@ -200,17 +209,13 @@ class Lake:
 
     def _remove(self, path: str) -> None:
         """Delete a scratch folder this lake created."""
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+        p, fs = self._fs(path)
+        fs.delete(p, True)
 
     @contextmanager
     def exclusive(self, name: str) -> Iterator[None]:
         """Hold the lake's lock file `name` for the duration of the block."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_locks/{name}")
-        fs = path.getFileSystem(conf)
+        path, fs = self._fs(f"{self.root}/_locks/{name}")
         if not fs.createNewFile(path):
             raise LakeBusy(f"{name} is already running on {self.root}")
         try:
