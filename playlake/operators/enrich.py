@@ -28,32 +28,59 @@ def _unresolved(c: Column) -> Column:
     return is_missing(c) | (trim_ws(c) == "Invalid")
 
 
+def fill_creator(raw: DataFrame, video_creator: DataFrame) -> DataFrame:
+    """Fill a missing creator from the play's video; adds `creator_filled`."""
+    creators = video_creator.select(
+        F.col("video_id").alias("_video_key"), F.col("creator_id").cast("string").alias("_lookup_creator")
+    )
+    joined = raw.withColumn("_video_key", parse_integral("video_id")).join(creators, "_video_key", "left")
+    missing = is_missing("creator_id")
+    out = [
+        F.when(missing, F.col("_lookup_creator")).otherwise(F.col("creator_id")).alias(c) if c == "creator_id" else F.col(c)
+        for c in raw.columns
+    ]
+    return joined.select(*out, (missing & F.col("_lookup_creator").isNotNull()).alias("creator_filled"))
+
+
+def fill_geo(raw: DataFrame, channel_geo: DataFrame) -> DataFrame:
+    """Fill a missing region from the play's channel; adds `geo_filled`.
+
+    The channel list is bounded by the channel catalogue and is broadcast.
+    """
+    regions = channel_geo.select(F.col("channel_id").alias("_channel_key"), F.col("geo_cd").alias("_lookup_geo"))
+    joined = raw.withColumn("_channel_key", parse_integral("channel_id")).join(F.broadcast(regions), "_channel_key", "left")
+    missing = is_missing("geo_cd")
+    out = [
+        F.when(missing, F.col("_lookup_geo")).otherwise(F.col("geo_cd")).alias(c) if c == "geo_cd" else F.col(c)
+        for c in raw.columns
+    ]
+    return joined.select(*out, (missing & F.col("_lookup_geo").isNotNull()).alias("geo_filled"))
+
+
+def reject_reason() -> Column:
+    """`creator`, else `geo`, for a play still unresolved; NULL when accepted."""
+    return F.when(_unresolved(F.col("creator_id")), F.lit(REASON_CREATOR)).when(
+        _unresolved(F.col("geo_cd")), F.lit(REASON_GEO)
+    )
+
+
+def drop_unresolved(raw: DataFrame) -> DataFrame:
+    """Keep plays whose creator and region are present and not `Invalid`."""
+    return raw.where(reject_reason().isNull())
+
+
 def fill_from_lookups(raw: DataFrame, video_creator: DataFrame, channel_geo: DataFrame) -> DataFrame:
     """Raw plays with creator and region filled, plus the outcome.
 
     Adds `filled` (a missing creator or region took a looked-up value) and
     `reject_reason` (`creator`, else `geo`, else NULL for an accepted play).
     """
-    creators = video_creator.select(
-        F.col("video_id").alias("_video_key"), F.col("creator_id").cast("string").alias("_lookup_creator")
-    )
-    regions = channel_geo.select(F.col("channel_id").alias("_channel_key"), F.col("geo_cd").alias("_lookup_geo"))
-    joined = (
-        raw.withColumn("_video_key", parse_integral("video_id"))
-        .withColumn("_channel_key", parse_integral("channel_id"))
-        .join(creators, "_video_key", "left")
-        .join(F.broadcast(regions), "_channel_key", "left")
+    filled = fill_geo(fill_creator(raw, video_creator), channel_geo)
+    return filled.select(
+        *raw.columns,
+        (F.col("creator_filled") | F.col("geo_filled")).alias("filled"),
+        reject_reason().alias("reject_reason"),
     )
-    creator_missing = is_missing("creator_id")
-    geo_missing = is_missing("geo_cd")
-    creator = F.when(creator_missing, F.col("_lookup_creator")).otherwise(F.col("creator_id"))
-    geo = F.when(geo_missing, F.col("_lookup_geo")).otherwise(F.col("geo_cd"))
-    filled = (creator_missing & F.col("_lookup_creator").isNotNull()) | (geo_missing & F.col("_lookup_geo").isNotNull())
-    reason = F.when(_unresolved(creator), F.lit(REASON_CREATOR)).when(_unresolved(geo), F.lit(REASON_GEO))
-    out = [
-        creator.alias(c) if c == "creator_id" else geo.alias(c) if c == "geo_cd" else F.col(c) for c in raw.columns
-    ]
-    return joined.select(*out, filled.alias("filled"), reason.alias("reject_reason"))
 
 
 def enrich_plays(raw: DataFrame, video_creator: DataFrame, channel_geo: DataFrame) -> DataFrame:

@@ -42,6 +42,11 @@ def video_max_revenue(plays: DataFrame) -> DataFrame:
     return royalty_eligible(plays).groupBy("video_id").agg(F.sum("minutes_played").alias("duration"))
 
 
+def order_report(report: DataFrame, measures: list[str], key: str) -> DataFrame:
+    """Sort a report by its measures, largest first, then by key (NULL last)."""
+    return report.orderBy(*[F.desc_nulls_last(m) for m in measures], F.asc_nulls_last(key))
+
+
 def _channel_order() -> list[Column]:
     return [F.desc("distinct_video_count"), F.desc("distinct_user_count"), F.asc_nulls_last("channel_id")]
 

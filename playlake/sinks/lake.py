@@ -237,9 +237,18 @@ class Lake:
             lo = INITIAL_PROMOTED_MARK if lo is None else lo
             hi = self.read_mark(STAGED_MARK)
             # One row per staged load: bounded by the loads kept in staging.
-            staged = [tuple(r) for r in self.staging().select(*PARTITION_COLUMNS).distinct().collect()]
-            new = [p for p in staged if hi is not None and lo < p[0] <= hi]
-            older = [p for p in staged if p[0] <= lo]
+            new = [
+                tuple(r)
+                for r in select_increment(self.staging(), lo, hi).select(*PARTITION_COLUMNS).distinct().collect()
+            ]
+            older = [
+                tuple(r)
+                for r in self.staging()
+                .where(F.col("process_time") <= lo)
+                .select(*PARTITION_COLUMNS)
+                .distinct()
+                .collect()
+            ]
             late: list[tuple[int, str]] = []
             if older:
                 in_main = {
@@ -256,7 +265,12 @@ class Lake:
                 return []
             rows = self.staging().where(day_filter([p[0] for p in chosen]) & partition_filter(chosen))
             self.write_loads(rows.select(*LAKE_COLUMNS), self.main_path, chosen)
-            latest = self.main().where(F.col("process_time") > lo).agg(F.max("process_time")).first()[0]
+            latest = (
+                self.main()
+                .where((F.col(LOAD_DATE) >= load_day(F.lit(lo))) & (F.col("process_time") > lo))
+                .agg(F.max("process_time"))
+                .first()[0]
+            )
             self.advance_mark(PROMOTED_MARK, latest)
             return chosen
 
@@ -284,6 +298,19 @@ class Lake:
         return self.init()
 
 
+def select_increment(staging: DataFrame, lo: int, hi: int | None) -> DataFrame:
+    """Staged rows of loads with lo < process_time <= hi (none when hi is unset).
+
+    The bounds are literals, so the load-day folders outside them are pruned.
+    """
+    if hi is None or hi <= lo:
+        return staging.where(F.lit(False))
+    first, last = load_day(F.lit(lo)), load_day(F.lit(hi))
+    return staging.where(
+        (F.col(LOAD_DATE) >= first) & (F.col(LOAD_DATE) <= last) & (F.col("process_time") > lo) & (F.col("process_time") <= hi)
+    )
+
+
 def partition_filter(partitions: list[tuple[int, str]]):
     """A predicate selecting the rows of the given (process_time, load_id) loads.
 

@@ -10,9 +10,9 @@ stamp and load id and replaces its own load instead of adding a second copy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playlake.operators.clean import stamp_process_time
 from playlake.operators.enrich import enrich_plays, fill_from_lookups
 from playlake.schema import LAKE_COLUMNS, PARTITION_COLUMNS
 from playlake.sinks.lake import Lake
@@ -58,9 +58,7 @@ def ingest_stream(
     Progress lives in `checkpoint`; a restart resumes after the last committed
     batch. Stop gracefully with `query.stop()` between batches.
     """
-    stamped = enrich_stream(messages, video_creator, channel_geo).withColumn(
-        "process_time", F.unix_seconds(F.current_timestamp())
-    )
+    stamped = stamp_process_time(enrich_stream(messages, video_creator, channel_geo))
 
     def stage_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

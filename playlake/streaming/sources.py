@@ -51,14 +51,27 @@ def read_message_files(
     return reader.parquet(path)
 
 
-def read_spool_text(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_spool_text(
+    spark: SparkSession,
+    path: str,
+    max_files_per_trigger: int | None = None,
+    clean_source: str | None = None,
+    archive_dir: str | None = None,
+) -> DataFrame:
     """Messages from text files dropped in a folder, one message per line.
 
-    Files need unique names; positions are the file and line order.
+    Files need unique names (the source skips a name it has seen). With
+    `clean_source` set to `delete` or `archive`, Spark removes or moves each
+    file once a later batch has committed it; that is opt-in, as it changes
+    the spool folder.
     """
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if clean_source:
+        reader = reader.option("cleanSource", clean_source)
+        if archive_dir:
+            reader = reader.option("sourceArchiveDir", archive_dir)
     lines = reader.text(path)
     return lines.select(
         F.lit(0).alias("topic_partition"),
