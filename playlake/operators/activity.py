@@ -88,7 +88,7 @@ def follower_viewer_overlap(plays: DataFrame, user_creators: DataFrame) -> DataF
     """Per creator: followers, viewers, and followers who watched.
 
     Both sides are reduced to distinct (creator, user) pairs and full-outer
-    joined on the pair, so each pair is judged once.
+    joined on the pair, so each pair is counted once.
     """
     viewers = (
         plays.where(F.col("creator_id").isNotNull() & F.col("user_id").isNotNull())
@@ -167,7 +167,7 @@ def creator_catalog_reach(plays: DataFrame, video_creator: DataFrame) -> DataFra
     )
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# Equivalent SQL (DuckDB) over the raw tables.
 _REGION_SQL = "upper(regexp_replace(geo_cd, '^\\s+|\\s+$', '', 'g'))"
 _DATE_SQL = "CAST(ts AT TIME ZONE 'UTC' AS DATE)"
 

@@ -111,7 +111,7 @@ def video_co_view_similarity(plays: DataFrame, min_co_viewers: int = 5) -> DataF
     return out
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# Equivalent SQL (DuckDB) over the raw tables.
 VIDEO_CO_VIEW_SIMILARITY_SQL = """
 WITH v AS (SELECT DISTINCT video_id, user_id FROM play_lake WHERE video_id IS NOT NULL AND user_id IS NOT NULL),
 n AS (SELECT video_id, count(*) AS n FROM v GROUP BY video_id),

@@ -85,12 +85,12 @@ def fill_from_lookups(raw: DataFrame, video_creator: DataFrame, channel_geo: Dat
 
 def enrich_plays(raw: DataFrame, video_creator: DataFrame, channel_geo: DataFrame) -> DataFrame:
     """Accepted plays, filled and typed as lake columns."""
-    judged = fill_from_lookups(raw, video_creator, channel_geo)
-    accepted = judged.where(F.col("reject_reason").isNull()).drop("filled", "reject_reason")
+    assessed = fill_from_lookups(raw, video_creator, channel_geo)
+    accepted = assessed.where(F.col("reject_reason").isNull()).drop("filled", "reject_reason")
     return clean_play_fields(accepted)
 
 
 def rejected_plays(raw: DataFrame, video_creator: DataFrame, channel_geo: DataFrame) -> DataFrame:
     """Rejected plays with their raw fields and a `reason`."""
-    judged = fill_from_lookups(raw, video_creator, channel_geo)
-    return judged.where(F.col("reject_reason").isNotNull()).withColumnRenamed("reject_reason", "reason").drop("filled")
+    assessed = fill_from_lookups(raw, video_creator, channel_geo)
+    return assessed.where(F.col("reject_reason").isNotNull()).withColumnRenamed("reject_reason", "reason").drop("filled")

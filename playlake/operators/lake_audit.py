@@ -67,7 +67,7 @@ def staging_main_reconciliation(staging: DataFrame, main: DataFrame) -> DataFram
     return per_load.select(*PARTITION_COLUMNS, "staged_rows", "main_rows", status.alias("status"))
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# Equivalent SQL (DuckDB) over the raw tables.
 _ALL = ", ".join(LAKE_COLUMNS)
 _PLAY = ", ".join(PLAY_COLUMNS)
 

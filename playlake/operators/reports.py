@@ -96,7 +96,7 @@ def creator_royalty_statement(plays: DataFrame, royalty_rates: DataFrame) -> Dat
     )
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# Equivalent SQL (DuckDB) over the raw tables.
 POPULAR_CHANNEL_SQL = """
 SELECT channel_id, count(DISTINCT video_id) AS distinct_video_count, count(DISTINCT user_id) AS distinct_user_count
 FROM play_lake GROUP BY channel_id

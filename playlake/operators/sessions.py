@@ -52,13 +52,18 @@ def sessionize_plays(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
     ).drop("_session")
 
 
+# Equivalent SQL (DuckDB). Sessions are numbered over distinct play times so
+# repeated rows at one time cannot be ordered differently by the two windows.
 SESSIONIZE_PLAYS_SQL = """
 WITH t AS (SELECT user_id, ts, minutes_played FROM play_lake WHERE user_id IS NOT NULL AND ts IS NOT NULL),
-g AS (SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY user_id ORDER BY ts) IS NULL
-                       OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY user_id ORDER BY ts)) > 1800000000
-                     THEN 1 ELSE 0 END AS new FROM t),
-s AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
-SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS plays,
-       CAST(sum(minutes_played) AS BIGINT) AS minutes
-FROM s GROUP BY user_id, sid
+d AS (SELECT DISTINCT user_id, ts FROM t),
+g AS (SELECT user_id, ts,
+             CASE WHEN lag(ts) OVER w IS NULL OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 1800000000
+                  THEN 1 ELSE 0 END AS new
+      FROM d WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+s AS (SELECT user_id, ts, sum(new) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT t.user_id, min(t.ts) AS session_start, max(t.ts) AS session_end, count(*) AS plays,
+       CAST(sum(t.minutes_played) AS BIGINT) AS minutes
+FROM t JOIN s ON t.user_id = s.user_id AND t.ts = s.ts
+GROUP BY t.user_id, s.sid
 """

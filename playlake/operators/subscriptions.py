@@ -131,7 +131,7 @@ def active_subscribers(subscriptions: DataFrame, instant: datetime = DEFAULT_SNA
     ).select("user_id", "start_date", "end_date")
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# Equivalent SQL (DuckDB) over the raw tables.
 _CLASSIFIED_SQL = f"""
 WITH subs AS ({SUBSCRIPTIONS_SQL}),
 classified AS (

@@ -207,7 +207,7 @@ def run_batch_cycle(
 
 
 
-# Reference SQL (DuckDB) over the stored tables.
+# Equivalent SQL (DuckDB) over the stored tables.
 _PLAY_COLUMNS_SQL = ", ".join(LAKE_COLUMNS)
 
 PROMOTE_STAGED_LOADS_SQL = f"""

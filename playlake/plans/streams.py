@@ -92,10 +92,10 @@ def stream_late_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_region_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival hour: events accepted as sent, after a fill, and rejected."""
-    judged = ingest.judge_stream(
+    assessed = ingest.assess_stream(
         _messages(spark, tables_dir), common.video_creator(spark, tables_dir), common.channel_geo(spark, tables_dir)
     )
-    return _change_log(spark, "stream-fill-rate", agg.region_fill_rate(judged), ["arrival_hour"])
+    return _change_log(spark, "stream-fill-rate", agg.region_fill_rate(assessed), ["arrival_hour"])
 
 
 def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -96,7 +96,7 @@ def load_royalty_rates(royalty_rates: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) of each loader over the raw lookup tables.
+# Equivalent SQL (DuckDB dialect) of each loader over the raw lookup tables.
 # Other modules embed these as common table expressions.
 def _key_sql(column: str) -> str:
     trimmed = f"regexp_replace({column}, '^\\s+|\\s+$', '', 'g')"

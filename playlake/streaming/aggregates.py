@@ -61,10 +61,10 @@ def late_event_audit(raw_events: DataFrame) -> DataFrame:
     )
 
 
-def region_fill_rate(judged_events: DataFrame) -> DataFrame:
+def region_fill_rate(assessed_events: DataFrame) -> DataFrame:
     """Per UTC hour of arrival: events accepted as sent, after a fill, rejected."""
     accepted = F.col("reject_reason").isNull()
-    return judged_events.groupBy(utc_hour("arrival_ts").alias("arrival_hour")).agg(
+    return assessed_events.groupBy(utc_hour("arrival_ts").alias("arrival_hour")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(accepted & ~F.col("filled")).alias("as_sent"),
         F.count_if(accepted & F.col("filled")).alias("filled"),

@@ -32,7 +32,7 @@ def enrich_stream(messages: DataFrame, video_creator: DataFrame, channel_geo: Da
     return enrich_plays(message_events(messages), video_creator, channel_geo)
 
 
-def judge_stream(messages: DataFrame, video_creator: DataFrame, channel_geo: DataFrame) -> DataFrame:
+def assess_stream(messages: DataFrame, video_creator: DataFrame, channel_geo: DataFrame) -> DataFrame:
     """Every event with its fill outcome (`filled`, `reject_reason`)."""
     return fill_from_lookups(message_events(messages), video_creator, channel_geo)
 

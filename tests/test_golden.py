@@ -82,9 +82,9 @@ def test_fill_never_changes_row_count_or_present_values(case):
     raw, vc, geo, *_ = case
     from playlake.operators.enrich import fill_from_lookups
 
-    judged = fill_from_lookups(raw, vc, geo)
-    assert judged.count() == raw.count()
-    present = judged.join(raw.select("row", F.col("creator_id").alias("own")), "row").where(
+    assessed = fill_from_lookups(raw, vc, geo)
+    assert assessed.count() == raw.count()
+    present = assessed.join(raw.select("row", F.col("creator_id").alias("own")), "row").where(
         F.col("own").isNotNull() & (F.col("own") != "null")
     )
     assert present.where(F.col("creator_id") != F.col("own")).count() == 0

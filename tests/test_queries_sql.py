@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals that SQL run by DuckDB."""
+"""Every query with an equivalent SQL statement matches DuckDB running it."""
 
 from __future__ import annotations
 

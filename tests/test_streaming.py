@@ -73,14 +73,14 @@ def test_late_audit_and_fill_rate_equal_batch(spark, folder):
     raw = parse_json_messages(read_table(spark, folder, "stream_messages"), keep=POSITION)
     got = stream_jobs.stream_late_event_audit(spark, folder)
     assert as_bag(got.collect()) == as_bag(agg.late_event_audit(raw).collect())
-    judged = stream_jobs.stream_region_fill_rate(spark, folder)
+    assessed = stream_jobs.stream_region_fill_rate(spark, folder)
     from playlake.operators.enrich import fill_from_lookups
 
     expected = agg.region_fill_rate(
         fill_from_lookups(raw, common.video_creator(spark, folder), common.channel_geo(spark, folder))
     )
-    assert as_bag(judged.collect()) == as_bag(expected.collect())
-    total = judged.agg(F.sum("events"), F.sum(F.col("as_sent") + F.col("filled") + F.col("rejected"))).first()
+    assert as_bag(assessed.collect()) == as_bag(expected.collect())
+    total = assessed.agg(F.sum("events"), F.sum(F.col("as_sent") + F.col("filled") + F.col("rejected"))).first()
     assert total[0] == total[1]
 
 
