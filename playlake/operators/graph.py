@@ -6,9 +6,8 @@ quadratic in the size of a user's follow list (one user may follow thousands of
 creators), so both algorithms here work on the bipartite user-creator graph:
 every step is a join and an aggregation over (user, creator) pairs.
 
-Iterations are driven from the driver with one scalar per round (the number of
-changed labels, or the change in rank); the state is a DataFrame with one row
-per creator, checkpointed every round to cut its lineage.
+Iterations are driven from the driver with one scalar per round; the state is a
+DataFrame, stored every round to cut its lineage.
 """
 
 from __future__ import annotations
@@ -16,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.session import stored
+
 MAX_ROUNDS = 200
 
 
@@ -26,33 +27,58 @@ def _shared_follows(user_creators: DataFrame) -> DataFrame:
     return pairs.join(per_user.where(F.col("n") >= 2), "user_id")
 
 
-def creator_follow_components(user_creators: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Connected components of creators linked through shared followers.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) of an undirected graph given as pairs (a, b) of longs.
+
+    The component is its smallest node. Pairs with a null or with equal ends add
+    nothing; nodes without a link to another node are not returned.
 
-    Minimum-label propagation over the bipartite graph: each user takes the
-    smallest label among the creators it follows, and each creator the
-    smallest label among its followers, until no label changes. The label is
-    then the smallest creator id of the component.
+    Each round orders the nodes at random (a hash that changes with the round),
+    merges every node into the first of itself and its neighbours, and goes on
+    with the merged graph. A constant share of the nodes disappears per round, so
+    even a long chain takes a number of rounds that grows with its logarithm. The
+    merges are then followed backwards, from the smallest graph to the full one.
     """
-    follows = _shared_follows(user_creators).select("user_id", "creator_id").persist()
-    labels = follows.select("creator_id").distinct().withColumn("label", F.col("creator_id")).checkpoint()
-    for _ in range(max_rounds):
-        user_label = follows.join(labels, "creator_id").groupBy("user_id").agg(F.min("label").alias("ulabel"))
-        offered = follows.join(user_label, "user_id").groupBy("creator_id").agg(F.min("ulabel").alias("offer"))
-        updated = (
-            labels.join(offered, "creator_id", "left")
-            .select("creator_id", F.least("label", F.coalesce("offer", "label")).alias("label"), "label")
-            .toDF("creator_id", "label", "_old")
-            .checkpoint()
+    ends = edges.where("a IS NOT NULL AND b IS NOT NULL AND a <> b").select(F.col("a").cast("long"), F.col("b").cast("long"))
+    links = stored(ends.unionByName(ends.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    merges: list[DataFrame] = []
+    while not links.isEmpty():
+        turn = F.lit(len(merges))
+        first = F.min_by("b", F.xxhash64("b", turn))
+        merged = links.groupBy("a").agg(first.alias("b")).select(
+            F.col("a").alias("node"),
+            F.when(F.xxhash64("a", turn) <= F.xxhash64("b", turn), F.col("a")).otherwise(F.col("b")).alias("into"),
         )
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
-        if changed == 0:
-            break
-    follows.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "creator_id", F.col("label").alias("component_id"), "component_size"
+        merges.append(stored(merged, "merges"))
+        left, right = merges[-1].toDF("a", "new_a"), merges[-1].toDF("b", "new_b")
+        links = stored(
+            links.join(left, "a").join(right, "b").where("new_a <> new_b").select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct(),
+            "links",
+        )
+    if not merges:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    root = merges.pop()
+    while merges:
+        later = root.toDF("into", "root")
+        root = merges.pop().join(later, "into", "left").select("node", F.coalesce("root", "into").alias("into"))
+    root = stored(root, "roots")
+    smallest = root.groupBy("into").agg(F.min("node").alias("component"))
+    return root.join(smallest, "into").select("node", "component")
+
+
+def creator_follow_components(user_creators: DataFrame) -> DataFrame:
+    """Connected components of creators linked through shared followers.
+
+    A user links every creator it follows to the smallest of them, which connects
+    the same creators as all their pairs would. The component id is the smallest
+    creator id of the component.
+    """
+    follows = _shared_follows(user_creators).select("user_id", "creator_id")
+    smallest = follows.groupBy("user_id").agg(F.min("creator_id").alias("b"))
+    components = connected_components(follows.join(smallest, "user_id").select(F.col("creator_id").alias("a"), "b"))
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return components.join(sizes, "component").select(
+        F.col("node").alias("creator_id"), F.col("component").alias("component_id"), "component_size"
     )
 
 
@@ -71,14 +97,12 @@ def creator_influence_rank(
     from the weighted degrees (the stationary point of the undirected walk),
     which shortens the iteration; it stops when the total change falls below
     `tolerance` (by default a millionth of the mean score). Each round's
-    ranks are checkpointed: a round reads the previous ranks twice, so an
+    ranks are stored: a round reads the previous ranks twice, so an
     uncut plan would double in size every round.
     """
     follows = _shared_follows(user_creators).persist()
-    nodes = (
-        follows.groupBy("creator_id")
-        .agg(F.sum(F.col("n") - 1).alias("weight"), F.count(F.lit(1)).alias("followers"))
-        .checkpoint()
+    nodes = stored(
+        follows.groupBy("creator_id").agg(F.sum(F.col("n") - 1).alias("weight"), F.count(F.lit(1)).alias("followers")), "nodes"
     )
     total_weight, count = nodes.agg(F.sum("weight"), F.count(F.lit(1))).first()
     if not count:
@@ -86,7 +110,7 @@ def creator_influence_rank(
         return nodes.select("creator_id", F.lit(0.0).alias("score"))
     tolerance = 1e-6 / count if tolerance is None else tolerance
     teleport = (1.0 - damping) / count
-    rank = nodes.select("creator_id", (F.col("weight") / F.lit(float(total_weight))).alias("score")).checkpoint()
+    rank = nodes.select("creator_id", (F.col("weight") / F.lit(float(total_weight))).alias("score"))
     edges = follows.select("user_id", "creator_id")
     for _ in range(max_rounds):
         x = rank.join(nodes, "creator_id").select(
@@ -99,7 +123,7 @@ def creator_influence_rank(
             (F.lit(teleport) + F.lit(damping) * (F.col("s_sum") - F.col("followers") * F.col("x"))).alias("score"),
             F.col("score").alias("_old"),
         )
-        new_rank = new_rank.checkpoint()
+        new_rank = stored(new_rank, "ranks")
         change = new_rank.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
         rank = new_rank.drop("_old")
         if change is not None and change < tolerance:

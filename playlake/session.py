@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "playlake", master: str | None = None, **conf: str) -> SparkSession:
@@ -32,18 +33,36 @@ def build_session(app_name: str = "playlake", master: str | None = None, **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (`spark.checkpoint.dir`)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
+
+    A session that runs on this machine alone may leave it unset; it then gets a
+    new temporary folder. On a cluster that would be a folder of one machine, so
+    there the setting is required.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs keep their lakes, stream "
-            "checkpoints and intermediate tables under that shared folder"
-        )
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs keep their lakes, stream "
+                "checkpoints and intermediate tables under that shared folder"
+            )
+        root = tempfile.mkdtemp(prefix="playlake-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written once to the shared folder and read back.
+
+    Cuts the lineage like a checkpoint, but as Parquet: later reads prune
+    columns and know their size, so small tables are broadcast and hot join
+    partitions can be split. Lost executors cost nothing that was written.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,5 +10,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table; filters and column selections reach the Parquet scan."""
+    """Read one table; filters and column selections reach the Parquet scan.
+
+    Times in the tables are UTC, so the session is set to UTC as well.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(tables_dir, name))
