@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm import archive, language, packing, quality, scoring, simhash, toxicity
+from playlake.llm import archive, edits, language, packing, pieces, quality, scoring, simhash, toxicity
 from playlake.llm.arrays import fold_of
 from playlake.session import work_dir
 from playlake.sources.tables import read_table
@@ -69,3 +69,22 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = fold_of(F.col("doc_id"), 5) == 1
     scores = scoring.score_texts(docs, scoring.train_model(docs.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best and second-best piece segmentation of every document, and whether it decodes to the document's words."""
+    return pieces.segment_documents(read_table(spark, tables_dir, "documents"), pieces.default_vocabulary())
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    return pieces.count_document_tokens(read_table(spark, tables_dir, "documents"), pieces.default_vocabulary())
+
+
+def document_edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edit-distance fingerprints of every document and of its edited version, with their likeness."""
+    marks = edits.fingerprint_edits(read_table(spark, tables_dir, "documents"))
+    return marks.select(
+        "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"),
+        "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+    )
