@@ -128,7 +128,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
         held: tuple | None = None
         for batch in batches:
             sizes = np.concatenate([[0], np.cumsum([len(x) for x in batch.column("text").to_pylist()])])
-            for a, b in row_chunks(sizes, 16 << 20):
+            for a, b in row_chunks(sizes, 4 << 20):
                 part = batch.slice(a, b - a)
                 rows = list(zip(*(part.column(k).to_pylist() for k in ("doc_id", "text", "copy"))))
                 rows = [held, *rows] if held else rows
