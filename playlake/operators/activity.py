@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions.fields import trim_ws
-from playlake.functions.time import utc_date, utc_week_start
+from playlake.functions.time import utc_date, utc_month_start, utc_week_start
 from playlake.sources.lookups import CHANNEL_GEO_SQL, USER_CREATORS_SQL, VIDEO_CREATOR_SQL
 
 
@@ -255,3 +255,17 @@ SELECT vc.creator_id, count(*) AS catalog_videos, count(pv.n) AS played_videos,
        CAST(coalesce(sum(pv.n), 0) AS BIGINT) AS plays
 FROM vc LEFT JOIN pv ON vc.video_id = pv.video_id GROUP BY vc.creator_id
 """
+
+
+def creator_monthly_reach(plays: DataFrame) -> DataFrame:
+    """Distinct viewers per creator and UTC month of play."""
+    month = utc_month_start("ts").alias("month")
+    return plays.where("creator_id IS NOT NULL AND ts IS NOT NULL").groupBy("creator_id", month).agg(
+        F.count_distinct("user_id").alias("viewers")
+    )
+
+
+CREATOR_MONTHLY_REACH_SQL = """
+SELECT creator_id, CAST(date_trunc('month', ts) AS DATE) AS month, count(DISTINCT user_id) AS viewers
+FROM play_lake WHERE creator_id IS NOT NULL AND ts IS NOT NULL GROUP BY ALL
+"""

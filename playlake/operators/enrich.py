@@ -29,12 +29,18 @@ def _unresolved(c: Column) -> Column:
 
 
 def fill_creator(raw: DataFrame, video_creator: DataFrame) -> DataFrame:
-    """Fill a missing creator from the play's video; adds `creator_filled`."""
+    """Fill a missing creator from the play's video; adds `creator_filled`.
+
+    Only plays without a creator look for their video. The others get a spread-out negative key that matches
+    none, so the plays of a popular video do not meet in one task.
+    """
     creators = video_creator.select(
         F.col("video_id").alias("_video_key"), F.col("creator_id").cast("string").alias("_lookup_creator")
     )
-    joined = raw.withColumn("_video_key", parse_integral("video_id")).join(creators, "_video_key", "left")
     missing = is_missing("creator_id")
+    elsewhere = -1 - F.xxhash64(*raw.columns).bitwiseAND(F.lit((1 << 62) - 1))
+    key = F.coalesce(F.when(missing, parse_integral("video_id")), elsewhere)
+    joined = raw.withColumn("_video_key", key).join(creators, "_video_key", "left")
     out = [
         F.when(missing, F.col("_lookup_creator")).otherwise(F.col("creator_id")).alias(c) if c == "creator_id" else F.col(c)
         for c in raw.columns

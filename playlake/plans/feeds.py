@@ -63,10 +63,7 @@ def quarantine_rejected_plays(spark: SparkSession, tables_dir: str) -> DataFrame
 
     lake = new_lake(spark)
     lake.quarantine(rejected, "csv", DEFAULT_LOAD_TIME, "csv-load")
-    return (
-        spark.read.orc(lake.quarantine_path("csv"))
-        .select("file_name", F.col("line_no").cast("int"), "line", "reason")
-    )
+    return lake.quarantined("csv", rejected.schema).select(*rejected.columns)
 
 
 def sample_feed_records(spark: SparkSession, tables_dir: str, fraction: float = 0.2, seed: int = 42) -> DataFrame:

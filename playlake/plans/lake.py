@@ -12,7 +12,7 @@ from playlake.operators import subscriptions as subs
 from playlake.plans import common
 from playlake.schema import LAKE_COLUMNS, PROMOTED_MARK, STAGED_MARK
 from playlake.session import work_dir
-from playlake.sinks.lake import REPORT_NAMES, Lake, day_filter, partition_filter
+from playlake.sinks.lake import REPORT_NAMES, Lake
 from playlake.sources import feeds as readers
 from playlake.sources.tables import read_table
 
@@ -26,18 +26,6 @@ def new_lake(spark: SparkSession) -> Lake:
     return Lake(spark, work_dir(spark, "lake")).init()
 
 
-def seed_marks(lake: Lake, marks: DataFrame) -> Lake:
-    """Carry stored mark values (at most the two named marks) into the lake."""
-    values = {
-        r["mark_name"]: r["last_updated_time"]
-        for r in marks.where(F.col("mark_name").isin(STAGED_MARK, PROMOTED_MARK)).collect()
-    }
-    for name in (STAGED_MARK, PROMOTED_MARK):
-        if values.get(name) is not None:
-            lake._write_mark(name, values[name])
-    return lake
-
-
 # Batch ingest ---------------------------------------------------------------
 def ingest_raw(
     lake: Lake,
@@ -69,16 +57,14 @@ def ingest_xml(lake, lines, video_creator, channel_geo, process_time, load_id, f
 
 
 def _staged_load(lake: Lake, process_time: int, load_id: str) -> DataFrame:
-    return lake.staging().where(day_filter([process_time]) & partition_filter([(process_time, load_id)])).select(
-        *LAKE_COLUMNS
-    )
+    return lake.staging().where((F.col("process_time") == process_time) & (F.col("load_id") == load_id)).select(*LAKE_COLUMNS)
 
 
 def ingest_csv_feed(
     spark: SparkSession, tables_dir: str, process_time: int = DEFAULT_LOAD_TIME, load_id: str = "csv-load"
 ) -> DataFrame:
     """Stage the CSV feed as one load and return the staged rows."""
-    lake = seed_marks(new_lake(spark), read_table(spark, tables_dir, "lake_marks"))
+    lake = new_lake(spark).seed_marks(read_table(spark, tables_dir, "lake_marks"))
     ingest_csv(
         lake,
         read_table(spark, tables_dir, "feed_csv"),
@@ -94,7 +80,7 @@ def ingest_xml_feed(
     spark: SparkSession, tables_dir: str, process_time: int = DEFAULT_LOAD_TIME, load_id: str = "xml-load"
 ) -> DataFrame:
     """Stage the XML feed as one load and return the staged rows."""
-    lake = seed_marks(new_lake(spark), read_table(spark, tables_dir, "lake_marks"))
+    lake = new_lake(spark).seed_marks(read_table(spark, tables_dir, "lake_marks"))
     ingest_xml(
         lake,
         read_table(spark, tables_dir, "feed_xml"),
@@ -126,10 +112,7 @@ def promote_staged_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rebuild_lake_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raise both marks to the load times actually stored; returns the marks."""
-    lake = Lake(spark, work_dir(spark, "lake"))
-    marks = read_table(spark, tables_dir, "lake_marks")
-    lake.init()
-    seed_marks(lake, marks)
+    lake = Lake(spark, work_dir(spark, "lake")).seed_marks(read_table(spark, tables_dir, "lake_marks"))
     staged = read_table(spark, tables_dir, "play_staging").agg(F.max("process_time")).first()[0]
     promoted = read_table(spark, tables_dir, "play_lake").agg(F.max("process_time")).first()[0]
     lake.advance_mark(STAGED_MARK, staged)

@@ -160,3 +160,8 @@ def approx_top_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
 def video_co_view_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Video pairs with at least five shared viewers, with Jaccard similarity."""
     return coview.video_co_view_similarity(common.plays(spark, tables_dir))
+
+
+def creator_monthly_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct viewers per creator and month, to set beside the royalty statement."""
+    return activity.creator_monthly_reach(common.plays(spark, tables_dir))

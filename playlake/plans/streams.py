@@ -13,19 +13,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake.plans import common
-from playlake.plans.lake import new_lake, seed_marks
+from playlake.plans.lake import new_lake
 from playlake.schema import LAKE_COLUMNS, RAW_PLAY_FIELDS
 from playlake.session import work_dir
-from playlake.sources.tables import read_table
+from playlake.sources.tables import read_table, table_path
 from playlake.streaming import aggregates as agg
 from playlake.streaming import ingest
 from playlake.streaming.sources import read_message_files
 
-MESSAGES_FILE = "stream_messages.parquet"
-
-
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_message_files(spark, tables_dir, glob=MESSAGES_FILE)
+    return read_message_files(spark, table_path(tables_dir, "stream_messages"))
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -46,7 +43,7 @@ def read_stream_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_stream_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the message stream in micro-batches; returns the staged rows."""
-    lake = seed_marks(new_lake(spark), read_table(spark, tables_dir, "lake_marks"))
+    lake = new_lake(spark).seed_marks(read_table(spark, tables_dir, "lake_marks"))
     query = ingest.ingest_stream(
         _messages(spark, tables_dir),
         lake,
@@ -109,9 +106,9 @@ def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_retry_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that are not producer retries."""
     root = work_dir(spark, "stream-retries")
-    kept = agg.drop_retries(_messages(spark, tables_dir))
-    _finish(agg.write_rows(kept, f"{root}/messages", f"{root}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{root}/messages")
+    sends = agg.keyed_sends(_messages(spark, tables_dir))
+    _finish(agg.write_rows(sends, f"{root}/messages", f"{root}/checkpoint", available_now=True))
+    return agg.drop_retries(spark.read.schema(sends.schema).parquet(f"{root}/messages"))
 
 
 def stream_bad_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,3 +117,11 @@ def stream_bad_message_quarantine(spark: SparkSession, tables_dir: str) -> DataF
     bad = agg.bad_messages(_messages(spark, tables_dir))
     _finish(agg.write_rows(bad, f"{root}/messages", f"{root}/checkpoint", available_now=True))
     return spark.read.parquet(f"{root}/messages")
+
+
+def stream_ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staging micro-batch: how long its messages waited between arrival and staging."""
+    batches = read_table(spark, tables_dir, "stream_batches")
+    return _change_log(
+        spark, "stream-ingest-lag", agg.ingest_lag(_messages(spark, tables_dir), batches), ["process_time", "load_id"]
+    )

@@ -4,32 +4,35 @@ Layout under one root folder (all ORC):
 
     play_staging/load_date=<d>/        loads as ingested
     play_main/load_date=<d>/           loads promoted for reporting
-    marks/staged/, marks/promoted/     one-row high-water marks
-    reports/<name>/                    appended report snapshots
     quarantine/<feed>/load_date=<d>/   rejected inbound records
+    _commits/<table>/                  which write of each load is valid
+    marks/staged/, marks/promoted/     high-water marks
+    reports/<name>/                    appended report snapshots
 
 A load is identified by (`process_time`, `load_id`), stored as columns; the
 folders partition by the UTC day of `process_time`, so the number of folders
-grows with days, not with loads (a stream stages a load every few minutes). A
-new load is appended to its day. A load that already exists (a rerun, a
-replayed micro-batch, a promotion over an earlier copy) is replaced by
-rewriting only the days it touches, so retries never duplicate rows. Marks are
-caches: they only move forward and can be rebuilt from the stored loads.
+grows with days, not with loads (a stream stages a load every few minutes).
+
+Nothing is ever rewritten. Every write appends its rows under its own write id
+and then commits: the last commit of a load names the write that counts. So a
+rerun, a replayed micro-batch or a promotion over an earlier copy replaces its
+load with one append, and writers of other loads of the same day cannot disturb
+each other. Marks are appended too; their value is the largest ever written.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime, timezone
-from typing import Iterator
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-import uuid
-
 from playlake.schema import (
     INITIAL_PROMOTED_MARK,
     LAKE_COLUMNS,
@@ -38,13 +41,24 @@ from playlake.schema import (
     PROMOTED_MARK,
     STAGED_MARK,
 )
+from playlake.session import stored
 
 REPORT_NAMES = ("popular_channel", "category_duration", "connected_creator", "video_max_revenue", "unsub_top_user")
 
 _MARK_VALUE = T.StructType([T.StructField("last_updated_time", T.LongType())])
 
 LOAD_DATE = "load_date"
-STORED_PLAY = T.StructType(LAKE_PLAY.fields + [T.StructField(LOAD_DATE, T.DateType())])
+WRITE_ID = "write_id"
+_COMMIT = T.StructType(
+    [
+        T.StructField("process_time", T.LongType()),
+        T.StructField("load_id", T.StringType()),
+        T.StructField(WRITE_ID, T.StringType()),
+        T.StructField("committed_us", T.LongType()),
+    ]
+)
+#: A promoter that has held its lock for longer than this is taken to be dead.
+LOCK_SECONDS = 6 * 3600
 
 
 class LakeBusy(RuntimeError):
@@ -57,6 +71,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._adopted: dict[str, DataFrame] = {}
 
     # Paths -----------------------------------------------------------------
     @property
@@ -94,53 +109,74 @@ class Lake:
         fs.mkdirs(p)
 
     def init(self) -> "Lake":
-        """Create every table that is missing; seed the promoted mark once.
+        """Create every folder that is missing; seed the promoted mark once.
 
         An empty table is an empty folder: every read names its schema.
         """
-        for path in (self.staging_path, self.main_path, self.mark_path(STAGED_MARK)):
+        for path in (self.staging_path, self.main_path):
             self._make_folder(path)
         for name in report_schemas():
             self._make_folder(self.report_path(name))
-        if not self._exists(self.mark_path(PROMOTED_MARK), _MARK_VALUE):
-            self._write_mark(PROMOTED_MARK, INITIAL_PROMOTED_MARK)
+        if self.read_mark(PROMOTED_MARK) is None:
+            self.advance_mark(PROMOTED_MARK, INITIAL_PROMOTED_MARK)
         return self
 
     # Tables ----------------------------------------------------------------
-    def _plays(self, path: str) -> DataFrame:
-        return self.spark.read.schema(STORED_PLAY).orc(path)
+    def _commit_path(self, path: str) -> str:
+        return f"{self.root}/_commits/{path.removeprefix(self.root).strip('/').replace('/', '-')}"
+
+    def _valid_writes(self, path: str) -> DataFrame:
+        """The write that counts for every load written to a table."""
+        commits = self._commit_path(path)
+        self._make_folder(commits)
+        latest = F.max_by(WRITE_ID, F.struct("committed_us", WRITE_ID)).alias(WRITE_ID)
+        return self.spark.read.schema(_COMMIT).orc(commits).groupBy(*PARTITION_COLUMNS).agg(latest)
+
+    def table(self, path: str, schema: T.StructType) -> DataFrame:
+        """The valid rows of a table of loads, with the `load_date` folder key.
+
+        Loads of an adopted table count until the lake has written them itself.
+        """
+        stored = T.StructType([*schema.fields, T.StructField(WRITE_ID, T.StringType()), T.StructField(LOAD_DATE, T.DateType())])
+        self._make_folder(path)
+        valid = self._valid_writes(path)
+        rows = self.spark.read.schema(stored).orc(path).join(valid, [*PARTITION_COLUMNS, WRITE_ID], "left_semi")
+        rows = rows.select(*schema.fieldNames(), LOAD_DATE)
+        if path in self._adopted:
+            older = with_load_date(self._adopted[path].select(*schema.fieldNames()))
+            rows = older.join(valid, list(PARTITION_COLUMNS), "left_anti").select(*rows.columns).unionByName(rows)
+        return rows
 
     def staging(self) -> DataFrame:
         """Staged plays with the lake columns (plus the `load_date` folder key)."""
-        return self._plays(self.staging_path)
+        return self.table(self.staging_path, LAKE_PLAY)
 
     def main(self) -> DataFrame:
         """Main plays with the lake columns (plus the `load_date` folder key)."""
-        return self._plays(self.main_path)
+        return self.table(self.main_path, LAKE_PLAY)
+
+    def quarantined(self, feed: str, schema: T.StructType) -> DataFrame:
+        """Rejected records of a feed; `schema` has their own columns."""
+        return self.table(self.quarantine_path(feed), T.StructType([*schema.fields, *_COMMIT.fields[:2]]))
 
     def report(self, name: str) -> DataFrame:
         return self.spark.read.schema(report_schemas()[name]).orc(self.report_path(name))
 
     # Marks -----------------------------------------------------------------
     def read_mark(self, name: str) -> int | None:
-        """Current value of a mark (one row), or None when unset."""
+        """Current value of a mark, or None when unset."""
         path = self.mark_path(name)
         if not self._exists(path, _MARK_VALUE):
             return None
         row = self.spark.read.schema(_MARK_VALUE).orc(path).agg(F.max("last_updated_time")).first()
         return row[0] if row else None
 
-    def _write_mark(self, name: str, value: int | None) -> None:
-        self.spark.createDataFrame([(value,)], _MARK_VALUE).coalesce(1).write.mode("overwrite").orc(
-            self.mark_path(name)
-        )
-
     def advance_mark(self, name: str, value: int | None) -> int | None:
-        """Move a mark forward to `value`; it never moves back."""
+        """Move a mark forward to `value`; it never moves back, whoever else writes it."""
         current = self.read_mark(name)
         if value is None or (current is not None and current >= value):
             return current
-        self._write_mark(name, value)
+        self.spark.createDataFrame([(value,)], _MARK_VALUE).coalesce(1).write.mode("append").orc(self.mark_path(name))
         return value
 
     def marks(self) -> DataFrame:
@@ -160,7 +196,7 @@ class Lake:
             F.lit(process_time).cast("bigint").alias("process_time"),
             F.lit(load_id).alias("load_id"),
         )
-        written = self.write_loads(stamped, self.staging_path, [(process_time, load_id)])
+        written = self.write_loads(stamped, self.staging_path, self._one_load(process_time, load_id))
         if written:
             self.advance_mark(STAGED_MARK, process_time)
         return written
@@ -170,108 +206,66 @@ class Lake:
         stamped = rejected.withColumn("process_time", F.lit(process_time).cast("bigint")).withColumn(
             "load_id", F.lit(load_id)
         )
-        return self.write_loads(stamped, self.quarantine_path(feed), [(process_time, load_id)])
+        return self.write_loads(stamped, self.quarantine_path(feed), self._one_load(process_time, load_id))
 
-    def write_loads(self, rows: DataFrame, path: str, loads: list[tuple[int, str]]) -> int:
-        """Store `rows`, which hold exactly the given loads, replacing them.
+    def _one_load(self, process_time: int, load_id: str) -> DataFrame:
+        return self.spark.createDataFrame([(process_time, load_id)], T.StructType(_COMMIT.fields[:2]))
 
-        New loads are appended to their days. When any of them is already
-        stored, the affected days are rebuilt (their other loads unchanged)
-        in a scratch folder under the lake and then swapped in with a dynamic
-        overwrite of just those days. Returns the number of rows now stored
-        for the loads, counted from their day folders.
+    def write_loads(self, rows: DataFrame, path: str, loads: DataFrame) -> int:
+        """Store `rows`, which belong to the given loads, in place of what those loads held.
+
+        The rows are appended first and count from the commit on; until then, and after a crash, readers
+        see the earlier write. Returns the number of rows written.
         """
-        stamped = with_load_date(rows)
-        days = day_filter([p[0] for p in loads])
-        stored = T.StructType(rows.schema.fields + [T.StructField(LOAD_DATE, T.DateType())])
-        present = False
-        if self._exists(path, stored):
-            existing = self.spark.read.schema(stored).orc(path).where(days)
-            present = existing.where(partition_filter(loads)).limit(1).count() > 0
-        if not present:
-            stamped.write.mode("append").partitionBy(LOAD_DATE).orc(path)
-        else:
-            scratch = f"{self.root}/_scratch/{uuid.uuid4().hex}"
-            rebuilt = existing.where(~partition_filter(loads)).unionByName(stamped)
-            rebuilt.write.partitionBy(LOAD_DATE).orc(scratch)
-            (
-                self.spark.read.schema(stored)
-                .orc(scratch)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(LOAD_DATE)
-                .orc(path)
-            )
-            self._remove(scratch)
+        write_id = uuid.uuid4().hex
+        with_load_date(rows.withColumn(WRITE_ID, F.lit(write_id))).write.mode("append").partitionBy(LOAD_DATE).orc(path)
+        commit = loads.select(*PARTITION_COLUMNS, F.lit(write_id).alias(WRITE_ID), F.lit(time.time_ns() // 1000).alias("committed_us"))
+        commit.coalesce(1).write.mode("append").orc(self._commit_path(path))
+        stored = T.StructType([T.StructField(WRITE_ID, T.StringType())])
         if not self._exists(path, stored):
             return 0
-        return self.spark.read.schema(stored).orc(path).where(days & partition_filter(loads)).count()
-
-    def _remove(self, path: str) -> None:
-        """Delete a scratch folder this lake created."""
-        p, fs = self._fs(path)
-        fs.delete(p, True)
+        return self.spark.read.schema(stored).orc(path).where(F.col(WRITE_ID) == write_id).count()
 
     @contextmanager
     def exclusive(self, name: str) -> Iterator[None]:
-        """Hold the lake's lock file `name` for the duration of the block."""
-        path, fs = self._fs(f"{self.root}/_locks/{name}")
-        if not fs.createNewFile(path):
+        """Hold the lake's lock `name` for the duration of the block.
+
+        Lock files are numbered. One that is older than LOCK_SECONDS was left by a crash: the next holder
+        creates the file after it, which only one can.
+        """
+        folder, fs = self._fs(f"{self.root}/_locks/{name}")
+        fs.mkdirs(folder)
+        held = {int(f.getPath().getName()): f.getModificationTime() for f in fs.listStatus(folder)}
+        latest = max(held, default=0)
+        path, _ = self._fs(f"{self.root}/_locks/{name}/{latest + 1}")
+        if held and time.time() * 1000 - held[latest] < LOCK_SECONDS * 1000 or not fs.createNewFile(path):
             raise LakeBusy(f"{name} is already running on {self.root}")
         try:
             yield
         finally:
             fs.delete(path, False)
 
-    def promote(self) -> list[tuple[int, str]]:
-        """Copy new staged loads into main, replacing only their partitions.
+    def promote(self) -> DataFrame:
+        """Copy new staged loads into main, replacing only those loads.
 
         Promoted loads: staged loads with promoted < process_time <= staged,
         plus staged loads at or below the promoted mark that main lacks (late
         commits). Both marks are read before anything is written; afterwards
         the promoted mark moves to the latest load time in main. Returns the
-        promoted partitions.
+        promoted loads.
         """
         with self.exclusive("promote"):
             lo = self.read_mark(PROMOTED_MARK)
             lo = INITIAL_PROMOTED_MARK if lo is None else lo
-            hi = self.read_mark(STAGED_MARK)
-            # One row per staged load: bounded by the loads kept in staging.
-            new = [
-                tuple(r)
-                for r in select_increment(self.staging(), lo, hi).select(*PARTITION_COLUMNS).distinct().collect()
-            ]
-            older = [
-                tuple(r)
-                for r in self.staging()
-                .where(F.col("process_time") <= lo)
-                .select(*PARTITION_COLUMNS)
-                .distinct()
-                .collect()
-            ]
-            late: list[tuple[int, str]] = []
-            if older:
-                in_main = {
-                    tuple(r)
-                    for r in self.main()
-                    .where(day_filter([p[0] for p in older]) & partition_filter(older))
-                    .select(*PARTITION_COLUMNS)
-                    .distinct()
-                    .collect()
-                }
-                late = [p for p in older if p not in in_main]
-            chosen = sorted(set(new) | set(late))
-            if not chosen:
-                return []
-            rows = self.staging().where(day_filter([p[0] for p in chosen]) & partition_filter(chosen))
-            self.write_loads(rows.select(*LAKE_COLUMNS), self.main_path, chosen)
-            latest = (
-                self.main()
-                .where((F.col(LOAD_DATE) >= load_day(F.lit(lo))) & (F.col("process_time") > lo))
-                .agg(F.max("process_time"))
-                .first()[0]
-            )
-            self.advance_mark(PROMOTED_MARK, latest)
+            new = select_increment(self.staging(), lo, self.read_mark(STAGED_MARK)).select(*PARTITION_COLUMNS).distinct()
+            older = self.staging().where(F.col("process_time") <= lo).select(*PARTITION_COLUMNS).distinct()
+            late = older.join(self.main().select(*PARTITION_COLUMNS).distinct(), list(PARTITION_COLUMNS), "left_anti")
+            # Stored before main changes, as the choice depends on what main holds.
+            chosen = stored(new.unionByName(late), "promoted")
+            if not chosen.isEmpty():
+                rows = self.staging().join(chosen, list(PARTITION_COLUMNS), "left_semi").select(*LAKE_COLUMNS)
+                self.write_loads(rows, self.main_path, chosen)
+                self.advance_mark(PROMOTED_MARK, self.main().agg(F.max("process_time")).first()[0])
             return chosen
 
     def rebuild_marks(self) -> DataFrame:
@@ -288,14 +282,16 @@ class Lake:
         stamped.select(*report_schemas()[name].fieldNames()).write.mode("append").orc(self.report_path(name))
 
     def adopt(self, staging: DataFrame, main: DataFrame, marks: DataFrame) -> "Lake":
-        """Initialise the lake from existing staging, main and mark tables."""
-        for df, path in ((staging, self.staging_path), (main, self.main_path)):
-            with_load_date(df.select(*LAKE_COLUMNS)).write.mode("overwrite").partitionBy(LOAD_DATE).orc(path)
-        values = {r["mark_name"]: r["last_updated_time"] for r in marks.where(
-            F.col("mark_name").isin(STAGED_MARK, PROMOTED_MARK)).collect()}
-        self._write_mark(STAGED_MARK, values.get(STAGED_MARK))
-        self._write_mark(PROMOTED_MARK, values.get(PROMOTED_MARK))
-        return self.init()
+        """Build the lake on existing staging, main and mark tables, which stay where they are."""
+        self._adopted = {self.staging_path: staging, self.main_path: main}
+        return self.seed_marks(marks).init()
+
+    def seed_marks(self, marks: DataFrame) -> "Lake":
+        """Carry stored mark values (at most the two named marks) into the lake."""
+        named = marks.where(F.col("mark_name").isin(STAGED_MARK, PROMOTED_MARK))
+        for name, value in named.groupBy("mark_name").agg(F.max("last_updated_time")).collect():
+            self.advance_mark(name, value)
+        return self
 
 
 def select_increment(staging: DataFrame, lo: int, hi: int | None) -> DataFrame:
@@ -311,18 +307,6 @@ def select_increment(staging: DataFrame, lo: int, hi: int | None) -> DataFrame:
     )
 
 
-def partition_filter(partitions: list[tuple[int, str]]):
-    """A predicate selecting the rows of the given (process_time, load_id) loads.
-
-    The load times alone are pushed to the scan; the pairs are matched as one
-    set lookup, however many loads there are.
-    """
-    times = sorted({t for t, _ in partitions})
-    keys = sorted({f"{t}/{lid}" for t, lid in partitions})
-    pair = F.concat_ws("/", F.col("process_time").cast("string"), F.col("load_id"))
-    return F.col("process_time").isin(times) & pair.isin(keys)
-
-
 def with_load_date(df: DataFrame) -> DataFrame:
     """Add the UTC day of `process_time`, the folder key of the play tables."""
     return df.withColumn(LOAD_DATE, load_day(F.col("process_time")))
@@ -332,12 +316,6 @@ def load_day(process_time):
     return F.date_from_unix_date(F.floor(process_time / F.lit(86400)).cast("int"))
 
 
-def day_filter(process_times: list[int]):
-    """A predicate on the folder key that prunes to the days of these loads."""
-    days = sorted({datetime.fromtimestamp(t - t % 86400, timezone.utc).date() for t in process_times})
-    return F.col(LOAD_DATE).isin(days)
-
-
 def report_schemas() -> dict[str, T.StructType]:
     ts = T.StructField("process_time", T.TimestampType())
     return {

@@ -71,12 +71,16 @@ def parse_xml_lines(lines: DataFrame) -> DataFrame:
     element (a prolog, a truncated record, an empty line) keeps its row with
     all ten fields NULL.
     """
-    parsed = F.from_xml(F.col("line"), RAW_PLAY.simpleString(), {"mode": "PERMISSIVE"})
-    well_formed = F.coalesce(F.col("line").rlike(_ONE_ELEMENT), F.lit(False))
-    record = F.when(well_formed, parsed)
-    return lines.select("file_name", "line_no", record.alias("r")).select(
-        "file_name", "line_no", *_fields(F.col("r"))
-    )
+    schema = T.StructType([*RAW_PLAY.fields, T.StructField("_corrupt_record", T.StringType())])
+    parsed = F.from_xml(F.col("line"), schema.simpleString(), {"mode": "PERMISSIVE"})
+    # The parser stops after the first root element and ignores the case of tags; both are checked on the text.
+    closings = F.regexp_count("line", F.concat(F.lit("</"), F.regexp_extract("line", _ONE_ELEMENT, 2), F.lit(r"\s*>")))
+    well_formed = F.coalesce(F.col("line").rlike(_ONE_ELEMENT) & (closings <= 1), F.lit(False))
+    record = F.when(well_formed & parsed.getField("_corrupt_record").isNull(), parsed)
+    fields = [
+        F.when(F.contains("line", F.lit(f"<{name}")), F.col("r").getField(name)).alias(name) for name in RAW_PLAY_FIELDS
+    ]
+    return lines.select("file_name", "line_no", "line", record.alias("r")).select("file_name", "line_no", *fields)
 
 
 def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -98,6 +102,20 @@ def empty_feed_lines(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], FEED_LINES)
 
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _whole_json(value: Column) -> Column:
+    """The text if it is one JSON value with nothing after it, else NULL.
+
+    The parser ignores what follows a value. Inside an array and inside an object such a rest is an error or
+    a second element; it takes both to catch a stray closing bracket of either kind.
+    """
+    listed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", _STRICT_JSON)
+    named = F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), "map<string,string>", _STRICT_JSON)
+    return F.when((F.size(listed) == 1) & (F.size(named) == 1), value)
+
+
 def parse_json_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic_partition", "msg_offset")) -> DataFrame:
     """One row per play event in a column `value` of JSON messages.
 
@@ -107,7 +125,7 @@ def parse_json_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic_par
     matched exactly; strings are kept as they are and numbers or booleans
     become their JSON text.
     """
-    events = F.from_json(F.col("value"), T.ArrayType(RAW_PLAY))
+    events = F.from_json(_whole_json(F.col("value")), T.ArrayType(RAW_PLAY), _STRICT_JSON)
     return (
         messages.select(*keep, F.posexplode(events).alias("element_no", "r"))
         .where(F.col("r").isNotNull())
@@ -118,5 +136,5 @@ def parse_json_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic_par
 def json_event_count(value: Column | str) -> Column:
     """Number of play events a message yields; NULL when it is not valid."""
     v = F.col(value) if isinstance(value, str) else value
-    events = F.from_json(v, T.ArrayType(RAW_PLAY))
+    events = F.from_json(_whole_json(v), T.ArrayType(RAW_PLAY), _STRICT_JSON)
     return F.size(F.filter(events, lambda e: e.isNotNull()))

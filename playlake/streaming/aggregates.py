@@ -16,12 +16,10 @@ so state for every key is kept in the checkpoint.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from playlake.functions.fields import parse_event_time, trim_ws
 from playlake.functions.time import utc_hour
@@ -30,6 +28,8 @@ from playlake.sources.feeds import json_event_count
 SESSION_GAP = "30 minutes"
 LATE_AFTER_SECONDS = 3600
 RETRY_WINDOW_SECONDS = 3600
+STAGING_CADENCE_SECONDS = 300
+OFFSET_BLOCK = 1024
 BATCH = "_batch"
 
 
@@ -99,55 +99,62 @@ def bad_messages(messages: DataFrame) -> DataFrame:
 
 
 # Retry removal -----------------------------------------------------------------
-_RETRY_OUT = T.StructType(
-    [
-        T.StructField("topic_partition", T.IntegerType()),
-        T.StructField("msg_offset", T.LongType()),
-        T.StructField("arrival_ts", T.TimestampType()),
-    ]
-)
-_RETRY_STATE = T.StructType([T.StructField("last_seen", T.TimestampType())])
-
-
-def _keep_first_sends(key, batches, state):
-    """Per payload: drop a message arriving within the window of the previous one."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames).sort_values(["arrival_ts", "topic_partition", "msg_offset"])
-    last = state.get[0] if state.exists else None
-    keep = []
-    window = pd.Timedelta(seconds=RETRY_WINDOW_SECONDS)
-    for ts in rows["arrival_ts"]:
-        keep.append(last is None or ts - last > window)
-        last = ts if last is None or ts > last else last
-    state.update((last.to_pydatetime() if hasattr(last, "to_pydatetime") else last,))
-    state.setTimeoutTimestamp(int(pd.Timestamp(last).timestamp() * 1000) + RETRY_WINDOW_SECONDS * 1000)
-    yield rows.loc[keep, ["topic_partition", "msg_offset", "arrival_ts"]]
-
-
-def drop_retries(messages: DataFrame) -> DataFrame:
-    """Messages that are not producer retries (same payload within an hour).
-
-    Payloads are keyed by a hash; each key keeps only the arrival time of its
-    last message as state, dropped an hour of arrival time after it (the
-    watermark), so state stays bounded by one hour of traffic. Messages
+def keyed_sends(messages: DataFrame) -> DataFrame:
+    """Position, arrival and payload hash of every message, as the stream stores them."""
+    return messages.select("topic_partition", "msg_offset", "arrival_ts", F.sha2("value", 256).alias("payload"))
+
+
+def drop_retries(sends: DataFrame) -> DataFrame:
+    """Messages that are not producer retries (the same payload up to an hour earlier).
+
+    The stream itself keeps no state and so cannot lose a late message: a message that arrives days late is
+    compared with its neighbours in arrival time when the result is read. An earlier send within an hour lies
+    in the same clock hour or the one before, so payloads are compared per hour, and only the latest arrival
+    of each hour is carried to the next. A payload that repeats all day is never one group. Messages
     without a value are never retries.
     """
-    keyed = (
-        messages.where(F.col("value").isNotNull())
-        .withWatermark("arrival_ts", f"{RETRY_WINDOW_SECONDS} seconds")
-        .withColumn("_payload", F.sha2("value", 256))
-        .select("_payload", "topic_partition", "msg_offset", "arrival_ts")
+    hour = F.floor(F.unix_micros("arrival_ts") / (RETRY_WINDOW_SECONDS * 1_000_000)).cast("long")
+    valued = sends.where("payload IS NOT NULL").withColumn("hour", hour)
+    order = Window.partitionBy("payload", "hour").orderBy("arrival_ts", "topic_partition", "msg_offset")
+    last = valued.groupBy("payload", (F.col("hour") + 1).alias("hour")).agg(F.max("arrival_ts").alias("hour_before"))
+    before = F.coalesce(F.col("previous"), F.col("hour_before"))
+    gap = F.unix_micros("arrival_ts") - F.unix_micros(before)
+    first_sends = (
+        valued.withColumn("previous", F.lag("arrival_ts").over(order))
+        .join(last, ["payload", "hour"], "left")
+        .where(before.isNull() | (gap > RETRY_WINDOW_SECONDS * 1_000_000))
     )
-    first_sends = keyed.groupBy("_payload").applyInPandasWithState(
-        _keep_first_sends, _RETRY_OUT, _RETRY_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    columns = ["topic_partition", "msg_offset", "arrival_ts"]
+    return first_sends.select(*columns).unionByName(sends.where("payload IS NULL").select(*columns))
+
+
+def ingest_lag(messages: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per micro-batch of the staging log: messages taken and their delay from arrival to staging, in seconds.
+
+    Offset ranges are matched through blocks of offsets, so a message meets only the ranges of its block.
+    """
+    block = F.explode(F.sequence(F.floor(F.col("start_offset") / OFFSET_BLOCK), F.floor((F.col("end_offset") - 1) / OFFSET_BLOCK)))
+    log = batches.where("end_offset > start_offset").distinct().withColumn("block", block)
+    messages = messages.withColumn("message_block", F.floor(F.col("msg_offset") / OFFSET_BLOCK))
+    taken = (
+        (messages["topic_partition"] == log["topic_partition"])
+        & (F.col("message_block") == F.col("block"))
+        & (F.col("msg_offset") >= F.col("start_offset"))
+        & (F.col("msg_offset") < F.col("end_offset"))
+    )
+    delay = F.col("process_time") - F.unix_micros("arrival_ts") / F.lit(1e6)
+    return (
+        messages.join(log, taken)
+        .select("process_time", "load_id", delay.alias("delay"))
+        .groupBy("process_time", "load_id")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.min("delay").alias("min_delay"),
+            F.avg("delay").alias("avg_delay"),
+            F.max("delay").alias("max_delay"),
+            F.count_if(F.col("delay") > STAGING_CADENCE_SECONDS).alias("late_messages"),
+        )
     )
-    no_value = messages.where(F.col("value").isNull()).select("topic_partition", "msg_offset", "arrival_ts")
-    return first_sends.unionByName(no_value)
 
 
 # Sinks ---------------------------------------------------------------------------
@@ -201,6 +208,8 @@ __all__ = [
     "bad_messages",
     "channel_views_hourly",
     "drop_retries",
+    "ingest_lag",
+    "keyed_sends",
     "late_event_audit",
     "read_change_log",
     "region_fill_rate",

@@ -35,26 +35,28 @@ def read_kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str,
     )
 
 
-def read_message_files(
-    spark: SparkSession, path: str, glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Messages landed as Parquet files in a folder (a spool of the topic).
+#: Files that one micro-batch takes at most, so that a backlog is worked off in steps.
+MAX_FILES = 64
+
+
+def read_message_files(spark: SparkSession, path: str, max_files_per_trigger: int = MAX_FILES) -> DataFrame:
+    """Messages landed as Parquet: a folder of part files, or one file.
 
-    Each new file is taken once; consumed files are recorded in the query's
-    checkpoint. `glob` restricts the files picked up in the folder.
+    Each new file is taken once; consumed files are recorded in the query's checkpoint.
     """
-    reader = spark.readStream.schema(MESSAGE)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(target).isFile():
+        # The file source watches folders, so a single file is picked by its name.
+        return reader.option("pathGlobFilter", target.getName()).parquet(target.getParent().toString())
     return reader.parquet(path)
 
 
 def read_spool_text(
     spark: SparkSession,
     path: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = MAX_FILES,
     clean_source: str | None = None,
     archive_dir: str | None = None,
 ) -> DataFrame:
@@ -63,11 +65,10 @@ def read_spool_text(
     Files need unique names (the source skips a name it has seen). With
     `clean_source` set to `delete` or `archive`, Spark removes or moves each
     file once a later batch has committed it; that is opt-in, as it changes
-    the spool folder.
+    the spool folder. A message's offset is a hash of its file's name and its
+    text: the source does not tell line numbers, so equal lines of a file share it.
     """
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if clean_source:
         reader = reader.option("cleanSource", clean_source)
         if archive_dir:
@@ -75,7 +76,7 @@ def read_spool_text(
     lines = reader.text(path)
     return lines.select(
         F.lit(0).alias("topic_partition"),
-        F.monotonically_increasing_id().alias("msg_offset"),
+        F.xxhash64(F.input_file_name(), F.col("value")).alias("msg_offset"),
         F.lit(None).cast("string").alias("msg_key"),
         F.col("value"),
         F.current_timestamp().alias("arrival_ts"),

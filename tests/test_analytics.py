@@ -162,3 +162,11 @@ def test_synthetic_plays_follow_the_table(spark):
     lo, hi = plays.agg(F.min("user_id"), F.max("user_id")).first()
     bad = synthetic.where((F.col("user_id").cast("long") < lo) | (F.col("user_id").cast("long") > hi)).count()
     assert bad == 0
+
+
+def test_a_long_chain_is_one_component(spark):
+    from playlake.operators.graph import connected_components
+
+    chain = spark.range(1000).selectExpr("id * 7919 % 1009 AS a", "(id + 1) * 7919 % 1009 AS b")
+    rows = connected_components(chain).groupBy("component").count().collect()
+    assert [(r["component"], r["count"]) for r in rows] == [(0, 1001)]

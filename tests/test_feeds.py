@@ -116,3 +116,38 @@ def test_malformed_inputs(spark):
     df = spark.createDataFrame(msgs, "topic_partition int, msg_offset bigint, value string")
     got = parse_json_messages(df).collect()
     assert as_bag(got) == as_bag(json_expected(msgs))
+
+
+@pytest.mark.parametrize(
+    "value, events",
+    [
+        ('{"user_id": 1}', 1),
+        ('[{"user_id": 1}, {"user_id": 2}]', 2),
+        # Made up for the test: text that a lenient parser accepts.
+        ('{"user_id": 1} tail', 0),
+        ('{"user_id": 1} {"user_id": 2}', 0),
+        ('{"user_id": 1}}', 0),
+        ('{"user_id": 1}]', 0),
+        ("{'user_id': 1}", 0),
+        ('{"user_id": NaN}', 0),
+    ],
+)
+def test_only_whole_json_values_give_events(spark, value, events):
+    messages = spark.createDataFrame([(0, 0, value)], "topic_partition int, msg_offset long, value string")
+    assert parse_json_messages(messages).count() == events
+
+
+@pytest.mark.parametrize(
+    "line, user",
+    [
+        ("<play><user_id>7</user_id></play>", "7"),
+        # Made up for the test: lines that are not one well-formed record.
+        ("<play><user_id>7</user_id></play><play><user_id>8</user_id></play>", None),
+        ("<play><user_id>7</user_id></play> tail", None),
+        ("<play><user_id>7</user_id><geo_cd>a & b</geo_cd></play>", None),
+        ("<play><User_Id>7</User_Id></play>", None),
+    ],
+)
+def test_only_well_formed_xml_records_give_values(spark, line, user):
+    lines = spark.createDataFrame([("f", 1, line)], "file_name string, line_no int, line string")
+    assert parse_xml_lines(lines).first()["user_id"] == user

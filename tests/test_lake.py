@@ -81,14 +81,14 @@ def test_promotion_bounds_late_commits_and_reruns(spark, lake):
     marks = spark.createDataFrame([("staged", T0 + 120), ("promoted", T0)], "mark_name string, last_updated_time bigint")
     lake.adopt(staging, main, marks)
     chosen = lake.promote()
-    assert sorted(chosen) == [(T0 - 2 * DAY, "late"), (T0 + 60, "new"), (T0 + 120, "hi")]
+    assert sorted(map(tuple, chosen.collect())) == [(T0 - 2 * DAY, "late"), (T0 + 60, "new"), (T0 + 120, "hi")]
     after = stored(lake.main())
     expected = plays(spark, [(1, 1, T0 - DAY, "old"), (2, 2, T0, "lo-load"), (3, 3, T0 - 2 * DAY, "late"),
                              (4, 4, T0 + 60, "new"), (5, 5, T0 + 120, "hi")])
     assert after == stored(expected)
     assert lake.read_mark(PROMOTED_MARK) == T0 + 120
     # Promoting again changes nothing.
-    assert lake.promote() == []
+    assert lake.promote().isEmpty()
     assert stored(lake.main()) == after
 
 
@@ -96,7 +96,7 @@ def test_one_promoter_at_a_time(lake):
     with lake.exclusive("promote"):
         with pytest.raises(LakeBusy):
             lake.promote()
-    assert lake.promote() == []
+    assert lake.promote().isEmpty()
 
 
 def test_reports_append_snapshots(spark, lake):
@@ -107,3 +107,29 @@ def test_reports_append_snapshots(spark, lake):
     stamps = lake.report("category_duration").select("process_time").distinct().count()
     assert stamps == 2
     assert lake.report("category_duration").where(F.col("user_type") == "subscribed").count() == 2
+
+
+def test_writers_of_one_day_keep_each_others_loads(spark, lake):
+    def load(user):
+        return plays(spark, [(user, 10, 0, "x")]).drop("process_time", "load_id")
+
+    def loads():
+        return sorted(map(tuple, lake.staging().select("user_id", "load_id").collect()))
+
+    lake.stage(load(1), T0, "a")
+    other = Lake(spark, lake.root)
+    before = other.staging()  # a second writer reads the day before the first replaces its load
+    before.count()
+    lake.stage(load(2), T0, "a")
+    other.stage(load(3), T0 + 60, "b")
+    lake.stage(load(4), T0, "a")
+    assert loads() == [(3, "b"), (4, "a")]
+
+
+def test_a_lock_left_by_a_crash_expires(lake, monkeypatch):
+    folder, fs = lake._fs(f"{lake.root}/_locks/promote/1")
+    fs.createNewFile(folder)
+    with pytest.raises(LakeBusy):
+        lake.promote()
+    monkeypatch.setattr("playlake.sinks.lake.LOCK_SECONDS", 0)
+    assert lake.promote().isEmpty()

@@ -42,6 +42,7 @@ CASES = {
         activity.ROLLING_7DAY_CHANNEL_MINUTES_SQL,
     ),
     "like_dislike_balance": (report_jobs.like_dislike_balance, activity.LIKE_DISLIKE_BALANCE_SQL),
+    "creator_monthly_reach": (report_jobs.creator_monthly_reach, activity.CREATOR_MONTHLY_REACH_SQL),
     "creator_catalog_reach": (report_jobs.creator_catalog_reach, activity.CREATOR_CATALOG_REACH_SQL),
     "sessionize_plays": (report_jobs.sessionize_plays, sessions.SESSIONIZE_PLAYS_SQL),
     "duplicate_play_report": (report_jobs.duplicate_play_report, lake_audit.DUPLICATE_PLAY_REPORT_SQL),

@@ -140,3 +140,23 @@ def test_ingest_restart_stages_each_event_once(spark, folder, batch_events):
     assert as_bag(staged.select(*LAKE_COLUMNS[:10]).collect()) == as_bag(
         batch_events.select(*LAKE_COLUMNS[:10]).collect()
     )
+
+
+def test_messages_in_part_files_are_all_read(spark, odd):
+    from playlake.plans import feeds, streams
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = spark.read.parquet(f"{odd}/stream_messages.parquet")
+    table.repartition(3).write.parquet(f"{folder}/stream_messages.parquet")
+    columns = ["topic_partition", "msg_offset", "element_no", "user_id"]
+    streamed = streams.read_stream_plays(spark, folder).select(columns)
+    assert as_bag(streamed.collect()) == as_bag(feeds.parse_json_plays(spark, odd).select(columns).collect())
+
+
+def test_retries_leave_late_messages_alone(spark):
+    at = dt.datetime(2025, 11, 20, 12, tzinfo=dt.timezone.utc)
+    minutes = [(0, 0, 0, "x"), (0, 1, 50, "x"), (0, 2, 115, "x"), (1, 0, -90, "x"), (0, 3, 5, None), (0, 4, 6, None), (1, 1, 7, "y")]
+    rows = [(p, o, at + dt.timedelta(minutes=m), v) for p, o, m, v in minutes]
+    sent = spark.createDataFrame(rows, "topic_partition int, msg_offset long, arrival_ts timestamp, value string")
+    kept = agg.drop_retries(agg.keyed_sends(sent)).select("topic_partition", "msg_offset").collect()
+    assert sorted(map(tuple, kept)) == [(0, 0), (0, 2), (0, 3), (0, 4), (1, 0), (1, 1)]
