@@ -152,7 +152,8 @@ def keep_one_of_each_group(docs: DataFrame, words_per_shingle: int = SHINGLE_WOR
     ids = stored(ids, "kept")
     dropped = ids.where("first = 0 OR rows > 1").select("doc_id")
     repeated = ids.where("first = 1 AND rows > 1").select("doc_id")
-    alone = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    # The ids to drop grow with the corpus, so they are never broadcast, however few there are.
+    alone = docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
     if repeated.isEmpty():
         return alone
     return alone.unionByName(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
