@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.schema import LAKE_COLUMNS, PARTITION_COLUMNS, PLAY_COLUMNS
@@ -100,3 +103,43 @@ SELECT process_time, load_id, CAST(sum(sn) AS BIGINT) AS staged_rows, CAST(sum(m
             WHEN bool_and(sn = mn) THEN 'equal' ELSE 'different' END AS status
 FROM j GROUP BY 1, 2
 """
+
+
+REGIONS = ("A", "AP", "J", "E", "AU")
+
+
+def play_quality_by_feed(plays: DataFrame) -> DataFrame:
+    """Per load day and feed (the load id up to its first hyphen), how many plays break each rule of the format."""
+
+    def any_null(*names: str) -> Column:
+        return reduce(or_, [F.col(c).isNull() for c in names])
+
+    rules = {
+        "missing_id": any_null("channel_id", "creator_id", "user_id", "video_id"),
+        "missing_value": any_null("ts", "minutes_played", "video_end_type", "liked", "disliked"),
+        "negative_minutes": F.coalesce(F.col("minutes_played") < 0, F.lit(False)),
+        "unknown_region": ~F.coalesce(F.col("geo_cd").isin(*REGIONS), F.lit(False)),
+        "unknown_end_type": F.coalesce(~F.col("video_end_type").between(0, 3), F.lit(False)),
+    }
+    day = F.date_from_unix_date(F.floor(F.col("process_time") / 86400).cast("int")).alias("load_date")
+    return plays.groupBy(day, F.substring_index("load_id", "-", 1).alias("feed")).agg(
+        F.count(F.lit(1)).alias("plays"),
+        *[F.count_if(broken).alias(name) for name, broken in rules.items()],
+        F.count_if(~reduce(or_, rules.values())).alias("valid"),
+    )
+
+
+PLAY_QUALITY_BY_FEED_SQL = """
+WITH checked AS (
+  SELECT CAST(to_timestamp(process_time) AT TIME ZONE 'UTC' AS DATE) AS load_date, split_part(load_id, '-', 1) AS feed,
+         channel_id IS NULL OR creator_id IS NULL OR user_id IS NULL OR video_id IS NULL AS a,
+         ts IS NULL OR minutes_played IS NULL OR video_end_type IS NULL OR liked IS NULL OR disliked IS NULL AS b,
+         coalesce(minutes_played < 0, false) AS c,
+         geo_cd IS NULL OR geo_cd NOT IN ('A', 'AP', 'J', 'E', 'AU') AS d,
+         coalesce(video_end_type NOT BETWEEN 0 AND 3, false) AS e
+  FROM play_lake)
+SELECT load_date, feed, count(*) AS plays, count(*) FILTER (WHERE a) AS missing_id, count(*) FILTER (WHERE b) AS missing_value,
+       count(*) FILTER (WHERE c) AS negative_minutes, count(*) FILTER (WHERE d) AS unknown_region,
+       count(*) FILTER (WHERE e) AS unknown_end_type, count(*) FILTER (WHERE NOT (a OR b OR c OR d OR e)) AS valid
+FROM checked GROUP BY ALL
+"""

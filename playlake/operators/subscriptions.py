@@ -190,3 +190,32 @@ SELECT user_id, start_date, end_date FROM subs
 WHERE start_date IS NOT NULL AND end_date IS NOT NULL
   AND start_date <= TIMESTAMPTZ '2025-11-30 00:00:00+00' AND TIMESTAMPTZ '2025-11-30 00:00:00+00' <= end_date
 """
+
+
+CONVERSION_SECONDS = 30 * 86400
+
+
+def creator_subscription_conversions(plays: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Per creator, the viewers who watched before subscribing and those who subscribed within 30 days of a play."""
+    watched = plays.where("creator_id IS NOT NULL AND user_id IS NOT NULL AND ts IS NOT NULL").select("creator_id", "user_id", "ts")
+    wait = F.unix_micros("start_date") - F.unix_micros("ts")
+    early = watched.join(subscriptions.select("user_id", "start_date"), "user_id", "left").where(
+        F.col("start_date").isNull() | (F.col("ts") < F.col("start_date"))
+    )
+    viewers = early.groupBy("creator_id", "user_id").agg(F.min(wait).alias("wait"))
+    soon = F.count_if(F.col("wait") <= CONVERSION_SECONDS * 1_000_000)
+    return viewers.groupBy("creator_id").agg(
+        F.count(F.lit(1)).alias("prospects"), soon.alias("converted"), (soon / F.count(F.lit(1))).alias("conversion_rate")
+    )
+
+
+CREATOR_SUBSCRIPTION_CONVERSIONS_SQL = f"""
+WITH subs AS ({SUBSCRIPTIONS_SQL}),
+early AS (
+  SELECT p.creator_id, p.user_id, s.start_date IS NOT NULL AND p.ts >= s.start_date - INTERVAL 2592000 SECONDS AS soon
+  FROM play_lake p LEFT JOIN subs s ON p.user_id = s.user_id
+  WHERE p.creator_id IS NOT NULL AND p.user_id IS NOT NULL AND p.ts IS NOT NULL AND (s.start_date IS NULL OR p.ts < s.start_date))
+SELECT creator_id, count(DISTINCT user_id) AS prospects, count(DISTINCT user_id) FILTER (WHERE soon) AS converted,
+       count(DISTINCT user_id) FILTER (WHERE soon) / count(DISTINCT user_id) AS conversion_rate
+FROM early GROUP BY creator_id
+"""

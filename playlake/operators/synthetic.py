@@ -13,8 +13,8 @@ Column kinds and their constraint keys:
   from instead.
 * `float`: `start_range`, `end_range`, `precision`, or a `default` list.
 * `bool`: a fair coin, or a `default` list.
-* `str`: `prefix`, `min_len`..`max_len` lower-case letters, `suffix`,
-  `allow_null` (NULL one time in 11), or a `default` list.
+* `str`: `prefix`, `min_len`..`max_len` lower-case letters, `suffix`, or a
+  `default` list; with `allow_null` either is NULL one time in 11.
 * `date`, `datetime`: a uniform second in [start, end), formatted with the
   given Python `strftime` pattern.
 An unknown kind gives NULL; when a name repeats, the last specification wins.
@@ -39,6 +39,10 @@ def _pick(values: list, h: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), (F.pmod(h, F.lit(len(values))) + 1).cast("int"))
 
 
+def _some_null(value: Column, name: str, seed: int) -> Column:
+    return F.when(F.pmod(_hash(name, seed, 1), F.lit(11)) != 0, value)
+
+
 def _spark_pattern(py: str) -> str:
     out = py
     for k, v in _PY_TO_SPARK.items():
@@ -54,7 +58,8 @@ def column_expr(name: str, kind: str, rule: dict, seed: int) -> Column:
     h = _hash(name, seed)
     default = rule.get("default") or []
     if kind in ("int", "float", "bool", "str") and default:
-        return _pick(default, h)
+        picked = _pick(default, h)
+        return _some_null(picked, name, seed) if kind == "str" and rule.get("allow_null") else picked
     if kind == "int":
         start, end, step = int(rule["start_range"]), int(rule["end_range"]), int(rule.get("incremental_by", 0) or 0)
         if step <= 0:
@@ -76,9 +81,7 @@ def column_expr(name: str, kind: str, rule: dict, seed: int) -> Column:
             lambda i: F.char(F.lit(97) + F.pmod(F.xxhash64(F.col("id"), F.lit(name), F.lit(seed), i), F.lit(26))),
         )
         text = F.concat(F.lit(rule.get("prefix", "")), F.array_join(letters, ""), F.lit(rule.get("suffix", "")))
-        if rule.get("allow_null"):
-            return F.when(F.pmod(_hash(name, seed, 1), F.lit(11)) != 0, text)
-        return text
+        return _some_null(text, name, seed) if rule.get("allow_null") else text
     if kind in ("date", "datetime"):
         if kind == "date":
             pattern = rule.get("date_format", "%d/%m/%Y")

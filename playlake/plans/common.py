@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlake.session import stored
 from playlake.sources import lookups
 from playlake.sources.tables import read_table
 
@@ -17,7 +18,13 @@ def staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookups.load_subscriptions(read_table(spark, tables_dir, "subscribers"))
+    """One row per subscriber, stored, for joins to plays.
+
+    Adaptive execution splits the partition of a heavy user only if the lookup is not aggregated in the
+    join's own stage, and, before an aggregation by user, only if it may add a shuffle for that.
+    """
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    return stored(lookups.load_subscriptions(read_table(spark, tables_dir, "subscribers")), "subscriptions")
 
 
 def channel_geo(spark: SparkSession, tables_dir: str) -> DataFrame:

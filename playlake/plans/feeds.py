@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from playlake.operators import clean, enrich, feeds, sampling
 from playlake.plans import common
-from playlake.session import work_dir
+from playlake.session import checkpoint_root
+from playlake.sinks.lake import Lake
 from playlake.sources import feeds as readers
 from playlake.sources import lookups
 from playlake.sources.tables import read_table
@@ -69,9 +70,7 @@ def quarantine_rejected_plays(spark: SparkSession, tables_dir: str) -> DataFrame
 def sample_feed_records(spark: SparkSession, tables_dir: str, fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """A repeatable sample of parsed CSV records, replacing the last sample."""
     sample = sampling.sample_records(read_csv_plays(spark, tables_dir), fraction, seed)
-    target = f"{work_dir(spark, 'samples')}/csv"
-    sample.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return Lake(spark, f"{checkpoint_root(spark)}/feed-samples").replace_sample(sample, "csv")
 
 
 def load_channel_geo(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,6 +56,17 @@ def ingest_xml(lake, lines, video_creator, channel_geo, process_time, load_id, f
     return ingest_raw(lake, raw, video_creator, channel_geo, process_time, load_id)
 
 
+def ingest_folder(lake: Lake, folder: str, video_creator: DataFrame, channel_geo: DataFrame, process_time: int) -> int:
+    """Stage every CSV and XML file below `folder` as a load of its own, named by its path there; returns rows staged."""
+    csv = readers.read_feed_lines(lake.spark, folder, "*.csv")
+    xml = readers.read_feed_lines(lake.spark, folder, "*.xml")
+    files = csv.select("file_name").unionByName(xml.select("file_name")).distinct()
+    load = (F.lit(process_time).cast("bigint").alias("process_time"), F.col("file_name").alias("load_id"))
+    raw = readers.parse_csv_lines(csv).unionByName(readers.parse_xml_lines(xml))
+    accepted = enrich.enrich_plays(raw, video_creator, channel_geo).select("*", *load)
+    return lake.stage_loads(accepted, files.select(*load))
+
+
 def _staged_load(lake: Lake, process_time: int, load_id: str) -> DataFrame:
     return lake.staging().where((F.col("process_time") == process_time) & (F.col("load_id") == load_id)).select(*LAKE_COLUMNS)
 
@@ -110,6 +121,13 @@ def promote_staged_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.main().select(*LAKE_COLUMNS)
 
 
+def purge_promoted_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take loads out of staging that main holds in full; returns the staging table afterwards."""
+    lake = adopted_lake(spark, tables_dir)
+    lake.purge_promoted()
+    return lake.staging().select(*LAKE_COLUMNS)
+
+
 def rebuild_lake_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raise both marks to the load times actually stored; returns the marks."""
     lake = Lake(spark, work_dir(spark, "lake")).seed_marks(read_table(spark, tables_dir, "lake_marks"))
@@ -223,3 +241,13 @@ SELECT 'promoted',
 FROM (SELECT (SELECT max(last_updated_time) FROM lake_marks WHERE mark_name = 'promoted') AS m,
              (SELECT max(process_time) FROM play_lake) AS t)
 """
+
+PURGE_PROMOTED_STAGING_SQL = f"""
+WITH s AS (SELECT {_PLAY_COLUMNS_SQL}, count(*) AS n FROM play_staging GROUP BY ALL),
+m AS (SELECT {_PLAY_COLUMNS_SQL}, count(*) AS n FROM play_lake GROUP BY ALL),
+unequal AS (
+  SELECT process_time, load_id FROM (SELECT * FROM s EXCEPT SELECT * FROM m)
+  UNION SELECT process_time, load_id FROM (SELECT * FROM m EXCEPT SELECT * FROM s))
+SELECT {_PLAY_COLUMNS_SQL} FROM play_staging p
+WHERE EXISTS (SELECT 1 FROM unequal u WHERE u.process_time = p.process_time AND u.load_id = p.load_id)
+"""

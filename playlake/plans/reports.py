@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.operators import activity, approx, coview, lake_audit, reports, sessions
+from playlake.operators import activity, approx, coview, lake_audit, repairs, reports, sessions
 from playlake.operators import subscriptions as subs
 from playlake.plans import common
 
@@ -165,3 +165,20 @@ def video_co_view_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def creator_monthly_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct viewers per creator and month, to set beside the royalty statement."""
     return activity.creator_monthly_reach(common.plays(spark, tables_dir))
+
+
+def play_quality_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays that break the format, per load day and feed."""
+    return lake_audit.play_quality_by_feed(common.plays(spark, tables_dir))
+
+
+def propose_lookup_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creators and regions to add to the lookups, so that fewer plays are rejected."""
+    return repairs.propose_lookup_repairs(
+        common.plays(spark, tables_dir), common.video_creator(spark, tables_dir), common.channel_geo(spark, tables_dir)
+    )
+
+
+def creator_subscription_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewers per creator who subscribed within 30 days of watching."""
+    return subs.creator_subscription_conversions(common.plays(spark, tables_dir), common.subscriptions(spark, tables_dir))

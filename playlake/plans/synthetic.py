@@ -39,7 +39,7 @@ def play_spec(plays: DataFrame) -> dict:
         {"var_name": "user_id", "var_type": "int", "var_constraint": ints("user_id")},
         {"var_name": "video_end_type", "var_type": "str", "var_constraint": {"default": ["0", "1", "2", "3"]}},
         {"var_name": "minutes_played", "var_type": "int",
-         "var_constraint": {"start_range": 1, "end_range": max(1, min(stats["minutes_hi"] or 1, 600))}},
+         "var_constraint": {"start_range": 1, "end_range": max(1, stats["minutes_hi"] or 1)}},
         {"var_name": "video_id", "var_type": "int", "var_constraint": ints("video_id")},
         {"var_name": "geo_cd", "var_type": "str", "var_constraint": {"default": regions or ["A"], "allow_null": True}},
         {"var_name": "channel_id", "var_type": "int", "var_constraint": ints("channel_id")},

@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playlake.operators.lake_audit import staging_main_reconciliation
 from playlake.schema import (
     INITIAL_PROMOTED_MARK,
     LAKE_COLUMNS,
@@ -201,6 +202,20 @@ class Lake:
             self.advance_mark(STAGED_MARK, process_time)
         return written
 
+    def stage_loads(self, plays: DataFrame, loads: DataFrame) -> int:
+        """Stage typed plays of several loads at once; each of `loads` replaces its earlier copy, also by no rows."""
+        written = self.write_loads(plays.select(*LAKE_COLUMNS), self.staging_path, loads)
+        if written:
+            self.advance_mark(STAGED_MARK, loads.agg(F.max("process_time")).first()[0])
+        return written
+
+    def replace_sample(self, sample: DataFrame, feed: str) -> DataFrame:
+        """Store the records as the feed's sample, in place of the last one, and read them back."""
+        path = f"{self.root}/samples/{feed}"
+        stamped = sample.withColumns({"process_time": F.lit(0).cast("bigint"), "load_id": F.lit("sample")})
+        self.write_loads(stamped, path, self._one_load(0, "sample"))
+        return self.table(path, T.StructType([*sample.schema.fields, *_COMMIT.fields[:2]])).select(*sample.columns)
+
     def quarantine(self, rejected: DataFrame, feed: str, process_time: int, load_id: str) -> int:
         """Write rejected inbound records beside the staging load."""
         stamped = rejected.withColumn("process_time", F.lit(process_time).cast("bigint")).withColumn(
@@ -219,13 +234,26 @@ class Lake:
         """
         write_id = uuid.uuid4().hex
         with_load_date(rows.withColumn(WRITE_ID, F.lit(write_id))).write.mode("append").partitionBy(LOAD_DATE).orc(path)
-        commit = loads.select(*PARTITION_COLUMNS, F.lit(write_id).alias(WRITE_ID), F.lit(time.time_ns() // 1000).alias("committed_us"))
-        commit.coalesce(1).write.mode("append").orc(self._commit_path(path))
+        self._commit(loads, path, write_id, time.time_ns() // 1000)
         stored = T.StructType([T.StructField(WRITE_ID, T.StringType())])
         if not self._exists(path, stored):
             return 0
         return self.spark.read.schema(stored).orc(path).where(F.col(WRITE_ID) == write_id).count()
 
+    def _commit(self, loads: DataFrame, path: str, write_id: str, at_us: int) -> None:
+        commit = loads.select(*PARTITION_COLUMNS, F.lit(write_id).alias(WRITE_ID), F.lit(at_us).alias("committed_us"))
+        commit.coalesce(1).write.mode("append").orc(self._commit_path(path))
+
+    def purge_promoted(self) -> DataFrame:
+        """Take the loads out of staging that main holds with the same rows; returns those loads.
+
+        The removal is dated before the comparison, so a load that is staged again meanwhile stays.
+        """
+        before = time.time_ns() // 1000
+        safe = stored(staging_main_reconciliation(self.staging(), self.main()).where("status = 'equal'").select(*PARTITION_COLUMNS), "safe")
+        self._commit(safe, self.staging_path, uuid.uuid4().hex, before)
+        return safe
+
     @contextmanager
     def exclusive(self, name: str) -> Iterator[None]:
         """Hold the lake's lock `name` for the duration of the block.

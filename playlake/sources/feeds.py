@@ -8,11 +8,12 @@ element) so rejected records can be traced back. Parsing uses Spark's own
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlake.schema import FEED_LINES, RAW_PLAY, RAW_PLAY_FIELDS
+from playlake.session import stored
 
 # CSV dialect of the inbound files: comma separated, double quotes, a doubled
 # quote inside a quoted field is one quote, values are kept with their spaces.
@@ -51,17 +52,6 @@ def parse_csv_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     )
 
 
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw plays from CSV files, skipping the first line of each file."""
-    return (
-        spark.read.schema(RAW_PLAY)
-        .options(**CSV_OPTIONS)
-        .option("header", "true")
-        .csv(path)
-        .withColumn("file_name", F.input_file_name())
-    )
-
-
 def parse_xml_lines(lines: DataFrame) -> DataFrame:
     """Raw plays from a table of XML lines, one record per line, any root tag.
 
@@ -83,19 +73,31 @@ def parse_xml_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "line_no", "line", record.alias("r")).select("file_name", "line_no", *fields)
 
 
-def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Inbound text files as (`file_name`, `line_no`, `line`).
+def read_feed_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The lines of all text files below `folder` whose name fits `pattern`, as (`file_name`, `line_no`, `line`).
 
-    Each file is read whole by one task so line numbers are exact; inbound
-    files are two-hour drops, far smaller than a task's memory.
+    `file_name` is the path below the folder. Large files are read in blocks by several tasks; a line's number
+    is its place in its block plus the lines of the blocks before it.
     """
-    files = spark.read.option("wholetext", "true").text(path).withColumn("file_name", F.input_file_name())
-    lines = F.split(F.col("value"), "\n")
-    exploded = files.select("file_name", F.posexplode(lines).alias("pos", "line"))
-    # A final newline leaves an empty last element that is not a line.
-    return exploded.select(
-        "file_name", (F.col("pos") + 1).cast(T.IntegerType()).alias("line_no"), "line"
-    ).where(~((F.col("line") == "") & (F.col("pos") == F.size(lines) - 1)))
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath()
+    text = (
+        spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).option("lineSep", "\n").text(folder)
+    )
+    below = F.split_part("_metadata.file_path", F.lit(f"{root}/"), F.lit(2))
+    lines = stored(
+        text.select(
+            below.alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        ),
+        "lines",
+    )
+    blocks = lines.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_name", "block", (F.col("first") - F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("zero"))
+    number = (F.col("place") - F.col("zero") + 1).cast("int").alias("line_no")
+    return lines.join(blocks, ["file_name", "block"]).select("file_name", number, "line")
 
 
 def empty_feed_lines(spark: SparkSession) -> DataFrame:

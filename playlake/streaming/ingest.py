@@ -9,6 +9,8 @@ stamp and load id and replaces its own load instead of adding a second copy.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,7 +58,7 @@ def ingest_stream(
     """Stage each non-empty micro-batch as one load and move the staged mark.
 
     Progress lives in `checkpoint`; a restart resumes after the last committed
-    batch. Stop gracefully with `query.stop()` between batches.
+    batch. `stop_on_request` ends the query between two batches.
     """
     stamped = stamp_process_time(enrich_stream(messages, video_creator, channel_geo))
 
@@ -73,3 +75,13 @@ def ingest_stream(
 
     writer = stamped.writeStream.queryName(f"ingest-{name}").option("checkpointLocation", checkpoint)
     return _trigger(writer.foreachBatch(stage_batch), trigger, available_now).start()
+
+
+def stop_on_request(query: StreamingQuery, requested: Callable[[], bool], poll_seconds: float = 1.0) -> None:
+    """Wait until the query ends, or end it once `requested()` is true and the running micro-batch is finished.
+
+    Should a new batch begin in the very moment of the stop, it is cut off and replayed after a restart.
+    """
+    while not query.awaitTermination(poll_seconds):
+        if requested() and not query.status["isTriggerActive"]:
+            query.stop()

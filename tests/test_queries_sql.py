@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from playlake.operators import activity, coview, lake_audit, reports, sessions
+from playlake.operators import activity, coview, lake_audit, repairs, reports, sessions
 from playlake.operators import subscriptions as subs
 from playlake.plans import feeds as feed_jobs
 from playlake.plans import lake as lake_jobs
@@ -58,6 +58,13 @@ CASES = {
     "load_user_creators": (feed_jobs.load_user_creators, lookups.USER_CREATORS_SQL),
     "load_royalty_rates": (feed_jobs.load_royalty_rates, lookups.ROYALTY_RATES_SQL),
     "promote_staged_loads": (lake_jobs.promote_staged_loads, lake_jobs.PROMOTE_STAGED_LOADS_SQL),
+    "purge_promoted_staging": (lake_jobs.purge_promoted_staging, lake_jobs.PURGE_PROMOTED_STAGING_SQL),
+    "play_quality_by_feed": (report_jobs.play_quality_by_feed, lake_audit.PLAY_QUALITY_BY_FEED_SQL),
+    "propose_lookup_repairs": (report_jobs.propose_lookup_repairs, repairs.PROPOSE_LOOKUP_REPAIRS_SQL),
+    "creator_subscription_conversions": (
+        report_jobs.creator_subscription_conversions,
+        subs.CREATOR_SUBSCRIPTION_CONVERSIONS_SQL,
+    ),
     "rebuild_lake_marks": (lake_jobs.rebuild_lake_marks, lake_jobs.REBUILD_LAKE_MARKS_SQL),
     "video_co_view_similarity": (report_jobs.video_co_view_similarity, coview.VIDEO_CO_VIEW_SIMILARITY_SQL),
 }
