@@ -72,8 +72,9 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Best and second-best piece segmentation of every document, and whether it decodes to the document's words."""
-    return pieces.segment_documents(read_table(spark, tables_dir, "documents"), pieces.default_vocabulary())
+    """Tokens of every document, the scores of its two best segmentations, and whether the tokens decode to its words."""
+    segmented = pieces.segment_documents(read_table(spark, tables_dir, "documents"), pieces.default_vocabulary())
+    return segmented.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "score", "second_score", "restored")
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
