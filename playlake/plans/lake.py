@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from playlake.operators import enrich, reports, sampling
 from playlake.operators import subscriptions as subs
 from playlake.plans import common
+from playlake.plans import reports as report_jobs
 from playlake.schema import LAKE_COLUMNS, PROMOTED_MARK, STAGED_MARK
-from playlake.session import work_dir
-from playlake.sinks.lake import REPORT_NAMES, Lake
+from playlake.session import checkpoint_root, work_dir
+from playlake.sinks.lake import LOAD_DATE, REPORT_NAMES, Lake
 from playlake.sources import feeds as readers
 from playlake.sources.tables import read_table
 
-# Load time and report stamp used when a caller gives none: 2025-12-01 00:00 UTC.
+# Load time used when a caller gives none: 2025-12-01 00:00 UTC.
 DEFAULT_LOAD_TIME = 1764547200
-DEFAULT_REPORT_TIME = datetime(2025, 12, 1, tzinfo=timezone.utc)
 
 
 def new_lake(spark: SparkSession) -> Lake:
@@ -128,6 +128,13 @@ def purge_promoted_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.staging().select(*LAKE_COLUMNS)
 
 
+def compact_play_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite main as one partition of few large files per load day; returns the main table afterwards."""
+    lake = adopted_lake(spark, tables_dir)
+    lake.compact()
+    return lake.main().select(*LAKE_COLUMNS, LOAD_DATE)
+
+
 def rebuild_lake_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raise both marks to the load times actually stored; returns the marks."""
     lake = Lake(spark, work_dir(spark, "lake")).seed_marks(read_table(spark, tables_dir, "lake_marks"))
@@ -163,8 +170,52 @@ def compute_reports(main: DataFrame, subscriptions: DataFrame) -> dict[str, Data
     }
 
 
-def run_reports(lake: Lake, main: DataFrame, subscriptions: DataFrame, as_of: datetime) -> DataFrame:
-    """Publish all reports with one shared stamp; returns rows per report."""
+def report_lake(spark: SparkSession) -> Lake:
+    """The lake under the session's checkpoint folder that keeps the report snapshots of all runs."""
+    return Lake(spark, f"{checkpoint_root(spark)}/play-reports")
+
+
+def snapshot_time() -> datetime:
+    """The current time to the millisecond, the precision by which ORC files are filtered."""
+    now = datetime.now(timezone.utc)
+    return now.replace(microsecond=now.microsecond // 1000 * 1000)
+
+
+def publish_snapshot(lake: Lake, name: str, report: DataFrame) -> DataFrame:
+    """Append a report stamped with the current time; returns the appended rows without the stamp."""
+    as_of = snapshot_time()
+    lake.publish(report, name, as_of)
+    return lake.report(name).where(F.col("process_time") == F.lit(as_of).cast("timestamp")).drop("process_time")
+
+
+def publish_popular_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append a snapshot of the distinct videos and users per channel; returns it."""
+    return publish_snapshot(report_lake(spark), "popular_channel", report_jobs.popular_channel(spark, tables_dir))
+
+
+def publish_category_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append a snapshot of the minutes of subscribed and unsubscribed plays; returns it."""
+    return publish_snapshot(report_lake(spark), "category_duration", report_jobs.category_duration(spark, tables_dir))
+
+
+def publish_connected_creator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append a snapshot of the distinct viewers per creator; returns it."""
+    return publish_snapshot(report_lake(spark), "connected_creator", report_jobs.connected_creator(spark, tables_dir))
+
+
+def publish_video_max_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append a snapshot of the minutes of liked, completed plays per video; returns it."""
+    return publish_snapshot(report_lake(spark), "video_max_revenue", report_jobs.video_max_revenue(spark, tables_dir))
+
+
+def publish_unsub_top_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append a snapshot of the unsubscribed users with the most minutes; returns it."""
+    return publish_snapshot(report_lake(spark), "unsub_top_user", report_jobs.unsub_top_user(spark, tables_dir))
+
+
+def run_reports(lake: Lake, main: DataFrame, subscriptions: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Publish all reports with one shared stamp, the current time unless given; returns rows per report."""
+    as_of = as_of or snapshot_time()
     for name, df in compute_reports(main, subscriptions).items():
         lake.publish(df, name, as_of)
     frames = [
@@ -180,10 +231,9 @@ def run_reports(lake: Lake, main: DataFrame, subscriptions: DataFrame, as_of: da
     return out
 
 
-def publish_play_reports(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_REPORT_TIME) -> DataFrame:
+def publish_play_reports(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Compute the five reports over the main table and append snapshots."""
-    lake = new_lake(spark)
-    return run_reports(lake, common.plays(spark, tables_dir), common.subscriptions(spark, tables_dir), as_of)
+    return run_reports(report_lake(spark), common.plays(spark, tables_dir), common.subscriptions(spark, tables_dir), as_of)
 
 
 def run_batch_cycle(
@@ -192,7 +242,7 @@ def run_batch_cycle(
     process_time: int = DEFAULT_LOAD_TIME,
     fraction: float | None = 0.2,
     seed: int = 0,
-    as_of: datetime = DEFAULT_REPORT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Sample and ingest both feeds, promote new loads, publish the reports.
 
@@ -230,6 +280,10 @@ SELECT {_PLAY_COLUMNS_SQL} FROM play_staging s
 WHERE EXISTS (SELECT 1 FROM chosen c WHERE c.process_time = s.process_time AND c.load_id = s.load_id)
 """
 
+COMPACT_PLAY_LAKE_SQL = f"""
+SELECT {_PLAY_COLUMNS_SQL}, DATE '1970-01-01' + CAST(process_time // 86400 AS INTEGER) AS load_date FROM play_lake
+"""
+
 REBUILD_LAKE_MARKS_SQL = """
 SELECT 'staged' AS mark_name,
        CASE WHEN m IS NULL THEN t WHEN t IS NULL THEN m ELSE greatest(m, t) END AS last_updated_time

@@ -296,6 +296,27 @@ class Lake:
                 self.advance_mark(PROMOTED_MARK, self.main().agg(F.max("process_time")).first()[0])
             return chosen
 
+    def compact(self) -> DataFrame:
+        """Rewrite the days of main whose loads lie in several writes as one write of few large files each.
+
+        The new copy of a day counts once it is complete; until then, and after a crash, readers see the old
+        ones. Days without new loads are left alone. Returns the rewritten days.
+        """
+        with self.exclusive("promote"):
+            valid = self._valid_writes(self.main_path)
+            day = load_day(F.col("process_time")).alias(LOAD_DATE)
+            days = valid.groupBy(day).agg(F.countDistinct(WRITE_ID).alias("writes")).where("writes > 1").select(LOAD_DATE)
+            if self.main_path in self._adopted:
+                older = self._adopted[self.main_path].select(*PARTITION_COLUMNS).distinct()
+                days = days.unionByName(older.join(valid, list(PARTITION_COLUMNS), "left_anti").select(day)).distinct()
+            days = stored(days, "days")
+            if not days.isEmpty():
+                rows = self.main().join(days, LOAD_DATE, "left_semi")
+                loads = stored(rows.select(*PARTITION_COLUMNS).distinct(), "loads")
+                # Rows meet by day; Spark splits large days and joins small ones into files of the advisory size.
+                self.write_loads(rows.hint("rebalance", LOAD_DATE), self.main_path, loads)
+            return days
+
     def rebuild_marks(self) -> DataFrame:
         """Raise each mark to the latest load time its table holds."""
         staged = self.staging().agg(F.max("process_time")).first()[0]

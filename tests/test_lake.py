@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from playlake.plans.lake import publish_snapshot
 from playlake.schema import LAKE_COLUMNS, LAKE_PLAY, PROMOTED_MARK, STAGED_MARK
 from playlake.sinks.lake import Lake, LakeBusy
 from tests.conftest import as_bag
@@ -133,3 +134,24 @@ def test_a_lock_left_by_a_crash_expires(lake, monkeypatch):
         lake.promote()
     monkeypatch.setattr("playlake.sinks.lake.LOCK_SECONDS", 0)
     assert lake.promote().isEmpty()
+
+
+def test_compaction_rewrites_only_days_with_new_loads(spark, lake):
+    main = plays(spark, [(1, 1, T0, "a"), (1, 1, T0, "a"), (2, 2, T0 + 60, "b"), (3, 3, T0 + DAY, "c")])
+    marks = spark.createDataFrame([("staged", T0), ("promoted", T0)], "mark_name string, last_updated_time bigint")
+    lake.adopt(plays(spark, []), main, marks)
+    assert lake.compact().count() == 2
+    assert stored(lake.main()) == stored(main)
+    assert lake.compact().isEmpty()
+    new = plays(spark, [(4, 4, T0 + DAY + 60, "d")]).drop("process_time", "load_id")
+    lake.stage(new, T0 + DAY + 60, "d")
+    lake.promote()
+    assert [r[0] for r in lake.compact().collect()] == [dt.date(2025, 11, 21)]
+    assert stored(lake.main()) == stored(main.unionByName(plays(spark, [(4, 4, T0 + DAY + 60, "d")])))
+
+
+def test_published_snapshots_add_up(spark, lake):
+    report = spark.createDataFrame([("subscribed", 5)], "user_type string, duration bigint")
+    for _ in range(2):
+        assert [tuple(r) for r in publish_snapshot(lake, "category_duration", report).collect()] == [("subscribed", 5)]
+    assert lake.report("category_duration").select("process_time").distinct().count() == 2

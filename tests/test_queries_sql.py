@@ -58,6 +58,7 @@ CASES = {
     "load_user_creators": (feed_jobs.load_user_creators, lookups.USER_CREATORS_SQL),
     "load_royalty_rates": (feed_jobs.load_royalty_rates, lookups.ROYALTY_RATES_SQL),
     "promote_staged_loads": (lake_jobs.promote_staged_loads, lake_jobs.PROMOTE_STAGED_LOADS_SQL),
+    "compact_play_lake": (lake_jobs.compact_play_lake, lake_jobs.COMPACT_PLAY_LAKE_SQL),
     "purge_promoted_staging": (lake_jobs.purge_promoted_staging, lake_jobs.PURGE_PROMOTED_STAGING_SQL),
     "play_quality_by_feed": (report_jobs.play_quality_by_feed, lake_audit.PLAY_QUALITY_BY_FEED_SQL),
     "propose_lookup_repairs": (report_jobs.propose_lookup_repairs, repairs.PROPOSE_LOOKUP_REPAIRS_SQL),
