@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from playlake.operators.clean import normalize_missing, stamp_process_time
 from playlake.operators.enrich import drop_unresolved
 from playlake.operators.reports import order_report
+from playlake.operators.subscriptions import category_duration, expired_subscriber_activity, unsub_top_user
 from playlake.plans import reports as report_jobs
 from playlake.schema import LAKE_PLAY, RAW_PLAY_FIELDS
+from playlake.session import stored
 from playlake.sinks.lake import select_increment, with_load_date
 from tests.conftest import data_dir
 
@@ -74,3 +76,34 @@ def test_stamp_and_order(spark):
     ordered = [r.channel_id for r in order_report(df, ["views"], "channel_id").collect()]
     assert ordered == [2, None, 1]
     assert set(RAW_PLAY_FIELDS) >= {"geo_cd", "creator_id", "liked"}
+
+
+@pytest.fixture()
+def small_skew_limits(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("report", [category_duration, unsub_top_user, expired_subscriber_activity])
+def test_plays_of_a_heavy_viewer_are_split(spark, small_skew_limits, report):
+    # Made-up plays: viewer 0 has half of them.
+    plays = spark.range(0, 400_000, 1, 8).select(
+        F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 5000).cast("bigint").alias("user_id"),
+        F.timestamp_seconds(1763596800 + F.col("id")).alias("ts"),
+        (F.xxhash64("id") % 100).cast("int").alias("minutes_played"),
+    )
+    ends = spark.range(5000).select(F.col("id").alias("user_id"), F.timestamp_seconds(F.lit(1763696800)).alias("end_date"))
+    result = report(plays, stored(ends, "subscriptions"))
+    result.collect()
+    assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
