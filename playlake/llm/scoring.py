@@ -2,13 +2,16 @@
 
 The model predicts a text byte by byte: its words, A-Z lower-cased and joined by one
 space, then an end mark. A node of the tree is a context, the last few bytes before
-the next one. A context is kept if it is frequent enough and its next-byte distribution
-diverges from that of the context one byte shorter; distributions are smoothed with
-those of shorter contexts. A byte is scored in the longest kept context that fits.
+the next one. A context is kept if it was seen often enough to tell and its next-byte
+distribution diverges from that of the context one byte shorter; distributions are
+smoothed with those of shorter contexts. A byte is scored in the longest kept context
+that fits. The tree grows with the training texts, so it is a stored table. Texts are
+scored in blocks: the distinct runs of bytes of a block are looked up in the table, and
+what was found goes back to the block.
 
 Word frequencies over the same training texts give a unigram score to compare with.
 All counts cover the whole training corpus and are summed by Spark. What is sent to
-every task is bounded: contexts and words above a fixed share of all bytes and words.
+every task is bounded: contexts of one byte, and words above a fixed share of all words.
 Rarer words are looked up through a join.
 """
 
@@ -28,8 +31,8 @@ from playlake.llm.tokens import gather_runs
 from playlake.session import stored
 
 DEPTH = 5
-#: Least share of all bytes that follow a context for it to be considered.
-MIN_CONTEXT_SHARE = 5e-6
+#: Least number of bytes that follow a context for it to be considered.
+MIN_CONTEXT_COUNT = 20
 #: Least Kullback-Leibler divergence (nats) from the next shorter context for it to be kept.
 MIN_DIVERGENCE = 0.02
 #: Weight, in counts, of the shorter context's distribution.
@@ -38,6 +41,10 @@ SMOOTHING = 16.0
 MIN_WORD_SHARE = 1e-6
 #: A task hands on its counts when it has met this many different keys.
 MAX_KEYS = 2_000_000
+#: A block of texts ends when it has this many different runs of bytes.
+BLOCK_KEYS = 1_000_000
+#: Marks the keys of contexts in the tree's table; the others are those of a context with its next byte.
+CONTEXT = 1 << 56
 
 END = 0x0A
 
@@ -63,6 +70,14 @@ def _sequence(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: np.
     return out, begins, per_text
 
 
+def _runs(sequence: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Every byte of the sequences with the DEPTH bytes before it, the latest byte lowest."""
+    code = sequence.astype(np.uint64)
+    for k in range(1, DEPTH + 1):
+        code[k:] |= sequence[:-k].astype(np.uint64) << np.uint64(8 * k)
+    return code[gather_runs(begins, lengths)]
+
+
 class _Counter:
     """Counts of 64-bit keys."""
 
@@ -103,11 +118,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in row_chunks(offsets):
             part, starts, ends, words = _words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
             counters["word"].add(SpanHasher(part)(starts, ends))
-            sequence, begins, lengths = _sequence(part, starts, ends, words)
-            code = sequence.astype(np.uint64)
-            for k in range(1, DEPTH + 1):
-                code[k:] |= sequence[:-k].astype(np.uint64) << np.uint64(8 * k)
-            counters["bytes"].add(code[gather_runs(begins, lengths)])
+            counters["bytes"].add(_runs(*_sequence(part, starts, ends, words)))
         for kind, counter in counters.items():
             if counter.index.size > MAX_KEYS:
                 yield rows(kind)
@@ -116,63 +127,156 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(["text"]), pa.array([0], pa.int64()), pa.array([texts], pa.int64())], ["kind", "key", "n"])
 
 
+class _Values:
+    """Numbers by 64-bit key."""
+
+    def __init__(self) -> None:
+        self.index = HashIndex()
+        self._parts = [np.zeros(0, np.float32)]
+
+    def add(self, keys: np.ndarray, values: np.ndarray) -> None:
+        if len(keys):
+            self.index.add(keys)
+            self._parts.append(values)
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are there, and the values of those."""
+        if len(self._parts) > 1:
+            self._parts = [np.concatenate(self._parts)]
+        places = self.index.lookup(keys)
+        found = places >= 0
+        return found, self._parts[0][places[found]]
+
+
 @dataclass
 class SuffixTree:
-    """Node 0 is the empty context; the last node is a dead end without children."""
-
-    symbols: np.ndarray  # byte -> column
-    child: np.ndarray  # (nodes, columns), by the byte before the context
-    log_p: np.ndarray  # (nodes, columns), log10 of the next byte's probability
-
-    def score(self, sequence: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """log10 probability of each sequence."""
-        at = gather_runs(begins, lengths)
-        columns = self.symbols[sequence]
-        width, dead = self.child.shape[1], len(self.child) - 1
-        child, log_p = self.child.ravel(), self.log_p.ravel()
-        path = best = np.zeros(len(at), np.int32)
-        for k in range(1, DEPTH + 1):
-            path = child[path * width + columns[at - k]]
-            best = np.where(path == dead, best, path)
-        return sum_by_row(log_p[best * width + columns[at]], lengths)
-
-
-def build_tree(rows: dict[str, np.ndarray]) -> SuffixTree:
-    """The tree from counts `n` of the byte `next` after the context `context` of `depth` bytes (latest byte lowest)."""
-    depth, context, following, n = (rows[k].astype(np.int64) for k in ("depth", "context", "next", "n"))
-    seen = np.unique(following[depth == 0])
-    symbols = np.zeros(256, np.int32)
-    symbols[seen] = np.arange(1, len(seen) + 1)
-    width = len(seen) + 1
-    total = n[depth == 0].sum()
-    root = np.full(width, 0.5 / (total + 128))
-    root[symbols[following[depth == 0]]] = (n[depth == 0] + 0.5) / (total + 128)
-    nodes, distributions = {(0, 0): 0}, [root]
-    children: list[tuple[int, int, int]] = []
-    for d in range(1, DEPTH + 1):
-        chosen = np.flatnonzero(depth == d)
-        chosen = chosen[np.argsort(context[chosen], kind="stable")]
-        values, begins = np.unique(context[chosen], return_index=True)
-        for value, rows_of in zip(values.tolist(), np.split(chosen, begins[1:])):
-            oldest = value >> (8 * (d - 1))
-            parent = nodes.get((d - 1, value & ((1 << (8 * (d - 1))) - 1)))
-            if parent is None or not symbols[oldest]:
-                continue
-            counts = np.zeros(width)
-            counts[symbols[following[rows_of]]] = n[rows_of]
-            shorter = distributions[parent]
-            p = (counts + SMOOTHING * shorter) / (counts.sum() + SMOOTHING)
-            diverges = float((p * np.log(p / shorter)).sum()) >= MIN_DIVERGENCE
-            nodes[d, value] = len(distributions)
-            children.append((parent, int(symbols[oldest]), len(distributions)))
-            # A context that adds nothing only leads on to longer ones and predicts like the shorter one.
-            distributions.append(p if diverges else shorter)
-    dead = len(distributions)
-    child = np.full((dead + 1, width), dead, np.int32)
-    if children:
-        parents, columns, own = np.array(children).T
-        child[parents, columns] = own
-    return SuffixTree(symbols, child, np.log10(np.stack([*distributions, root])).astype(np.float32))
+    """`head` has the log10 probability of every next byte (column) after every single byte (row).
+
+    `nodes` has the kept contexts of two and more bytes: `key` and `value`, by the latest two bytes (`pair`).
+    A context with a byte that was seen after it has that byte's log10 probability. The context itself has the
+    log10 weight of the next shorter kept context, which predicts the bytes that were not seen.
+    """
+
+    head: np.ndarray
+    nodes: DataFrame
+
+
+def _smooth(n: np.ndarray, total: np.ndarray, shorter: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities of the bytes seen `n` times after their `context` (0, 1, ...), and which contexts are kept.
+
+    `total` has the bytes seen after each context, `shorter` the probabilities in the next shorter one.
+    """
+    p = (n + SMOOTHING * shorter) / (total[context] + SMOOTHING)
+    unseen = SMOOTHING / (total + SMOOTHING)
+    divergence = np.bincount(context, p * np.log(p / shorter), len(total))
+    divergence += unseen * np.log(unseen) * np.maximum(1 - np.bincount(context, shorter, len(total)), 0)
+    return p, (total >= MIN_CONTEXT_COUNT) & (divergence >= MIN_DIVERGENCE)
+
+
+def build_head(n: np.ndarray) -> np.ndarray:
+    """Probability of every next byte after every single byte, from the counts of all pairs of bytes (256 x 256)."""
+    root = np.tile((n.sum(0) + 0.5) / (n.sum() + 128), 256)
+    p, kept = _smooth(n.ravel(), n.sum(1), root, np.repeat(np.arange(256), 256))
+    return np.where(np.repeat(kept, 256), p, root).reshape(256, 256)
+
+
+def build_nodes(keys: np.ndarray, n: np.ndarray, head: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values of the tree's nodes, from the counts of all runs of bytes that share their latest two context bytes."""
+    out_keys, out_values = [np.zeros(0, np.uint64)], [np.zeros(0)]
+    longer = shorter = None
+    for d in range(2, DEPTH + 1):
+        grams, which = np.unique(keys & np.uint64((1 << (8 * d + 8)) - 1), return_inverse=True)
+        if longer is None:
+            before = head[(grams >> np.uint64(8) & np.uint64(255)).astype(np.int64), (grams & np.uint64(255)).astype(np.int64)]
+        else:
+            before = shorter[np.searchsorted(longer, grams & np.uint64((1 << (8 * d)) - 1))]
+        contexts, context = np.unique(grams >> np.uint64(8), return_inverse=True)
+        seen = np.bincount(which, n, len(grams))
+        total = np.bincount(context, seen, len(contexts))
+        p, kept = _smooth(seen, total, before, context)
+        longer, shorter = grams, np.where(kept[context], p, before)
+        depth = np.uint64(d << 48)
+        out_keys += [grams[kept[context]] | depth, contexts[kept] << np.uint64(8) | depth | np.uint64(CONTEXT)]
+        out_values += [np.log10(p[kept[context]]), np.log10(SMOOTHING / (total[kept] + SMOOTHING))]
+        going = (total >= MIN_CONTEXT_COUNT)[context][which]  # what follows a rare context is rarer still
+        keys, n = keys[going], n[going]
+    return np.concatenate(out_keys), np.concatenate(out_values)
+
+
+def _pair(key: Column) -> Column:
+    return F.shiftright(key, 8).bitwiseAND(F.lit(0xFFFF)).cast("int")
+
+
+def build_tree(counts: DataFrame) -> SuffixTree:
+    """The tree from counts `n` of runs of bytes `key`."""
+    pairs = counts.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFF)).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    head = np.zeros(1 << 16)
+    head[pairs.column("key").to_numpy()] = pairs.column("n").to_numpy()
+    head = build_head(head.reshape(256, 256))
+
+    def nodes(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        keys, values = build_nodes(keys, n, head)
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(values.astype(np.float32))], ["key", "value"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size, enough = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0, MAX_KEYS // 2
+        for batch in batches:
+            parts.append((batch.column("key").to_numpy().view(np.uint64), batch.column("n").to_numpy()))
+            size += batch.num_rows
+            if size >= enough:
+                keys, n = (np.concatenate(x) for x in zip(*parts))
+                pair = keys >> np.uint64(8) & np.uint64(0xFFFF)
+                cut = int(np.searchsorted(pair, pair[-1]))  # the last pair may go on
+                if cut:
+                    yield nodes(keys[:cut], n[:cut])
+                parts, size = [(keys[cut:], n[cut:])], len(keys) - cut
+                enough = max(MAX_KEYS // 2, 2 * size)
+        yield nodes(*(np.concatenate(x) for x in zip(*parts)))
+
+    by_pair = counts.select("key", "n", _pair(F.col("key")).alias("pair")).repartition("pair").sortWithinPartitions("pair")
+    tree = by_pair.select("key", "n").mapInArrow(run, "key long, value float")
+    return SuffixTree(np.log10(head).astype(np.float32), stored(tree.select(_pair(F.col("key")).alias("pair"), "key", "value"), "tree"))
+
+
+def _predict(nodes: _Values, head: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """log10 probability of the last byte of each run after the others."""
+    out, rest = np.zeros(len(codes), np.float32), np.arange(len(codes))
+    for d in range(DEPTH, 1, -1):
+        keys = codes[rest] & np.uint64((1 << (8 * d + 8)) - 1) | np.uint64(d << 48)
+        found, values = nodes.look_up(keys)
+        out[rest[found]] += values
+        rest, keys = rest[~found], keys[~found]
+        found, values = nodes.look_up(keys & ~np.uint64(255) | np.uint64(CONTEXT))
+        out[rest[found]] += values
+    last = codes[rest]
+    out[rest] += head[(last >> np.uint64(8) & np.uint64(255)).astype(np.int64), (last & np.uint64(255)).astype(np.int64)]
+    return out
+
+
+def predict_runs(runs: DataFrame, tree: SuffixTree) -> DataFrame:
+    """(block, key, value) for every row of `runs` (block, key): the log10 probability of the run's last byte after the others."""
+    head = tree.head
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, pair = _Values(), -1
+        for batch in batches:
+            pairs, keys = batch.column("pair").to_numpy(), batch.column("key").to_numpy().view(np.uint64)
+            asked = batch.column("block").is_valid().to_numpy(zero_copy_only=False)
+            values = batch.column("value").to_numpy(zero_copy_only=False)
+            if nodes.index.size > MAX_KEYS and pairs[0] != pair:
+                nodes = _Values()
+            pair = pairs[-1]
+            # A pair's nodes come before the runs that ask for them.
+            nodes.add(keys[~asked], values[~asked].astype(np.float32))
+            block = batch.column("block").filter(pa.array(asked))
+            yield pa.RecordBatch.from_arrays(
+                [block, pa.array(keys[asked].view(np.int64)), pa.array(_predict(nodes, head, keys[asked]))], ["block", "key", "value"]
+            )
+
+    asked = runs.select(_pair(F.col("key")).alias("pair"), "block", "key", F.lit(None).cast("float").alias("value"))
+    nodes = tree.nodes.select("pair", F.lit(None).cast("long").alias("block"), "key", "value")
+    rows = nodes.unionByName(asked).repartition("pair").sortWithinPartitions("pair", F.col("block").isNotNull())
+    return rows.mapInArrow(run, "block long, key long, value float")
 
 
 @dataclass
@@ -206,16 +310,7 @@ def train_model(docs: DataFrame) -> LanguageModel:
     index = HashIndex()
     index.add(frequent.column("key").to_numpy().view(np.uint64))
 
-    masks = F.array(*(F.lit((1 << (8 * d)) - 1) for d in range(DEPTH + 1)))
-    grams = counts.where("kind = 'bytes'").select(F.posexplode(masks).alias("depth", "mask"), "key", "n").select(
-        "depth", F.shiftright("key", 8).bitwiseAND(F.col("mask")).alias("context"), F.col("key").bitwiseAND(F.lit(255)).alias("next"), "n"
-    )
-    grams = grams.groupBy("depth", "context", "next").agg(F.sum("n").alias("n"))
-    common = grams.groupBy("depth", "context").agg(F.sum("n").alias("total")).where(
-        F.col("total") >= totals.get("bytes", (0, 0))[0] * MIN_CONTEXT_SHARE
-    )
-    rows = grams.join(common.drop("total"), ["depth", "context"]).toArrow()
-    tree = build_tree({k: rows.column(k).to_numpy() for k in ("depth", "context", "next", "n")})
+    tree = build_tree(counts.where("kind = 'bytes'").select("key", "n"))
     return LanguageModel(tree, index, frequent.column("n").to_numpy(), words, tokens, distinct, texts)
 
 
@@ -224,13 +319,14 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null or empty text is the end mark alone. Rows that repeat a doc_id are scored one by one.
     """
-    tree, index, counts, total = model.tree, model.frequent, model.frequent_counts, model._total()
+    index, counts, total = model.frequent, model.frequent_counts, model._total()
     end_score = float(np.log10((model.train_texts + 0.5) / total))
     end_known = int(model.train_texts > 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.log10((counts + 0.5) / total)
-        row = TaskContext.get().partitionId() << 33
+        row = block = TaskContext.get().partitionId() << 33
+        met = HashIndex()
         for batch in batches:
             data, offsets = flat_bytes(batch.column("text"))
             for a, b in row_chunks(offsets):
@@ -241,6 +337,15 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 base = np.zeros(len(places))
                 base[known] = weights[places[known]]
                 rare = np.concatenate([[0], np.cumsum(sum_by_row(~known, words))]).astype(np.int32)
+                if met.size > BLOCK_KEYS:
+                    met, block = HashIndex(), row
+                sequence, begins, lengths = _sequence(part, starts, ends, words)
+                runs = _runs(sequence, begins, lengths)
+                runs = np.unique(runs[met.lookup(runs) < 0])
+                met.add(runs)
+                bounds = np.append(0, begins + lengths).astype(np.int32)
+                # The first text of the chunk carries the runs that are new to the block.
+                new = np.append(0, np.full(b - a, len(runs))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.arange(row, row + b - a)),
@@ -248,20 +353,26 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                         pa.array(words + 1),
                         pa.array(sum_by_row(known, words).astype(np.int64) + end_known),
                         pa.array(sum_by_row(base, words) + end_score),
-                        pa.array(tree.score(*_sequence(part, starts, ends, words))),
                         pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~known].view(np.int64))),
+                        pa.array(np.full(b - a, block)),
+                        pa.StringArray.from_buffers(b - a, pa.py_buffer(bounds), pa.py_buffer(sequence)),
+                        pa.ListArray.from_arrays(pa.array(new), pa.array(runs.view(np.int64))),
                     ],
-                    ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
+                    ["row", "doc_id", "n_tokens", "n_known", "base_score", "rare", "block", "sequence", "runs"],
                 )
                 row += b - a
 
-    schema = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+    schema = (
+        "row long, doc_id long, n_tokens long, n_known long, base_score double, rare array<long>, "
+        "block long, sequence string, runs array<long>"
+    )
     scored = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema), "scored")
     rare = scored.select("row", F.explode("rare").alias("key")).join(model.words, "key", "left")
     sums = rare.groupBy("row").agg(
         F.sum(model.log_share(F.coalesce("n", F.lit(0)))).alias("rare_score"), F.count("n").alias("rare_known")
     )
-    return scored.drop("rare").join(sums, "row", "left").select(
+    found = predict_runs(scored.select("block", F.explode("runs").alias("key")), model.tree)
+    return _add_scores(scored.drop("rare", "runs"), found).join(sums, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
@@ -269,3 +380,33 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
         "score",
     )
+
+
+def _add_scores(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """`texts` with `score` in place of `block` and `sequence`: the sum of what was `found` for the block's runs of bytes."""
+    kept = [c for c in texts.columns if c not in ("block", "sequence")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, current = _Values(), None
+        for batch in batches:
+            blocks = batch.column("block").to_numpy()
+            edges = np.flatnonzero(np.diff(blocks)) + 1
+            for a, b in zip([0, *edges.tolist()], [*edges.tolist(), len(blocks)]):
+                if blocks[a] != current:
+                    values, current = _Values(), blocks[a]
+                part = batch.slice(a, b - a)
+                # A block's runs come before its texts.
+                keys = part.column("key").drop_null().to_numpy().view(np.uint64)
+                values.add(keys, part.column("value").drop_null().to_numpy())
+                part = part.slice(len(keys))
+                data, offsets = flat_bytes(part.column("sequence"))
+                for i, j in row_chunks(offsets):
+                    bounds = offsets[i:j + 1] - offsets[i]
+                    lengths = np.diff(bounds) - DEPTH
+                    _, log_p = values.look_up(_runs(data[offsets[i]:offsets[j]], bounds[:-1] + DEPTH, lengths))
+                    rows = part.slice(i, j - i)
+                    yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), pa.array(sum_by_row(log_p, lengths))], [*kept, "score"])
+
+    both = found.unionByName(texts, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.col("key").isNull())
+    fields = ", ".join(f"{c} {t}" for c, t in texts.dtypes if c in kept)
+    return both.mapInArrow(run, f"{fields}, score double")
