@@ -72,7 +72,7 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tokens of every document, the scores of its two best segmentations, and whether the tokens decode to its words."""
+    """Tokens of every document, the scores of its two best segmentations, and whether the tokens decode to it."""
     segmented = pieces.segment_documents(read_table(spark, tables_dir, "documents"), pieces.default_vocabulary())
     return segmented.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "score", "second_score", "restored")
 
