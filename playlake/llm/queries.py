@@ -78,7 +78,7 @@ def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words and unigram tokens of every document."""
+    """Words and unigram tokens of every document, tokens of white space included."""
     return pieces.count_document_tokens(read_table(spark, tables_dir, "documents"), pieces.default_vocabulary())
 
 
