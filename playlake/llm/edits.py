@@ -1,6 +1,7 @@
 """Fingerprints whose likeness follows edit distance.
 
-A text is cut into segments of SEGMENT characters. In each, a walk steps over the
+A text is cut into segments at places that the last few characters determine, so an
+insertion moves the cuts behind it along with the text. In each segment, a walk steps over the
 characters: at every step it writes down the character it is on, then stays or moves
 on as a random bit for that step and that character says. All texts share the bits, so
 two walks over similar text that an insertion has set apart meet again after a few
@@ -10,10 +11,13 @@ small Hamming distance).
 The fingerprint samples the written sequence at fixed steps, denser at the start so
 that short texts have samples too, one hexadecimal digit each. Runs of BAND samples are
 bands: texts that share none are not alike at all, the others are verified on all samples.
+Segments are compared with those that begin alike, wherever these stand in the other text.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +28,9 @@ from pyspark.sql import functions as F
 from playlake.llm.arrays import row_chunks
 from playlake.llm.tokens import gather_runs
 
-SEGMENT = 2048
+#: Most and fewest characters of a segment, about 2000 on average; the last one of a text may be shorter.
+SEGMENT = 4096
+SHORTEST = 1024
 STEPS = 2 * SEGMENT
 BAND = 4
 SAMPLES_PER_OCTAVE = 16
@@ -49,16 +55,33 @@ def _sample_steps() -> tuple[np.ndarray, np.ndarray]:
 _STEPS, _WEIGHTS = _sample_steps()
 _SAMPLES = len(_STEPS)
 _DIGITS = np.frombuffer(b"-0123456789abcdef", np.uint8)
+#: Factors of the last characters in the hash that decides on a cut; one place in 1024 is suited.
+_FACTORS = _rng.integers(0, 1 << 31, 8, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+
+
+def _segments(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths of all segments of texts of the given sizes, and the number of segments per text."""
+    mixed = np.zeros(len(points), np.uint32)
+    for k, factor in enumerate(_FACTORS):
+        mixed[k:] += points[:max(len(points) - k, 0)] * factor
+    suited = (np.flatnonzero(mixed >> np.uint32(22) == 0) + 1).tolist()
+    lengths, counts, begin = [], [], 0
+    for size in sizes.tolist():
+        end, before = begin + size, len(lengths)
+        while begin < end:
+            k = bisect_left(suited, begin + SHORTEST)
+            stop = min(begin + SEGMENT, end, *suited[k:k + 1])
+            lengths.append(stop - begin)
+            begin = stop
+        counts.append(len(lengths) - before)
+    return np.array(lengths, np.int64), np.array(counts, np.int64)
 
 
 def embed(texts: list[str]) -> list[np.ndarray]:
     """Sampled walk of each text: 0 beyond its end, else 1 to 16."""
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     sizes = np.array([len(x) for x in texts], np.int64)
-    segments = -(-sizes // SEGMENT)
-    lengths = np.full(int(segments.sum()), SEGMENT, np.int64)
-    last = np.cumsum(segments)[sizes > 0] - 1
-    lengths[last] = (sizes - (segments - 1) * SEGMENT)[sizes > 0]
+    lengths, segments = _segments(points, sizes)
     flat = np.zeros(int((lengths + 1).sum()), np.uint8)
     place = np.cumsum(lengths + 1) - (lengths + 1)
     flat[gather_runs(place, lengths)] = (points * np.uint32(2654435761) >> np.uint32(8)) % np.uint32(255) + np.uint32(1)
@@ -78,12 +101,32 @@ def fingerprint(marks: np.ndarray) -> str:
     return _DIGITS[marks].tobytes().decode().rstrip("-")
 
 
+def _aligned(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The segments of both texts in pairs: those that begin alike, then the others in their order, the last ones with nothing."""
+    a, b = a.reshape(-1, _SAMPLES), b.reshape(-1, _SAMPLES)
+    places = defaultdict(list)
+    for k in range(len(b) - 1, -1, -1):
+        places[b[k, :SAMPLES_PER_OCTAVE].tobytes()].append(k)
+    pairs, rest = [], []
+    for k in range(len(a)):
+        same = places.get(a[k, :SAMPLES_PER_OCTAVE].tobytes())
+        if same:
+            pairs.append((k, same.pop()))
+        else:
+            rest.append(k)
+    left, right = [x for x, _ in pairs] + rest, [x for _, x in pairs] + sorted(k for many in places.values() for k in many)
+    out = np.zeros((2, max(len(left), len(right)), _SAMPLES), np.uint8)
+    out[0, :len(left)], out[1, :len(right)] = a[left], b[right]
+    return out[0].ravel(), out[1].ravel()
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Share of equal samples, weighted by the steps they stand for; 0 for texts that share no band."""
     size = max(len(a), len(b))
     if not size:
         return 1.0
-    a, b = (np.concatenate([x, np.zeros(size - len(x), np.uint8)]) for x in (a, b))
+    a, b = _aligned(a, b)
+    size = len(a)
     written, equal = (a > 0) | (b > 0), a == b
     if not written.any():
         return 1.0
