@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm import archive, edits, language, packing, pieces, quality, scoring, simhash, toxicity
+from playlake.llm import archive, codes, edits, language, manifest, packing, passages, pieces, quality, scoring, simhash, toxicity
 from playlake.llm.arrays import fold_of
-from playlake.session import work_dir
+from playlake.session import stored, work_dir
 from playlake.sources.tables import read_table
 
 
@@ -89,3 +91,43 @@ def document_edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFram
         "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"),
         "fingerprint", "edited_fingerprint", "near_edited", "near_next",
     )
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle manifest of all documents, and whether it notices that the text of a fifth of them is lower-cased.
+
+    Returns doc_id, leaf, subroot, root, proof_sha256, folded_root (from the changed leaf, if any) and verified.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = docs.select(
+        "doc_id",
+        "source",
+        manifest.digest_of(*fields, F.col("text")).alias("leaf"),
+        F.when(fold_of(F.col("doc_id"), 5) == 0, manifest.digest_of(*fields, lowered)).alias("changed"),
+    )
+    proved = manifest.prove_rows(stored(leaves, "leaves"))
+    folded = manifest.fold_path(F.coalesce("row.changed", "row.leaf"), F.col("path"))
+    return proved.select(
+        "row.doc_id", "row.leaf", "subroot", "root", manifest.path_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learned quality of every document: doc_id, held_out, score, predicted (1 from a score of 0.5 up)."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    model = passages.train_quality(*passages.training_rows(docs, labels))
+    return passages.score_quality(docs, model).select(
+        "doc_id", (fold_of(F.col("doc_id"), 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight-byte codes of all embeddings: vec_id, code, error, label_error, and the digest of the codebooks."""
+    vectors = stored(codes.to_integers(read_table(spark, tables_dir, "embeddings"), "embedding"), "vectors")
+    books = codes.fit_codebooks(vectors, "vec_id")
+    coded = codes.encode(vectors, books).select("row.vec_id", "row.label", "code", "error")
+    return codes.with_label_error(coded, "label").select(
+        "vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256")
+    )
