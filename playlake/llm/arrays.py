@@ -31,10 +31,10 @@ _powers: list[np.ndarray] = []
 
 
 def flat_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string column and its n + 1 offsets; a null counts as an empty text."""
+    """The bytes of a string or binary column and its n + 1 offsets; a null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, offsets, data = column.buffers()
     ends = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
     if not len(column):

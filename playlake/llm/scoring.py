@@ -7,11 +7,12 @@ distribution diverges from that of the context one byte shorter; distributions a
 smoothed with those of shorter contexts. A byte is scored in the longest kept context
 that fits. The tree grows with the training texts, so it is a stored table. Texts are
 scored in blocks: the distinct runs of bytes of a block are looked up in the table, and
-what was found goes back to the block.
+what was found goes back to the block. Runs travel packed, many to a row, in buckets by
+their latest three context bytes, so that no frequent ending gathers in one task.
 
 Word frequencies over the same training texts give a unigram score to compare with.
 All counts cover the whole training corpus and are summed by Spark. What is sent to
-every task is bounded: contexts of one byte, and words above a fixed share of all words.
+every task is bounded: contexts of up to two bytes, and words above a fixed share of all words.
 Rarer words are looked up through a join.
 """
 
@@ -25,6 +26,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from playlake.llm.arrays import LOWER, SPACE, HashIndex, SpanHasher, flat_bytes, row_chunks, sum_by_row, word_spans
 from playlake.llm.tokens import gather_runs
@@ -46,6 +48,11 @@ BLOCK_KEYS = 1_000_000
 #: Marks the keys of contexts in the tree's table; the others are those of a context with its next byte.
 CONTEXT = 1 << 56
 
+#: Bytes of a run: a context and the byte after it.
+RUN = DEPTH + 1
+#: Nodes of the tree that a task holds for one bucket, on average.
+BUCKET_NODES = 250_000
+
 END = 0x0A
 
 
@@ -150,15 +157,34 @@ class _Values:
 
 @dataclass
 class SuffixTree:
-    """`head` has the log10 probability of every next byte (column) after every single byte (row).
+    """`head` has the log10 probability of every next byte after every two bytes, [earlier, latest, next].
 
-    `nodes` has the kept contexts of two and more bytes: `key` and `value`, by the latest two bytes (`pair`).
+    Bytes are numbered by `symbols`; all bytes that never occur share the last number. So `head` has 2^24
+    numbers at most. `nodes` has the kept contexts of three and more bytes: `key` and `value`.
     A context with a byte that was seen after it has that byte's log10 probability. The context itself has the
     log10 weight of the next shorter kept context, which predicts the bytes that were not seen.
     """
 
     head: np.ndarray
+    symbols: np.ndarray
     nodes: DataFrame
+    buckets: int
+
+    def pack(self, runs: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Distinct runs by bucket: the buckets, and the runs of each as RUN bytes apiece."""
+        bucket = (runs >> np.uint64(8) & np.uint64(0xFFFFFF)) % np.uint64(self.buckets)
+        order = np.argsort(bucket, kind="stable")
+        used, first = np.unique(bucket[order], return_index=True)
+        data = np.ascontiguousarray(runs[order].view(np.uint8).reshape(-1, 8)[:, :RUN])
+        ends = (np.append(first, len(runs)) * RUN).astype(np.int32)
+        return used.astype(np.int32), pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
+def unpack(data: np.ndarray) -> np.ndarray:
+    """The runs in `data`, the joined bytes of a packed column."""
+    runs = np.zeros((len(data) // RUN, 8), np.uint8)
+    runs[:, :RUN] = data.reshape(-1, RUN)
+    return runs.view(np.uint64).ravel()
 
 
 def _smooth(n: np.ndarray, total: np.ndarray, shorter: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,21 +199,42 @@ def _smooth(n: np.ndarray, total: np.ndarray, shorter: np.ndarray, context: np.n
     return p, (total >= MIN_CONTEXT_COUNT) & (divergence >= MIN_DIVERGENCE)
 
 
-def build_head(n: np.ndarray) -> np.ndarray:
-    """Probability of every next byte after every single byte, from the counts of all pairs of bytes (256 x 256)."""
-    root = np.tile((n.sum(0) + 0.5) / (n.sum() + 128), 256)
-    p, kept = _smooth(n.ravel(), n.sum(1), root, np.repeat(np.arange(256), 256))
-    return np.where(np.repeat(kept, 256), p, root).reshape(256, 256)
+def build_head(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`symbols` and the probabilities of every next byte after every two bytes, from the counts of all runs of three."""
+    runs = np.stack([keys >> np.uint64(16) & np.uint64(255), keys >> np.uint64(8) & np.uint64(255), keys & np.uint64(255)]).astype(np.int64)
+    seen = np.unique(runs)
+    symbols = np.full(256, len(seen))
+    symbols[seen] = np.arange(len(seen))
+    size = len(seen) + 1
+    counts = np.zeros((size, size, size))
+    counts[tuple(symbols[runs])] = n
+    context = np.repeat(np.arange(size), size)
+
+    def longer(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        p, kept = _smooth(counts.ravel(), counts.sum(1), shorter.ravel(), context)
+        return np.where(kept[:, None], p.reshape(size, size), shorter)
+
+    pairs = counts.sum(0)
+    root = np.tile((pairs.sum(0) + 0.5) / (n.sum() + 128), (size, 1))
+    after_one = longer(pairs, root)
+    head = np.zeros(counts.shape, np.float32)
+    for earlier in range(size):
+        head[earlier] = longer(counts[earlier], after_one)
+    return symbols, head
+
 
+def _in_head(head: np.ndarray, symbols: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    return head[tuple(symbols[(runs >> np.uint64(k) & np.uint64(255)).astype(np.int64)] for k in (16, 8, 0))]
 
-def build_nodes(keys: np.ndarray, n: np.ndarray, head: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and values of the tree's nodes, from the counts of all runs of bytes that share their latest two context bytes."""
+
+def build_nodes(keys: np.ndarray, n: np.ndarray, head: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values of the tree's nodes, from the counts of all runs of bytes that share their latest three context bytes."""
     out_keys, out_values = [np.zeros(0, np.uint64)], [np.zeros(0)]
     longer = shorter = None
-    for d in range(2, DEPTH + 1):
+    for d in range(3, DEPTH + 1):
         grams, which = np.unique(keys & np.uint64((1 << (8 * d + 8)) - 1), return_inverse=True)
         if longer is None:
-            before = head[(grams >> np.uint64(8) & np.uint64(255)).astype(np.int64), (grams & np.uint64(255)).astype(np.int64)]
+            before = _in_head(head, symbols, grams).astype(np.float64)
         else:
             before = shorter[np.searchsorted(longer, grams & np.uint64((1 << (8 * d)) - 1))]
         contexts, context = np.unique(grams >> np.uint64(8), return_inverse=True)
@@ -203,19 +250,18 @@ def build_nodes(keys: np.ndarray, n: np.ndarray, head: np.ndarray) -> tuple[np.n
     return np.concatenate(out_keys), np.concatenate(out_values)
 
 
-def _pair(key: Column) -> Column:
-    return F.shiftright(key, 8).bitwiseAND(F.lit(0xFFFF)).cast("int")
+def _suffix(key: Column) -> Column:
+    """The latest three context bytes of a run."""
+    return F.shiftright(key, 8).bitwiseAND(F.lit(0xFFFFFF))
 
 
 def build_tree(counts: DataFrame) -> SuffixTree:
     """The tree from counts `n` of runs of bytes `key`."""
-    pairs = counts.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFF)).alias("key")).agg(F.sum("n").alias("n")).toArrow()
-    head = np.zeros(1 << 16)
-    head[pairs.column("key").to_numpy()] = pairs.column("n").to_numpy()
-    head = build_head(head.reshape(256, 256))
+    short = counts.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFFFF)).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    symbols, head = build_head(short.column("key").to_numpy().view(np.uint64), short.column("n").to_numpy())
 
     def nodes(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        keys, values = build_nodes(keys, n, head)
+        keys, values = build_nodes(keys, n, head, symbols)
         return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(values.astype(np.float32))], ["key", "value"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,58 +271,65 @@ def build_tree(counts: DataFrame) -> SuffixTree:
             size += batch.num_rows
             if size >= enough:
                 keys, n = (np.concatenate(x) for x in zip(*parts))
-                pair = keys >> np.uint64(8) & np.uint64(0xFFFF)
-                cut = int(np.searchsorted(pair, pair[-1]))  # the last pair may go on
+                suffix = keys >> np.uint64(8) & np.uint64(0xFFFFFF)
+                cut = int(np.searchsorted(suffix, suffix[-1]))  # the last suffix may go on
                 if cut:
                     yield nodes(keys[:cut], n[:cut])
                 parts, size = [(keys[cut:], n[cut:])], len(keys) - cut
                 enough = max(MAX_KEYS // 2, 2 * size)
         yield nodes(*(np.concatenate(x) for x in zip(*parts)))
 
-    by_pair = counts.select("key", "n", _pair(F.col("key")).alias("pair")).repartition("pair").sortWithinPartitions("pair")
-    tree = by_pair.select("key", "n").mapInArrow(run, "key long, value float")
-    return SuffixTree(np.log10(head).astype(np.float32), stored(tree.select(_pair(F.col("key")).alias("pair"), "key", "value"), "tree"))
+    suffix = _suffix(F.col("key"))
+    tree = counts.select("key", "n").repartition(suffix).sortWithinPartitions(suffix).mapInArrow(run, "key long, value float")
+    tree = stored(tree, "tree")
+    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return SuffixTree(np.log10(head), symbols, tree, 2 * max(4 * parts, tree.count() // (2 * BUCKET_NODES)) + 1)
 
 
-def _predict(nodes: _Values, head: np.ndarray, codes: np.ndarray) -> np.ndarray:
+def _predict(nodes: _Values, head: np.ndarray, symbols: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """log10 probability of the last byte of each run after the others."""
     out, rest = np.zeros(len(codes), np.float32), np.arange(len(codes))
-    for d in range(DEPTH, 1, -1):
+    for d in range(DEPTH, 2, -1):
         keys = codes[rest] & np.uint64((1 << (8 * d + 8)) - 1) | np.uint64(d << 48)
         found, values = nodes.look_up(keys)
         out[rest[found]] += values
         rest, keys = rest[~found], keys[~found]
         found, values = nodes.look_up(keys & ~np.uint64(255) | np.uint64(CONTEXT))
         out[rest[found]] += values
-    last = codes[rest]
-    out[rest] += head[(last >> np.uint64(8) & np.uint64(255)).astype(np.int64), (last & np.uint64(255)).astype(np.int64)]
+    out[rest] += _in_head(head, symbols, codes[rest])
     return out
 
 
 def predict_runs(runs: DataFrame, tree: SuffixTree) -> DataFrame:
-    """(block, key, value) for every row of `runs` (block, key): the log10 probability of the run's last byte after the others."""
-    head = tree.head
+    """(block, runs, values) for every row of `runs` (block, bucket, runs), which `SuffixTree.pack` has packed.
+
+    The values are 4-byte floats, the log10 probability of each run's last byte after the others.
+    """
+    head, symbols = tree.head, tree.symbols
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, pair = _Values(), -1
+        nodes, bucket = _Values(), -1
         for batch in batches:
-            pairs, keys = batch.column("pair").to_numpy(), batch.column("key").to_numpy().view(np.uint64)
-            asked = batch.column("block").is_valid().to_numpy(zero_copy_only=False)
-            values = batch.column("value").to_numpy(zero_copy_only=False)
-            if nodes.index.size > MAX_KEYS and pairs[0] != pair:
+            buckets = batch.column("bucket").to_numpy()
+            if nodes.index.size > MAX_KEYS and buckets[0] != bucket:
                 nodes = _Values()
-            pair = pairs[-1]
-            # A pair's nodes come before the runs that ask for them.
-            nodes.add(keys[~asked], values[~asked].astype(np.float32))
-            block = batch.column("block").filter(pa.array(asked))
-            yield pa.RecordBatch.from_arrays(
-                [block, pa.array(keys[asked].view(np.int64)), pa.array(_predict(nodes, head, keys[asked]))], ["block", "key", "value"]
-            )
+            bucket = buckets[-1]
+            # A bucket's nodes come before the runs that ask for them.
+            asked = batch.column("block").is_valid()
+            keys, values = (batch.column(c).drop_null().to_numpy() for c in ("key", "value"))
+            nodes.add(keys.view(np.uint64), values)
+            rows = batch.select(["block", "runs"]).filter(asked)
+            data, offsets = flat_bytes(rows.column("runs"))
+            for a, b in row_chunks(offsets):
+                found = _predict(nodes, head, symbols, unpack(data[offsets[a]:offsets[b]]))
+                ends = ((offsets[a:b + 1] - offsets[a]) // RUN * 4).astype(np.int32)
+                values = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(ends), pa.py_buffer(found)])
+                yield pa.RecordBatch.from_arrays([*rows.slice(a, b - a).columns, values], ["block", "runs", "values"])
 
-    asked = runs.select(_pair(F.col("key")).alias("pair"), "block", "key", F.lit(None).cast("float").alias("value"))
-    nodes = tree.nodes.select("pair", F.lit(None).cast("long").alias("block"), "key", "value")
-    rows = nodes.unionByName(asked).repartition("pair").sortWithinPartitions("pair", F.col("block").isNotNull())
-    return rows.mapInArrow(run, "block long, key long, value float")
+    nodes = tree.nodes.withColumn("bucket", F.pmod(_suffix(F.col("key")), F.lit(tree.buckets)).cast("int"))
+    rows = nodes.unionByName(runs, allowMissingColumns=True).repartition("bucket")
+    rows = rows.sortWithinPartitions("bucket", F.col("block").isNotNull())
+    return rows.mapInArrow(run, "block long, runs binary, values binary")
 
 
 @dataclass
@@ -314,6 +367,12 @@ def train_model(docs: DataFrame) -> LanguageModel:
     return LanguageModel(tree, index, frequent.column("n").to_numpy(), words, tokens, distinct, texts)
 
 
+def _rows(schema: pa.Schema, **columns: pa.Array) -> pa.RecordBatch:
+    """A batch with the given columns; the others are null."""
+    n = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in schema], schema=schema)
+
+
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Scores of every row of `docs` (doc_id, text): n_tokens, n_known, base_score and score.
 
@@ -323,6 +382,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     end_score = float(np.log10((model.train_texts + 0.5) / total))
     end_known = int(model.train_texts > 0)
 
+    tree = model.tree
+    pack = SuffixTree(tree.head[:0], tree.symbols, None, tree.buckets).pack
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.log10((counts + 0.5) / total)
         row = block = TaskContext.get().partitionId() << 33
@@ -344,35 +406,35 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 runs = np.unique(runs[met.lookup(runs) < 0])
                 met.add(runs)
                 bounds = np.append(0, begins + lengths).astype(np.int32)
-                # The first text of the chunk carries the runs that are new to the block.
-                new = np.append(0, np.full(b - a, len(runs))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.arange(row, row + b - a)),
-                        batch.column("doc_id").slice(a, b - a),
-                        pa.array(words + 1),
-                        pa.array(sum_by_row(known, words).astype(np.int64) + end_known),
-                        pa.array(sum_by_row(base, words) + end_score),
-                        pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~known].view(np.int64))),
-                        pa.array(np.full(b - a, block)),
-                        pa.StringArray.from_buffers(b - a, pa.py_buffer(bounds), pa.py_buffer(sequence)),
-                        pa.ListArray.from_arrays(pa.array(new), pa.array(runs.view(np.int64))),
-                    ],
-                    ["row", "doc_id", "n_tokens", "n_known", "base_score", "rare", "block", "sequence", "runs"],
+                yield _rows(
+                    schema,
+                    row=pa.array(np.arange(row, row + b - a)),
+                    doc_id=batch.column("doc_id").slice(a, b - a),
+                    n_tokens=pa.array(words + 1),
+                    n_known=pa.array(sum_by_row(known, words).astype(np.int64) + end_known),
+                    base_score=pa.array(sum_by_row(base, words) + end_score),
+                    rare=pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~known].view(np.int64))),
+                    block=pa.array(np.full(b - a, block)),
+                    sequence=pa.StringArray.from_buffers(b - a, pa.py_buffer(bounds), pa.py_buffer(sequence)),
                 )
+                buckets, packed = pack(runs)
+                yield _rows(schema, block=pa.array(np.full(len(buckets), block)), bucket=pa.array(buckets), runs=packed)
                 row += b - a
 
-    schema = (
-        "row long, doc_id long, n_tokens long, n_known long, base_score double, rare array<long>, "
-        "block long, sequence string, runs array<long>"
+    # Rows of texts, and rows of the runs that are new to a block.
+    schema = pa.schema(
+        [("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
+         ("rare", pa.list_(pa.int64())), ("block", pa.int64()), ("sequence", pa.string()), ("bucket", pa.int32()), ("runs", pa.binary())]
     )
-    scored = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema), "scored")
+    both = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, from_arrow_schema(schema))
+    both = stored(both, "scored")
+    scored = both.where("bucket IS NULL").drop("bucket", "runs")
     rare = scored.select("row", F.explode("rare").alias("key")).join(model.words, "key", "left")
     sums = rare.groupBy("row").agg(
         F.sum(model.log_share(F.coalesce("n", F.lit(0)))).alias("rare_score"), F.count("n").alias("rare_known")
     )
-    found = predict_runs(scored.select("block", F.explode("runs").alias("key")), model.tree)
-    return _add_scores(scored.drop("rare", "runs"), found).join(sums, "row", "left").select(
+    found = predict_runs(both.where("bucket IS NOT NULL").select("block", "bucket", "runs"), model.tree)
+    return _add_scores(scored.drop("rare"), found).join(sums, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
@@ -396,9 +458,9 @@ def _add_scores(texts: DataFrame, found: DataFrame) -> DataFrame:
                     values, current = _Values(), blocks[a]
                 part = batch.slice(a, b - a)
                 # A block's runs come before its texts.
-                keys = part.column("key").drop_null().to_numpy().view(np.uint64)
-                values.add(keys, part.column("value").drop_null().to_numpy())
-                part = part.slice(len(keys))
+                runs = part.column("runs").drop_null()
+                values.add(unpack(flat_bytes(runs)[0]), flat_bytes(part.column("values").drop_null())[0].view(np.float32))
+                part = part.slice(len(runs))
                 data, offsets = flat_bytes(part.column("sequence"))
                 for i, j in row_chunks(offsets):
                     bounds = offsets[i:j + 1] - offsets[i]
@@ -407,6 +469,6 @@ def _add_scores(texts: DataFrame, found: DataFrame) -> DataFrame:
                     rows = part.slice(i, j - i)
                     yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), pa.array(sum_by_row(log_p, lengths))], [*kept, "score"])
 
-    both = found.unionByName(texts, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.col("key").isNull())
+    both = found.unionByName(texts, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.col("runs").isNull())
     fields = ", ".join(f"{c} {t}" for c, t in texts.dtypes if c in kept)
     return both.mapInArrow(run, f"{fields}, score double")

@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.arrays import LOWER, SPACE, flat_bytes, row_chunks, word_spans
@@ -75,15 +75,16 @@ def _majority(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
-def fingerprint_documents(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint as a signed long) for every row of `docs`; a null text has no words."""
+def fingerprint_documents(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, *others: Column) -> DataFrame:
+    """(doc_id, fingerprint as a signed long, `others`) for every row of `docs`; a null text has no words."""
+    rows = docs.select("text", F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("fingerprint"), *others)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = fingerprints(batch.column("text"), words_per_shingle)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(marks.view(np.int64))], ["doc_id", "fingerprint"])
+            marks = pa.array(fingerprints(batch.column("text"), words_per_shingle).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), marks, *batch.columns[3:]], batch.schema.names[1:])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return rows.mapInArrow(run, rows.drop("text").schema)
 
 
 def _pivots() -> list[int]:
@@ -124,6 +125,19 @@ def link_fingerprints(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return left.join(right, same_key & (a < b) & near & verified).select(a.alias("a"), b.alias("b")).distinct()
 
 
+def _classes(marks: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, component, component_id) for every fingerprint of `marks`.
+
+    `component` tells groups apart; `component_id`, the smallest doc_id in a group, may be that of several
+    groups if an id repeats with different texts.
+    """
+    components = connected_components(link_fingerprints(marks, max_bits)).toDF("fingerprint", "component")
+    distinct = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
+    classes = distinct.join(components, "fingerprint", "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("component"), "smallest")
+    smallest = classes.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    return stored(classes.join(smallest, "component").select("fingerprint", "component", "component_id"), "classes")
+
+
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of `docs` (doc_id, text).
 
@@ -132,28 +146,26 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORD
     the component of its fingerprint; if no member has an id, the component is null.
     """
     marks = stored(fingerprint_documents(docs, words_per_shingle), "fingerprints")
-    components = connected_components(link_fingerprints(marks, max_bits)).toDF("fingerprint", "component")
-    distinct = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
-    classes = distinct.join(components, "fingerprint", "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("component"), "smallest")
-    smallest = classes.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    named = stored(classes.join(smallest, "component").select("fingerprint", "component_id"), "classes")
-    return marks.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marks.join(_classes(marks, max_bits), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose doc_id is the smallest of its near-duplicates.
+    """One row of `docs`, with all its columns, of every group of near-duplicates: that with the smallest doc_id.
 
-    Rows that repeat a doc_id are versions of one document: one of them stays. Rows without an id stay.
+    An id may repeat. With different texts, each of its rows counts in the group of its own text; of equal
+    rows one stays. Rows without an id stay.
     """
-    groups = near_duplicate_groups(docs, words_per_shingle, max_bits).where("doc_id IS NOT NULL")
-    ids = groups.groupBy("doc_id").agg(
-        F.min((F.col("doc_id") == F.col("component_id")).cast("int")).alias("first"), F.count(F.lit(1)).alias("rows")
-    )
-    ids = stored(ids, "kept")
-    dropped = ids.where("first = 0 OR rows > 1").select("doc_id")
-    repeated = ids.where("first = 1 AND rows > 1").select("doc_id")
-    # The ids to drop grow with the corpus, so they are never broadcast, however few there are.
-    alone = docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
-    if repeated.isEmpty():
-        return alone
-    return alone.unionByName(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    version = F.xxhash64("text").alias("version")
+    marks = stored(fingerprint_documents(docs, words_per_shingle, version), "fingerprints")
+    rows = marks.join(_classes(marks, max_bits), "fingerprint").where("doc_id = component_id")
+    copies = rows.groupBy("component", "doc_id", "version").agg(F.count(F.lit(1)).alias("copies"))
+    kept = stored(copies.groupBy("component").agg(F.min(F.struct("version", "doc_id", "copies")).alias("kept")).select("kept.*"), "kept")
+
+    def of(kept: DataFrame) -> DataFrame:
+        # The ids grow with the corpus, so they are never broadcast.
+        same = (docs["doc_id"] == kept["doc_id"]) & (F.xxhash64(docs["text"]) == kept["version"])
+        return docs.join(kept.hint("merge"), same, "left_semi")
+
+    alone = of(kept.where("copies = 1")).unionByName(docs.where("doc_id IS NULL"))
+    repeated = kept.where("copies > 1")
+    return alone if repeated.isEmpty() else alone.unionByName(of(repeated).dropDuplicates(["doc_id", "text"]))
