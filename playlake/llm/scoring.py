@@ -18,6 +18,7 @@ Rarer words are looked up through a join.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -405,7 +406,6 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 runs = _runs(sequence, begins, lengths)
                 runs = np.unique(runs[met.lookup(runs) < 0])
                 met.add(runs)
-                bounds = np.append(0, begins + lengths).astype(np.int32)
                 yield _rows(
                     schema,
                     row=pa.array(np.arange(row, row + b - a)),
@@ -415,7 +415,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     base_score=pa.array(sum_by_row(base, words) + end_score),
                     rare=pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~known].view(np.int64))),
                     block=pa.array(np.full(b - a, block)),
-                    sequence=pa.StringArray.from_buffers(b - a, pa.py_buffer(bounds), pa.py_buffer(sequence)),
+                    length=pa.array(lengths),
+                    # The first text carries the sequences of all texts up to the next one that has some.
+                    sequences=pa.array([zlib.compress(sequence, 1), *[None] * (b - a - 1)], pa.binary()),
                 )
                 buckets, packed = pack(runs)
                 yield _rows(schema, block=pa.array(np.full(len(buckets), block)), bucket=pa.array(buckets), runs=packed)
@@ -424,7 +426,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     # Rows of texts, and rows of the runs that are new to a block.
     schema = pa.schema(
         [("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
-         ("rare", pa.list_(pa.int64())), ("block", pa.int64()), ("sequence", pa.string()), ("bucket", pa.int32()), ("runs", pa.binary())]
+         ("rare", pa.list_(pa.int64())), ("block", pa.int64()), ("length", pa.int64()), ("sequences", pa.binary()), ("bucket", pa.int32()), ("runs", pa.binary())]
     )
     both = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, from_arrow_schema(schema))
     both = stored(both, "scored")
@@ -445,11 +447,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _add_scores(texts: DataFrame, found: DataFrame) -> DataFrame:
-    """`texts` with `score` in place of `block` and `sequence`: the sum of what was `found` for the block's runs of bytes."""
-    kept = [c for c in texts.columns if c not in ("block", "sequence")]
+    """`texts` with `score` in place of their byte sequences: the sum of what was `found` for the block's runs of bytes."""
+    kept = [c for c in texts.columns if c not in ("block", "length", "sequences")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, current = _Values(), None
+        values, current, data = _Values(), None, np.zeros(0, np.uint8)
         for batch in batches:
             blocks = batch.column("block").to_numpy()
             edges = np.flatnonzero(np.diff(blocks)) + 1
@@ -461,14 +463,16 @@ def _add_scores(texts: DataFrame, found: DataFrame) -> DataFrame:
                 runs = part.column("runs").drop_null()
                 values.add(unpack(flat_bytes(runs)[0]), flat_bytes(part.column("values").drop_null())[0].view(np.float32))
                 part = part.slice(len(runs))
-                data, offsets = flat_bytes(part.column("sequence"))
+                come = [np.frombuffer(zlib.decompress(x), np.uint8) for x in part.column("sequences").drop_null().to_pylist()]
+                data = np.concatenate([data, *come])
+                lengths = part.column("length").to_numpy()
+                offsets = np.append(0, np.cumsum(lengths + DEPTH))
                 for i, j in row_chunks(offsets):
-                    bounds = offsets[i:j + 1] - offsets[i]
-                    lengths = np.diff(bounds) - DEPTH
-                    _, log_p = values.look_up(_runs(data[offsets[i]:offsets[j]], bounds[:-1] + DEPTH, lengths))
-                    rows = part.slice(i, j - i)
-                    yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), pa.array(sum_by_row(log_p, lengths))], [*kept, "score"])
+                    runs = _runs(data[offsets[i]:offsets[j]], offsets[i:j] - offsets[i] + DEPTH, lengths[i:j])
+                    rows, log_p = part.slice(i, j - i), values.look_up(runs)[1]
+                    yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), pa.array(sum_by_row(log_p, lengths[i:j]))], [*kept, "score"])
+                data = data[offsets[-1]:]
 
-    both = found.unionByName(texts, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.col("runs").isNull())
+    both = found.unionByName(texts, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.col("runs").isNull(), "row")
     fields = ", ".join(f"{c} {t}" for c, t in texts.dtypes if c in kept)
     return both.mapInArrow(run, f"{fields}, score double")
