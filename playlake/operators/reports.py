@@ -19,9 +19,13 @@ from playlake.sources.lookups import ROYALTY_RATES_SQL
 MONEY = T.DecimalType(20, 2)
 
 
+def is_royalty_eligible() -> Column:
+    return F.coalesce(F.col("liked"), F.lit(False)) & (F.col("video_end_type") == 0)
+
+
 def royalty_eligible(plays: DataFrame) -> DataFrame:
     """Liked and completed plays; NULL in either makes a play ineligible."""
-    return plays.where(F.coalesce(F.col("liked"), F.lit(False)) & (F.col("video_end_type") == 0))
+    return plays.where(is_royalty_eligible())
 
 
 def popular_channel(plays: DataFrame) -> DataFrame:

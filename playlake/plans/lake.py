@@ -13,6 +13,7 @@ from playlake.plans import common
 from playlake.plans import reports as report_jobs
 from playlake.schema import LAKE_COLUMNS, PROMOTED_MARK, STAGED_MARK
 from playlake.session import checkpoint_root, work_dir
+from playlake.sinks.figures import REFRESHED_FIGURES_SQL, ReportFigures
 from playlake.sinks.lake import LOAD_DATE, REPORT_NAMES, Lake
 from playlake.sources import feeds as readers
 from playlake.sources.tables import read_table
@@ -121,6 +122,15 @@ def promote_staged_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.main().select(*LAKE_COLUMNS)
 
 
+def refresh_play_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Promote new staged loads and bring the stored report figures up to date with them; returns all figures."""
+    lake = adopted_lake(spark, tables_dir)
+    figures = ReportFigures(lake)
+    figures.count_missing_days()
+    lake.promote(figures.updating)
+    return figures.read()
+
+
 def purge_promoted_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Take loads out of staging that main holds in full; returns the staging table afterwards."""
     lake = adopted_lake(spark, tables_dir)
@@ -280,6 +290,8 @@ SELECT {_PLAY_COLUMNS_SQL} FROM play_staging s
 WHERE EXISTS (SELECT 1 FROM chosen c WHERE c.process_time = s.process_time AND c.load_id = s.load_id)
 """
 
+REFRESH_PLAY_REPORTS_SQL = f"WITH main AS ({PROMOTE_STAGED_LOADS_SQL}) {REFRESHED_FIGURES_SQL}"
+
 COMPACT_PLAY_LAKE_SQL = f"""
 SELECT {_PLAY_COLUMNS_SQL}, DATE '1970-01-01' + CAST(process_time // 86400 AS INTEGER) AS load_date FROM play_lake
 """

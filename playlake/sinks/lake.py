@@ -2,30 +2,25 @@
 
 Layout under one root folder (all ORC):
 
-    play_staging/load_date=<d>/        loads as ingested
-    play_main/load_date=<d>/           loads promoted for reporting
-    quarantine/<feed>/load_date=<d>/   rejected inbound records
-    _commits/<table>/                  which write of each load is valid
-    marks/staged/, marks/promoted/     high-water marks
-    reports/<name>/                    appended report snapshots
-
-A load is identified by (`process_time`, `load_id`), stored as columns; the
-folders partition by the UTC day of `process_time`, so the number of folders
-grows with days, not with loads (a stream stages a load every few minutes).
-
-Nothing is ever rewritten. Every write appends its rows under its own write id
-and then commits: the last commit of a load names the write that counts. So a
-rerun, a replayed micro-batch or a promotion over an earlier copy replaces its
-load with one append, and writers of other loads of the same day cannot disturb
-each other. Marks are appended too; their value is the largest ever written.
+    play_staging/process_time=<t>/load_id=<id>/        loads as ingested
+    play_main/load_date=<d>/                           loads promoted for reporting, by UTC day of their load time
+    quarantine/<feed>/process_time=<t>/load_id=<id>/   rejected inbound records
+    marks/staged/, marks/promoted/                     high-water marks
+    reports/<name>/                                    appended report snapshots
+
+A load is identified by (`process_time`, `load_id`). Every write replaces whole
+partitions by Spark's dynamic partition overwrite, when its rows are complete. In
+staging a load is a partition: a rerun or a replayed micro-batch replaces its own
+load, and writers of other loads do not meet. In main a day is a partition of few
+large files: a promotion rewrites the days that its loads belong to, as a rule the
+current one. Marks are appended; their value is the largest ever written.
 """
 
 from __future__ import annotations
 
 import time
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -49,15 +44,10 @@ REPORT_NAMES = ("popular_channel", "category_duration", "connected_creator", "vi
 _MARK_VALUE = T.StructType([T.StructField("last_updated_time", T.LongType())])
 
 LOAD_DATE = "load_date"
-WRITE_ID = "write_id"
-_COMMIT = T.StructType(
-    [
-        T.StructField("process_time", T.LongType()),
-        T.StructField("load_id", T.StringType()),
-        T.StructField(WRITE_ID, T.StringType()),
-        T.StructField("committed_us", T.LongType()),
-    ]
-)
+_DAY = T.StructType([T.StructField(LOAD_DATE, T.DateType())])
+LOAD_KEY = T.StructType([LAKE_PLAY[c] for c in PARTITION_COLUMNS])
+#: True in one row that every stored load has beside its own, so that a load without rows can replace an earlier copy.
+HEADER = "load_header"
 #: A promoter that has held its lock for longer than this is taken to be dead.
 LOCK_SECONDS = 6 * 3600
 
@@ -105,7 +95,7 @@ class Lake:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _make_folder(self, path: str) -> None:
+    def make_folder(self, path: str) -> None:
         p, fs = self._fs(path)
         fs.mkdirs(p)
 
@@ -115,50 +105,42 @@ class Lake:
         An empty table is an empty folder: every read names its schema.
         """
         for path in (self.staging_path, self.main_path):
-            self._make_folder(path)
+            self.make_folder(path)
         for name in report_schemas():
-            self._make_folder(self.report_path(name))
+            self.make_folder(self.report_path(name))
         if self.read_mark(PROMOTED_MARK) is None:
             self.advance_mark(PROMOTED_MARK, INITIAL_PROMOTED_MARK)
         return self
 
     # Tables ----------------------------------------------------------------
-    def _commit_path(self, path: str) -> str:
-        return f"{self.root}/_commits/{path.removeprefix(self.root).strip('/').replace('/', '-')}"
-
-    def _valid_writes(self, path: str) -> DataFrame:
-        """The write that counts for every load written to a table."""
-        commits = self._commit_path(path)
-        self._make_folder(commits)
-        latest = F.max_by(WRITE_ID, F.struct("committed_us", WRITE_ID)).alias(WRITE_ID)
-        return self.spark.read.schema(_COMMIT).orc(commits).groupBy(*PARTITION_COLUMNS).agg(latest)
-
-    def table(self, path: str, schema: T.StructType) -> DataFrame:
-        """The valid rows of a table of loads, with the `load_date` folder key.
-
-        Loads of an adopted table count until the lake has written them itself.
-        """
-        stored = T.StructType([*schema.fields, T.StructField(WRITE_ID, T.StringType()), T.StructField(LOAD_DATE, T.DateType())])
-        self._make_folder(path)
-        valid = self._valid_writes(path)
-        rows = self.spark.read.schema(stored).orc(path).join(valid, [*PARTITION_COLUMNS, WRITE_ID], "left_semi")
-        rows = rows.select(*schema.fieldNames(), LOAD_DATE)
-        if path in self._adopted:
-            older = with_load_date(self._adopted[path].select(*schema.fieldNames()))
-            rows = older.join(valid, list(PARTITION_COLUMNS), "left_anti").select(*rows.columns).unionByName(rows)
-        return rows
+    def _stored_loads(self, path: str, schema: T.StructType) -> DataFrame:
+        """A table with a partition per load, header rows included."""
+        self.make_folder(path)
+        fields = [f for f in schema.fields if f.name not in PARTITION_COLUMNS]
+        return self.spark.read.schema(T.StructType([*fields, T.StructField(HEADER, T.BooleanType()), *LOAD_KEY.fields])).orc(path)
 
     def staging(self) -> DataFrame:
-        """Staged plays with the lake columns (plus the `load_date` folder key)."""
-        return self.table(self.staging_path, LAKE_PLAY)
+        """Staged plays with the lake columns. Loads of an adopted table count until the lake has written them itself."""
+        stored = self._stored_loads(self.staging_path, LAKE_PLAY)
+        rows = stored.where(~F.col(HEADER)).select(*LAKE_COLUMNS)
+        if self.staging_path in self._adopted:
+            own = stored.where(HEADER).select(*PARTITION_COLUMNS)
+            rows = self._adopted[self.staging_path].select(*LAKE_COLUMNS).join(own, list(PARTITION_COLUMNS), "left_anti").select(*LAKE_COLUMNS).unionByName(rows)
+        return rows
 
     def main(self) -> DataFrame:
-        """Main plays with the lake columns (plus the `load_date` folder key)."""
-        return self.table(self.main_path, LAKE_PLAY)
+        """Main plays with the lake columns and their `load_date`. Days of an adopted table count until the lake has written them itself."""
+        self.make_folder(self.main_path)
+        rows = self.spark.read.schema(T.StructType([*LAKE_PLAY.fields, T.StructField(LOAD_DATE, T.DateType())])).orc(self.main_path)
+        if self.main_path in self._adopted:
+            own = [r[0] for r in rows.select(LOAD_DATE).distinct().collect()]
+            older = with_load_date(self._adopted[self.main_path].select(*LAKE_COLUMNS))
+            rows = older.where(~F.col(LOAD_DATE).isin(own)).unionByName(rows)
+        return rows
 
     def quarantined(self, feed: str, schema: T.StructType) -> DataFrame:
         """Rejected records of a feed; `schema` has their own columns."""
-        return self.table(self.quarantine_path(feed), T.StructType([*schema.fields, *_COMMIT.fields[:2]]))
+        return self._stored_loads(self.quarantine_path(feed), schema).where(~F.col(HEADER)).drop(HEADER)
 
     def report(self, name: str) -> DataFrame:
         return self.spark.read.schema(report_schemas()[name]).orc(self.report_path(name))
@@ -197,14 +179,16 @@ class Lake:
             F.lit(process_time).cast("bigint").alias("process_time"),
             F.lit(load_id).alias("load_id"),
         )
-        written = self.write_loads(stamped, self.staging_path, self._one_load(process_time, load_id))
+        written = self._write_load(stamped, self.staging_path, process_time, load_id)
         if written:
             self.advance_mark(STAGED_MARK, process_time)
         return written
 
     def stage_loads(self, plays: DataFrame, loads: DataFrame) -> int:
         """Stage typed plays of several loads at once; each of `loads` replaces its earlier copy, also by no rows."""
-        written = self.write_loads(plays.select(*LAKE_COLUMNS), self.staging_path, loads)
+        # A small load becomes one file, a large one is split.
+        self._write_loads(plays.select(*LAKE_COLUMNS).hint("rebalance", *PARTITION_COLUMNS), loads, self.staging_path)
+        written = self._stored_loads(self.staging_path, LAKE_PLAY).where(~F.col(HEADER)).join(loads, list(PARTITION_COLUMNS), "left_semi").count()
         if written:
             self.advance_mark(STAGED_MARK, loads.agg(F.max("process_time")).first()[0])
         return written
@@ -212,46 +196,44 @@ class Lake:
     def replace_sample(self, sample: DataFrame, feed: str) -> DataFrame:
         """Store the records as the feed's sample, in place of the last one, and read them back."""
         path = f"{self.root}/samples/{feed}"
-        stamped = sample.withColumns({"process_time": F.lit(0).cast("bigint"), "load_id": F.lit("sample")})
-        self.write_loads(stamped, path, self._one_load(0, "sample"))
-        return self.table(path, T.StructType([*sample.schema.fields, *_COMMIT.fields[:2]])).select(*sample.columns)
+        sample.write.mode("overwrite").orc(path)
+        return self.spark.read.schema(sample.schema).orc(path)
 
     def quarantine(self, rejected: DataFrame, feed: str, process_time: int, load_id: str) -> int:
         """Write rejected inbound records beside the staging load."""
-        stamped = rejected.withColumn("process_time", F.lit(process_time).cast("bigint")).withColumn(
-            "load_id", F.lit(load_id)
-        )
-        return self.write_loads(stamped, self.quarantine_path(feed), self._one_load(process_time, load_id))
+        stamped = rejected.withColumns({"process_time": F.lit(process_time).cast("bigint"), "load_id": F.lit(load_id)})
+        return self._write_load(stamped, self.quarantine_path(feed), process_time, load_id)
+
+    def _write_load(self, rows: DataFrame, path: str, process_time: int, load_id: str) -> int:
+        """Store `rows` as one load; returns their number, for which only the load's own folder is read."""
+        self._write_loads(rows, self.spark.createDataFrame([(process_time, load_id)], LOAD_KEY), path)
+        escaped = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(load_id)
+        stored = self.spark.read.schema(T.StructType([T.StructField(HEADER, T.BooleanType())]))
+        return stored.orc(f"{path}/process_time={process_time}/load_id={escaped}").where(~F.col(HEADER)).count()
+
+    def _write_loads(self, rows: DataFrame, loads: DataFrame, path: str) -> None:
+        """Store `rows`, which belong to the given loads, in place of what those loads held."""
+        headers = loads.select(*PARTITION_COLUMNS, F.lit(True).alias(HEADER)).coalesce(1)
+        both = rows.withColumn(HEADER, F.lit(False)).unionByName(headers, allowMissingColumns=True)
+        overwrite_partitions(both, path, *PARTITION_COLUMNS)
 
-    def _one_load(self, process_time: int, load_id: str) -> DataFrame:
-        return self.spark.createDataFrame([(process_time, load_id)], T.StructType(_COMMIT.fields[:2]))
-
-    def write_loads(self, rows: DataFrame, path: str, loads: DataFrame) -> int:
-        """Store `rows`, which belong to the given loads, in place of what those loads held.
+    def purge_promoted(self) -> DataFrame:
+        """Clear staging of the loads that main holds with the same rows; returns those loads.
 
-        The rows are appended first and count from the commit on; until then, and after a crash, readers
-        see the earlier write. Returns the number of rows written.
+        What is left of a cleared load is its header row. A load that is staged again during the comparison is
+        kept, as its files have changed.
         """
-        write_id = uuid.uuid4().hex
-        with_load_date(rows.withColumn(WRITE_ID, F.lit(write_id))).write.mode("append").partitionBy(LOAD_DATE).orc(path)
-        self._commit(loads, path, write_id, time.time_ns() // 1000)
-        stored = T.StructType([T.StructField(WRITE_ID, T.StringType())])
-        if not self._exists(path, stored):
-            return 0
-        return self.spark.read.schema(stored).orc(path).where(F.col(WRITE_ID) == write_id).count()
-
-    def _commit(self, loads: DataFrame, path: str, write_id: str, at_us: int) -> None:
-        commit = loads.select(*PARTITION_COLUMNS, F.lit(write_id).alias(WRITE_ID), F.lit(at_us).alias("committed_us"))
-        commit.coalesce(1).write.mode("append").orc(self._commit_path(path))
+        changed = F.max("_metadata.file_modification_time").alias("changed")
 
-    def purge_promoted(self) -> DataFrame:
-        """Take the loads out of staging that main holds with the same rows; returns those loads.
+        def loads() -> DataFrame:
+            return self._stored_loads(self.staging_path, LAKE_PLAY).groupBy(*PARTITION_COLUMNS).agg(changed)
 
-        The removal is dated before the comparison, so a load that is staged again meanwhile stays.
-        """
-        before = time.time_ns() // 1000
-        safe = stored(staging_main_reconciliation(self.staging(), self.main()).where("status = 'equal'").select(*PARTITION_COLUMNS), "safe")
-        self._commit(safe, self.staging_path, uuid.uuid4().hex, before)
+        before = stored(loads(), "before")
+        equal = staging_main_reconciliation(self.staging(), self.main()).where("status = 'equal'").select(*PARTITION_COLUMNS)
+        equal = stored(equal, "equal")
+        staged_again = loads().join(before, [*PARTITION_COLUMNS, "changed"], "left_anti")
+        safe = stored(equal.join(staged_again, list(PARTITION_COLUMNS), "left_anti"), "safe")
+        self._write_loads(self.spark.createDataFrame([], LAKE_PLAY), safe, self.staging_path)
         return safe
 
     @contextmanager
@@ -273,7 +255,7 @@ class Lake:
         finally:
             fs.delete(path, False)
 
-    def promote(self) -> DataFrame:
+    def promote(self, updating: Callable[[DataFrame, DataFrame], AbstractContextManager] | None = None) -> DataFrame:
         """Copy new staged loads into main, replacing only those loads.
 
         Promoted loads: staged loads with promoted < process_time <= staged,
@@ -281,48 +263,61 @@ class Lake:
         commits). Both marks are read before anything is written; afterwards
         the promoted mark moves to the latest load time in main. Returns the
         promoted loads.
+
+        `updating` gets the plays that main gains and those that it loses; main is
+        written within the context that it returns.
         """
+        key = list(PARTITION_COLUMNS)
         with self.exclusive("promote"):
             lo = self.read_mark(PROMOTED_MARK)
             lo = INITIAL_PROMOTED_MARK if lo is None else lo
-            new = select_increment(self.staging(), lo, self.read_mark(STAGED_MARK)).select(*PARTITION_COLUMNS).distinct()
-            older = self.staging().where(F.col("process_time") <= lo).select(*PARTITION_COLUMNS).distinct()
-            late = older.join(self.main().select(*PARTITION_COLUMNS).distinct(), list(PARTITION_COLUMNS), "left_anti")
+            hi = self.read_mark(STAGED_MARK)
+            loads = with_load_date(self.staging().select(*key).distinct())
+            new = select_increment(loads, lo, hi)
+            older = loads.where(F.col("process_time") <= lo)
+            late = older.join(_of_days(self.main(), older).select(*key).distinct(), key, "left_anti")
             # Stored before main changes, as the choice depends on what main holds.
-            chosen = stored(new.unionByName(late), "promoted")
+            chosen = stored(new.unionByName(late.select(*new.columns)), "promoted")
             if not chosen.isEmpty():
-                rows = self.staging().join(chosen, list(PARTITION_COLUMNS), "left_semi").select(*LAKE_COLUMNS)
-                self.write_loads(rows, self.main_path, chosen)
-                self.advance_mark(PROMOTED_MARK, self.main().agg(F.max("process_time")).first()[0])
-            return chosen
+                days = _of_days(self.main(), chosen)
+                gained = with_load_date(self.staging().join(chosen, key, "left_semi")).select(*days.columns)
+                lost = days.join(chosen, key, "left_semi").select(*days.columns)
+                with updating(gained, lost) if updating else nullcontext():
+                    kept = days.join(chosen, key, "left_anti").select(*days.columns)
+                    self._write_days(kept.unionByName(gained))
+                self.advance_mark(PROMOTED_MARK, self._latest_promoted())
+            return chosen.select(*key)
+
+    def _latest_promoted(self) -> int | None:
+        """The latest load time in main, which its last day holds."""
+        main = self.main()
+        last = main.agg(F.max(LOAD_DATE)).first()[0]
+        return main.where(F.col(LOAD_DATE) == F.lit(last)).agg(F.max("process_time")).first()[0]
+
+    def _write_days(self, rows: DataFrame) -> None:
+        # Rows meet by day; Spark splits large days and joins small ones into files of the advisory size.
+        overwrite_partitions(rows.hint("rebalance", LOAD_DATE), self.main_path, LOAD_DATE)
 
     def compact(self) -> DataFrame:
-        """Rewrite the days of main whose loads lie in several writes as one write of few large files each.
+        """Bring the days of an adopted main table, whose loads may be thousands of partitions, into the lake's layout.
 
-        The new copy of a day counts once it is complete; until then, and after a crash, readers see the old
-        ones. Days without new loads are left alone. Returns the rewritten days.
+        A day's new copy takes the place of the adopted one when it is complete. Days that the lake has written
+        itself are whole already and stay as they are. Returns the rewritten days.
         """
         with self.exclusive("promote"):
-            valid = self._valid_writes(self.main_path)
-            day = load_day(F.col("process_time")).alias(LOAD_DATE)
-            days = valid.groupBy(day).agg(F.countDistinct(WRITE_ID).alias("writes")).where("writes > 1").select(LOAD_DATE)
-            if self.main_path in self._adopted:
-                older = self._adopted[self.main_path].select(*PARTITION_COLUMNS).distinct()
-                days = days.unionByName(older.join(valid, list(PARTITION_COLUMNS), "left_anti").select(day)).distinct()
-            days = stored(days, "days")
+            if self.main_path not in self._adopted:
+                return self.spark.createDataFrame([], _DAY)
+            own = [r[0] for r in self.spark.read.schema(_DAY).orc(self.main_path).distinct().collect()]
+            rows = with_load_date(self._adopted[self.main_path].select(*LAKE_COLUMNS)).where(~F.col(LOAD_DATE).isin(own))
+            days = stored(rows.select(LOAD_DATE).distinct(), "days")
             if not days.isEmpty():
-                rows = self.main().join(days, LOAD_DATE, "left_semi")
-                loads = stored(rows.select(*PARTITION_COLUMNS).distinct(), "loads")
-                # Rows meet by day; Spark splits large days and joins small ones into files of the advisory size.
-                self.write_loads(rows.hint("rebalance", LOAD_DATE), self.main_path, loads)
+                self._write_days(rows)
             return days
 
     def rebuild_marks(self) -> DataFrame:
         """Raise each mark to the latest load time its table holds."""
-        staged = self.staging().agg(F.max("process_time")).first()[0]
-        promoted = self.main().agg(F.max("process_time")).first()[0]
-        self.advance_mark(STAGED_MARK, staged)
-        self.advance_mark(PROMOTED_MARK, promoted)
+        self.advance_mark(STAGED_MARK, self.staging().agg(F.max("process_time")).first()[0])
+        self.advance_mark(PROMOTED_MARK, self._latest_promoted())
         return self.marks()
 
     def publish(self, report: DataFrame, name: str, as_of: datetime) -> None:
@@ -346,14 +341,22 @@ class Lake:
 def select_increment(staging: DataFrame, lo: int, hi: int | None) -> DataFrame:
     """Staged rows of loads with lo < process_time <= hi (none when hi is unset).
 
-    The bounds are literals, so the load-day folders outside them are pruned.
+    The bounds are literals, so the partitions outside them are pruned.
     """
     if hi is None or hi <= lo:
         return staging.where(F.lit(False))
-    first, last = load_day(F.lit(lo)), load_day(F.lit(hi))
-    return staging.where(
-        (F.col(LOAD_DATE) >= first) & (F.col(LOAD_DATE) <= last) & (F.col("process_time") > lo) & (F.col("process_time") <= hi)
-    )
+    return staging.where((F.col("process_time") > lo) & (F.col("process_time") <= hi))
+
+
+def _of_days(main: DataFrame, loads: DataFrame) -> DataFrame:
+    """The rows of the days that `loads` belong to. There is one row per day to send, and the other days are not read."""
+    days = loads.select(F.col(LOAD_DATE).alias("_day")).distinct()
+    return main.join(F.broadcast(days), F.col(LOAD_DATE) == F.col("_day"), "left_semi")
+
+
+def overwrite_partitions(rows: DataFrame, path: str, *keys: str) -> None:
+    """Write `rows` in place of the partitions that they fall in; the others stay."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).orc(path)
 
 
 def with_load_date(df: DataFrame) -> DataFrame:

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from playlake.operators.reports import connected_creator, popular_channel, video_max_revenue
 from playlake.plans.lake import publish_snapshot
 from playlake.schema import LAKE_COLUMNS, LAKE_PLAY, PROMOTED_MARK, STAGED_MARK
+from playlake.sinks.figures import ReportFigures
 from playlake.sinks.lake import Lake, LakeBusy
 from tests.conftest import as_bag
 
@@ -136,20 +140,85 @@ def test_a_lock_left_by_a_crash_expires(lake, monkeypatch):
     assert lake.promote().isEmpty()
 
 
-def test_compaction_rewrites_only_days_with_new_loads(spark, lake):
+def files(path):
+    return sorted(str(f.relative_to(path)) for f in Path(path).rglob("*.orc"))
+
+
+def test_compaction_stores_each_day_once(spark, lake):
     main = plays(spark, [(1, 1, T0, "a"), (1, 1, T0, "a"), (2, 2, T0 + 60, "b"), (3, 3, T0 + DAY, "c")])
     marks = spark.createDataFrame([("staged", T0), ("promoted", T0)], "mark_name string, last_updated_time bigint")
     lake.adopt(plays(spark, []), main, marks)
     assert lake.compact().count() == 2
     assert stored(lake.main()) == stored(main)
     assert lake.compact().isEmpty()
+    before = files(lake.main_path)
     new = plays(spark, [(4, 4, T0 + DAY + 60, "d")]).drop("process_time", "load_id")
     lake.stage(new, T0 + DAY + 60, "d")
     lake.promote()
-    assert [r[0] for r in lake.compact().collect()] == [dt.date(2025, 11, 21)]
+    assert lake.compact().isEmpty()  # a promotion leaves whole days
+    after = files(lake.main_path)
+    assert len(after) == 2 and len(set(after) & set(before)) == 1  # only the touched day was rewritten
     assert stored(lake.main()) == stored(main.unionByName(plays(spark, [(4, 4, T0 + DAY + 60, "d")])))
 
 
+def test_replaced_and_purged_rows_leave_the_disk(spark, lake):
+    def size():
+        return sum(f.stat().st_size for f in Path(lake.staging_path).rglob("*.orc"))
+
+    many = plays(spark, [(u, u % 50, 0, "x") for u in range(20_000)]).drop("process_time", "load_id")
+    assert lake.stage(many, T0, "csv/a b=1") == 20_000
+    once = size()
+    lake.stage(many, T0, "csv/a b=1")
+    assert abs(size() - once) < 0.1 * once
+    lake.promote()
+    assert [r.load_id for r in lake.purge_promoted().collect()] == ["csv/a b=1"]
+    assert lake.staging().isEmpty() and size() < 0.2 * once
+    lake.stage(many.limit(1), T0, "csv/a b=1")
+    assert lake.staging().count() == 1
+    assert lake.stage(many.limit(0), T0, "csv/a b=1") == 0 and lake.staging().isEmpty()
+
+
+def figures_of(spark, main):
+    rows = [("popular_channel", r.channel_id, m, r[m]) for r in popular_channel(main).collect() for m in ("distinct_video_count", "distinct_user_count")]
+    rows += [("connected_creator", r.creator_id, "user_count", r.user_count) for r in connected_creator(main).collect()]
+    return as_bag(rows + [("video_max_revenue", r.video_id, "duration", r.duration) for r in video_max_revenue(main).collect()])
+
+
+def test_refreshed_figures_equal_a_recount(spark, lake):
+    marks = spark.createDataFrame([("staged", T0), ("promoted", T0)], "mark_name string, last_updated_time bigint")
+    lake.adopt(plays(spark, []), plays(spark, [(1, 5, T0, "a"), (2, None, T0, "a"), (None, 7, T0 - DAY, "b")]), marks)
+    figures = ReportFigures(lake)
+    assert as_bag(figures.read().collect()) == figures_of(spark, lake.main())
+
+    def stage(rows, at, load):
+        lake.stage(plays(spark, [(u, m, 0, "") for u, m in rows]).drop("process_time", "load_id"), at, load)
+
+    stage([(1, 5), (3, 9)], T0 + 60, "c")
+    assert lake.promote(figures.updating).count() == 1
+    assert as_bag(figures.read().collect()) == figures_of(spark, lake.main())
+    # The load comes again with other rows, and the promotion is repeated from an earlier mark.
+    again = Lake(spark, lake.root + "-again").adopt(plays(spark, [(8, 1, T0 + 60, "c")]), lake.main().select(*LAKE_COLUMNS), marks)
+    again.advance_mark(STAGED_MARK, T0 + 60)
+    figures = ReportFigures(again)
+    figures.count_missing_days()
+
+    def break_off(gained, lost):
+        @contextmanager
+        def run():
+            with figures.updating(gained, lost):
+                yield
+                raise RuntimeError("stopped")
+        return run()
+
+    with pytest.raises(RuntimeError):
+        again.promote(break_off)
+    assert as_bag(figures.read().collect()) == figures_of(spark, again.main())
+    again.promote(figures.updating)
+    again.promote(figures.updating)
+    assert as_bag(figures.read().collect()) == figures_of(spark, again.main())
+    assert sorted(r.user_id or 0 for r in again.main().collect()) == [0, 1, 2, 8]
+
+
 def test_published_snapshots_add_up(spark, lake):
     report = spark.createDataFrame([("subscribed", 5)], "user_type string, duration bigint")
     for _ in range(2):
