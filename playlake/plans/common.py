@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.session import stored
@@ -35,6 +37,11 @@ def video_creator(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.load_video_creator(read_table(spark, tables_dir, "video_creators"))
 
 
+def play_lookups(spark: SparkSession, tables_dir: str) -> Callable[[], tuple[DataFrame, DataFrame]]:
+    """Reads the creators by video and the regions by channel as they are at each call."""
+    return lambda: (video_creator(spark, tables_dir), channel_geo(spark, tables_dir))
+
+
 def user_creators(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.load_user_creators(read_table(spark, tables_dir, "user_follows"))
 

@@ -47,8 +47,7 @@ def ingest_stream_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = ingest.ingest_stream(
         _messages(spark, tables_dir),
         lake,
-        common.video_creator(spark, tables_dir),
-        common.channel_geo(spark, tables_dir),
+        common.play_lookups(spark, tables_dir),
         checkpoint=f"{lake.root}/_checkpoints/ingest-stream",
         available_now=True,
     )

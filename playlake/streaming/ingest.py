@@ -1,14 +1,16 @@
 """Streaming ingest: messages parsed, enriched and staged per micro-batch.
 
-The parsing, filling and typing are the batch transforms applied to a
-streaming DataFrame; lookups are static DataFrames joined to the stream.
-Each micro-batch is stamped with the batch's own time inside the streaming
-plan, which Spark records in the offset log, so a replayed batch gets the same
-stamp and load id and replaces its own load instead of adding a second copy.
+Filling and typing are the batch transforms. The lookups are read anew for every
+micro-batch, so a video or channel that is added while the stream runs counts from
+the next batch on. Each micro-batch is stamped with the batch's own time inside the
+streaming plan, which Spark records in the offset log, so a replayed batch gets the
+same stamp and load id and replaces its own load instead of adding a second copy.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -19,6 +21,10 @@ from playlake.operators.enrich import enrich_plays, fill_from_lookups
 from playlake.schema import LAKE_COLUMNS, PARTITION_COLUMNS
 from playlake.sinks.lake import Lake
 from playlake.sources.feeds import parse_json_messages
+from playlake.streaming.sources import MAX_FILES, read_spool_text
+
+#: Reads the lookups as they are now: creators by video, regions by channel.
+Lookups = Callable[[], tuple[DataFrame, DataFrame]]
 
 POSITION = ("topic_partition", "msg_offset", "arrival_ts")
 DEFAULT_TRIGGER = "5 minutes"
@@ -48,8 +54,7 @@ def _trigger(writer, trigger: str | None, available_now: bool):
 def ingest_stream(
     messages: DataFrame,
     lake: Lake,
-    video_creator: DataFrame,
-    channel_geo: DataFrame,
+    lookups: Lookups,
     checkpoint: str,
     name: str = "plays",
     trigger: str | None = DEFAULT_TRIGGER,
@@ -57,31 +62,68 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Stage each non-empty micro-batch as one load and move the staged mark.
 
-    Progress lives in `checkpoint`; a restart resumes after the last committed
-    batch. `stop_on_request` ends the query between two batches.
+    `lookups()` reads the creators by video and the regions by channel. Progress lives in `checkpoint`; a
+    restart resumes after the last committed batch.
     """
-    stamped = stamp_process_time(enrich_stream(messages, video_creator, channel_geo))
+    stamped = stamp_process_time(message_events(messages))
 
     def stage_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        plays = enrich_plays(batch, *lookups()).persist()
         try:
-            first = batch.select("process_time").limit(1).collect()
+            first = plays.select("process_time").limit(1).collect()
             if not first:
                 return
             load_id = f"stream-{name}-{batch_id:08d}"
-            lake.stage(batch.select(*[c for c in LAKE_COLUMNS if c not in PARTITION_COLUMNS]), first[0][0], load_id)
+            lake.stage(plays.select(*[c for c in LAKE_COLUMNS if c not in PARTITION_COLUMNS]), first[0][0], load_id)
         finally:
-            batch.unpersist()
+            plays.unpersist()
 
     writer = stamped.writeStream.queryName(f"ingest-{name}").option("checkpointLocation", checkpoint)
     return _trigger(writer.foreachBatch(stage_batch), trigger, available_now).start()
 
 
-def stop_on_request(query: StreamingQuery, requested: Callable[[], bool], poll_seconds: float = 1.0) -> None:
-    """Wait until the query ends, or end it once `requested()` is true and the running micro-batch is finished.
+def run_until(start: Callable[[], StreamingQuery], stop_requested: Callable[[], bool], every_seconds: float = 300.0) -> int:
+    """Run a query that ends by itself (`available_now`) every so often until a stop is requested; returns the number of runs.
 
-    Should a new batch begin in the very moment of the stop, it is cut off and replayed after a restart.
+    The request is read between two runs only, so it never cuts off a micro-batch.
+    """
+    runs = 0
+    while True:
+        due = time.monotonic() + every_seconds
+        start().awaitTermination()
+        runs += 1
+        while not stop_requested():
+            if time.monotonic() >= due:
+                break
+            time.sleep(min(1.0, every_seconds))
+        else:
+            return runs
+
+
+def ingest_spool(
+    lake: Lake,
+    folder: str,
+    lookups: Lookups,
+    stop_requested: Callable[[], bool] = lambda: True,
+    every_seconds: float = 300.0,
+    max_files: int = MAX_FILES,
+) -> None:
+    """Stage the message files dropped into `folder` until a stop is requested, and clear them away.
+
+    Spark deletes the files of a micro-batch when the next one is planned, by when their rows are staged. So
+    that the last ones go too, the job ends with a batch of its own: an empty file, which it takes back.
     """
-    while not query.awaitTermination(poll_seconds):
-        if requested() and not query.status["isTriggerActive"]:
-            query.stop()
+    spark = lake.spark
+
+    def start() -> StreamingQuery:
+        lines = read_spool_text(spark, folder, max_files, clean_source="delete")
+        return ingest_stream(lines, lake, lookups, f"{lake.root}/_checkpoints/spool", "spool", available_now=True)
+
+    run_until(start, stop_requested, every_seconds)
+    end = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/end-{uuid.uuid4().hex}.txt")
+    files = end.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.create(end).close()
+    try:
+        start().awaitTermination()
+    finally:
+        files.delete(end, False)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 
@@ -12,7 +13,8 @@ from playlake.schema import LAKE_PLAY, STAGED_MARK
 from playlake.session import work_dir
 from playlake.sinks.lake import Lake
 from playlake.sources.feeds import read_feed_lines
-from playlake.streaming.ingest import stop_on_request
+from playlake.streaming.ingest import ingest_spool, ingest_stream, run_until
+from playlake.streaming.sources import read_spool_text
 from tests.conftest import data_dir
 
 HEADER = "liked,user_id,video_end_type,minutes_played,video_id,geo_cd,channel_id,creator_id,timestamp,disliked"
@@ -82,9 +84,72 @@ def test_purge_takes_only_loads_that_main_holds_in_full(spark):
     assert sorted(r.load_id for r in lake.staging().collect()) == ["fewer", "fewer", "new", "same"]
 
 
-def test_stream_stops_between_batches(spark):
-    done = []
-    stream = spark.readStream.format("rate").load().writeStream.trigger(processingTime="1 second")
-    query = stream.foreachBatch(lambda batch, k: done.append(k)).start()
-    stop_on_request(query, lambda: len(done) >= 2, 0.2)
-    assert not query.isActive and query.exception() is None and len(done) >= 2
+def message(user: int, video: int) -> str:
+    return f'{{"user_id": "{user}", "video_id": "{video}", "channel_id": "3", "geo_cd": "A"}}\n'
+
+
+def test_spool_files_go_once_their_rows_are_staged(spark, tmp_path):
+    videos = [(7, 9)]
+    spool = tmp_path / "spool"
+    spool.mkdir()
+    lake = Lake(spark, work_dir(spark, "spool")).init()
+
+    def lookups():
+        return (
+            spark.createDataFrame(videos, "video_id long, creator_id long"),
+            spark.createDataFrame([(3, "A")], "channel_id long, geo_cd string"),
+        )
+
+    def staged():
+        return sorted(r.user_id for r in lake.staging().collect())
+
+    for k in range(3):
+        (spool / f"a{k}.txt").write_text(message(k, 7) + message(10 + k, 8))
+    ingest_spool(lake, str(spool), lookups, max_files=2)
+    assert staged() == [0, 1, 2]  # nobody knows video 8 yet
+    assert not list(spool.glob("[!.]*"))
+    videos.append((8, 5))
+    (spool / "b.txt").write_text(message(20, 8))
+    ingest_spool(lake, str(spool), lookups)
+    assert staged() == [0, 1, 2, 20]
+    ingest_spool(lake, str(spool), lookups)
+    assert staged() == [0, 1, 2, 20] and not list(spool.glob("[!.]*"))
+
+
+def test_a_video_added_while_the_stream_runs_counts_from_the_next_batch(spark, tmp_path):
+    videos = []
+    spool = tmp_path / "spool"
+    spool.mkdir()
+    lake = Lake(spark, work_dir(spark, "lookups")).init()
+
+    def lookups():
+        found = spark.createDataFrame(videos, "video_id long, creator_id long"), spark.createDataFrame([], "channel_id long, geo_cd string")
+        videos.append((7 + len(videos), 9))
+        return found
+
+    for k in range(3):
+        (spool / f"{k}.txt").write_text(message(k, 7))
+    query = ingest_stream(read_spool_text(spark, str(spool), 1), lake, lookups, str(tmp_path / "checkpoint"), available_now=True)
+    query.awaitTermination()
+    assert lake.staging().count() == 2
+
+
+def test_a_stop_request_never_cuts_a_batch(spark, tmp_path):
+    begun, done = [], []
+
+    def slow(batch, k):
+        begun.append(k)
+        batch.count()
+        time.sleep(0.3)
+        done.append(k)
+
+    def start():
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / f"{len(done)}.txt").write_text("x\n")
+        lines = spark.readStream.option("maxFilesPerTrigger", "1").text(str(tmp_path / "in"))
+        return lines.writeStream.option("checkpointLocation", str(tmp_path / "c")).foreachBatch(slow).trigger(availableNow=True).start()
+
+    # The request comes while the second run's batch is at work.
+    assert run_until(start, lambda: len(begun) >= 2, every_seconds=0.1) == 2
+    assert begun == done == [0, 1]
+    assert {f.name for f in (tmp_path / "c" / "commits").glob("[0-9]*")} == {"0", "1"}

@@ -128,11 +128,10 @@ def test_ingest_restart_stages_each_event_once(spark, folder, batch_events):
     parts = messages.withColumn("_part", F.pmod(F.col("msg_offset"), F.lit(3)))
     lake = Lake(spark, f"{spool}/lake").init()
     checkpoint = f"{spool}/checkpoint"
-    vc, geo = common.video_creator(spark, folder), common.channel_geo(spark, folder)
     for part in range(3):
         parts.where(F.col("_part") == part).drop("_part").write.parquet(f"{spool}/in/batch={part}")
         stream = spark.readStream.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(f"{spool}/in")
-        query = ingest_stream(stream, lake, vc, geo, checkpoint, name="t", available_now=True)
+        query = ingest_stream(stream, lake, common.play_lookups(spark, folder), checkpoint, name="t", available_now=True)
         query.awaitTermination()
         assert query.exception() is None
     staged = lake.staging()
