@@ -26,8 +26,9 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-# One element spanning the whole line: `<tag ...> ... </tag>` or `<tag/>`.
-_ONE_ELEMENT = r"(?s)^\s*(<([A-Za-z_][\w.:-]*)(\s[^>]*)?>.*</\2\s*>|<[A-Za-z_][\w.:-]*(\s[^>]*)?/>)\s*$"
+_NAME = r"[A-Za-z_][\w.:-]*"
+_ATTRIBUTES = r"""(?:\s+[\w.:-]+\s*=\s*(?:"[^"]*"|'[^']*'))*\s*"""
+_BLANK = " \t\r\n"
 
 
 def _fields(struct: Column) -> list[Column]:
@@ -52,6 +53,27 @@ def parse_csv_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     )
 
 
+def _is_one_element(line: Column) -> Column:
+    """Whether a line, which begins with a well-formed element, is that element alone.
+
+    Mostly the first closing tag of the root's name ends the line. Otherwise (a child named like the root, a
+    comment, a second element) the depth of all tags tells: it comes back to zero at the last one only.
+    """
+    text = F.btrim(line, F.lit(_BLANK))
+    closing = F.concat(F.lit("</"), F.regexp_extract(text, f"^<({_NAME})", 1))
+    plain = F.position(closing, text) == F.length(text) - F.length(closing)
+    without = F.regexp_replace(text, r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>", "")
+    tags = F.regexp_extract_all(without, F.lit(f"<(?:/{_NAME}\\s*|{_NAME}{_ATTRIBUTES}/?)>"), F.lit(0))
+
+    def walk(at: Column, tag: Column) -> Column:
+        depth = at["depth"] + F.when(tag.startswith("</"), -1).when(tag.endswith("/>"), 0).otherwise(1)
+        return F.struct(depth.alias("depth"), (at["ends"] + (depth == 0).cast("int")).alias("ends"))
+
+    walked = F.aggregate(tags, F.struct(F.lit(0).alias("depth"), F.lit(0).alias("ends")), walk)
+    whole = text.rlike(f"^<{_NAME}") & text.rlike(f"(?:</{_NAME}\\s*|/)>$")
+    return F.when(plain & text.endswith(">"), True).otherwise(whole & (walked["depth"] == 0) & (walked["ends"] == 1))
+
+
 def parse_xml_lines(lines: DataFrame) -> DataFrame:
     """Raw plays from a table of XML lines, one record per line, any root tag.
 
@@ -62,15 +84,13 @@ def parse_xml_lines(lines: DataFrame) -> DataFrame:
     all ten fields NULL.
     """
     schema = T.StructType([*RAW_PLAY.fields, T.StructField("_corrupt_record", T.StringType())])
-    parsed = F.from_xml(F.col("line"), schema.simpleString(), {"mode": "PERMISSIVE"})
-    # The parser stops after the first root element and ignores the case of tags; both are checked on the text.
-    closings = F.regexp_count("line", F.concat(F.lit("</"), F.regexp_extract("line", _ONE_ELEMENT, 2), F.lit(r"\s*>")))
-    well_formed = F.coalesce(F.col("line").rlike(_ONE_ELEMENT) & (closings <= 1), F.lit(False))
-    record = F.when(well_formed & parsed.getField("_corrupt_record").isNull(), parsed)
-    fields = [
-        F.when(F.contains("line", F.lit(f"<{name}")), F.col("r").getField(name)).alias(name) for name in RAW_PLAY_FIELDS
-    ]
-    return lines.select("file_name", "line_no", "line", record.alias("r")).select("file_name", "line_no", *fields)
+    # The parser ignores the case of tags. Field names have no capitals, so tags that have some get another name.
+    exact = F.regexp_replace("line", r"<(/?)(?=[a-z_0-9.:-]*[A-Z])", "<$1_")
+    parsed = F.from_xml(exact, schema.simpleString(), {"mode": "PERMISSIVE"})
+    rows = lines.select("file_name", "line_no", "line", parsed.alias("r"))
+    # The parser also stops after the first element.
+    well_formed = F.col("r._corrupt_record").isNull() & _is_one_element(F.col("line"))
+    return rows.select("file_name", "line_no", F.when(well_formed, F.col("r")).alias("r")).select("file_name", "line_no", *_fields(F.col("r")))
 
 
 def read_feed_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -110,12 +130,28 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def _whole_json(value: Column) -> Column:
     """The text if it is one JSON value with nothing after it, else NULL.
 
-    The parser ignores what follows a value. Inside an array and inside an object such a rest is an error or
-    a second element; it takes both to catch a stray closing bracket of either kind.
+    The parser ignores what follows a value. Mostly the first closing bracket ends the text, so nothing follows.
+    Otherwise the text is parsed inside an array and inside an object, where a rest is an error or a second
+    element; it takes both to catch a stray closing bracket of either kind.
     """
+    text = F.btrim(value, F.lit(_BLANK))
+    closing = F.when(text.startswith("["), "]").otherwise("}")
     listed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", _STRICT_JSON)
     named = F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), "map<string,string>", _STRICT_JSON)
-    return F.when((F.size(listed) == 1) & (F.size(named) == 1), value)
+    return F.when((F.position(closing, text) == F.length(text)) | ((F.size(listed) == 1) & (F.size(named) == 1)), value)
+
+
+#: A number with a fraction or an exponent, followed by complete strings only, so not inside one.
+_FRACTION = r'(?<=[:,\[\s])(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}\]])(?=[^"]*+(?:"(?:[^"\\]|\\.)*+"[^"]*+)*+$)'
+
+
+def _play_events(value: Column) -> Column:
+    """The plays of a message as an array of raw fields, NULL if it is not valid.
+
+    The parser would write 12.70 as 12.7, so messages with such numbers get them in quotes first.
+    """
+    quoted = F.when(value.rlike(r'"\s*:\s*-?\d+[.eE]'), F.regexp_replace(value, _FRACTION, '"$1"')).otherwise(value)
+    return F.from_json(F.when(_whole_json(value).isNotNull(), quoted), T.ArrayType(RAW_PLAY), _STRICT_JSON)
 
 
 def parse_json_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic_partition", "msg_offset")) -> DataFrame:
@@ -127,7 +163,7 @@ def parse_json_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic_par
     matched exactly; strings are kept as they are and numbers or booleans
     become their JSON text.
     """
-    events = F.from_json(_whole_json(F.col("value")), T.ArrayType(RAW_PLAY), _STRICT_JSON)
+    events = _play_events(F.col("value"))
     return (
         messages.select(*keep, F.posexplode(events).alias("element_no", "r"))
         .where(F.col("r").isNotNull())
@@ -138,5 +174,4 @@ def parse_json_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic_par
 def json_event_count(value: Column | str) -> Column:
     """Number of play events a message yields; NULL when it is not valid."""
     v = F.col(value) if isinstance(value, str) else value
-    events = F.from_json(_whole_json(v), T.ArrayType(RAW_PLAY), _STRICT_JSON)
-    return F.size(F.filter(events, lambda e: e.isNotNull()))
+    return F.size(F.filter(_play_events(v), lambda e: e.isNotNull()))

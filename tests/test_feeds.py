@@ -151,3 +151,49 @@ def test_only_whole_json_values_give_events(spark, value, events):
 def test_only_well_formed_xml_records_give_values(spark, line, user):
     lines = spark.createDataFrame([("f", 1, line)], "file_name string, line_no int, line string")
     assert parse_xml_lines(lines).first()["user_id"] == user
+
+
+def test_xml_lines_that_look_like_others(spark):
+    # Made-up records.
+    lines = {
+        "<r><user_id>5</user_id><User_Id>9</User_Id></r>": "5",
+        "<r><User_Id>9</User_Id></r>": None,
+        "<R><user_id>5</user_id></R>": "5",
+        "<r><r>x</r><user_id>5</user_id></r>": "5",
+        "<r><!-- </r> --><user_id>5</user_id></r>": "5",
+        "<r><user_id>5</user_id></r><r><user_id>6</user_id></r>": None,
+        "<r><user_id>5</user_id></r ><s/>": None,
+        "<r a='>'><user_id>5</user_id></r >": "5",
+        "<r><user_id>5</user_id></r> tail": None,
+        "  <r><user_id> 5 </user_id></r>\r": "5",
+        "<r/>": None,
+        "<r><user_id>5</user_id>": None,
+        "<?xml version='1.0'?>": None,
+        "": None,
+    }
+    rows = spark.createDataFrame([("f", k, x) for k, x in enumerate(lines)], "file_name string, line_no int, line string")
+    found = {r.line_no: r.user_id for r in parse_xml_lines(rows).collect()}
+    assert dict(zip(lines, (found[k] for k in range(len(lines))))) == lines
+
+
+def test_json_numbers_keep_their_text(spark):
+    # Made-up messages.
+    values = {
+        '{"minutes_played": 12.70, "user_id": 5}': ["12.70"],
+        '[{"minutes_played":1e3},{"minutes_played": -0.0 }]': ["1e3", "-0.0"],
+        r'{"geo_cd": "a\": 1.50, b", "minutes_played": 2.50}': ["2.50"],
+        '{"minutes_played": 12.}': [],
+        '{"minutes_played": 1.50}}': [],
+        '{"minutes_played": 1.50} {"minutes_played": 1}': [],
+        '[{"minutes_played": "7}]"}]': ["7}]"],
+        "[12.50]": [],
+        "12.50": [],
+        ' {"minutes_played": true}\n': ["true"],
+    }
+    rows = spark.createDataFrame([(0, k, v) for k, v in enumerate(values)], "topic_partition int, msg_offset long, value string")
+    found = {}
+    for r in parse_json_messages(rows).orderBy("msg_offset", "element_no").collect():
+        found.setdefault(r.msg_offset, []).append(r.minutes_played)
+    assert dict(zip(values, (found.get(k, []) for k in range(len(values))))) == values
+    kept = parse_json_messages(rows.where("msg_offset = 2")).first()
+    assert kept.geo_cd == 'a": 1.50, b'
