@@ -85,7 +85,7 @@ def parse_xml_lines(lines: DataFrame) -> DataFrame:
     """
     schema = T.StructType([*RAW_PLAY.fields, T.StructField("_corrupt_record", T.StringType())])
     # The parser ignores the case of tags. Field names have no capitals, so tags that have some get another name.
-    exact = F.regexp_replace("line", r"<(/?)(?=[a-z_0-9.:-]*[A-Z])", "<$1_")
+    exact = F.regexp_replace("line", r"<(/?)(?=[a-z_0-9.:-]*+[A-Z])", "<$1_")
     parsed = F.from_xml(exact, schema.simpleString(), {"mode": "PERMISSIVE"})
     rows = lines.select("file_name", "line_no", "line", parsed.alias("r"))
     # The parser also stops after the first element.
