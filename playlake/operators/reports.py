@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from playlake.functions.time import utc_month_start
 from playlake.operators.ranking import with_position
+from playlake.schema import PLAY_COLUMNS
 from playlake.sources.lookups import ROYALTY_RATES_SQL
 
 MONEY = T.DecimalType(20, 2)
@@ -100,6 +101,22 @@ def creator_royalty_statement(plays: DataFrame, royalty_rates: DataFrame) -> Dat
     )
 
 
+def creator_royalty_corrections(plays: DataFrame, royalty_rates: DataFrame) -> DataFrame:
+    """Per creator and month with repeated plays: plays paid, distinct plays, and the amount paid for the repeats.
+
+    Rows that are equal in all ten play columns are one play, whichever loads stored them.
+    """
+    eligible = royalty_eligible(plays).where(F.col("creator_id").isNotNull() & F.col("ts").isNotNull())
+    distinct = eligible.groupBy(*PLAY_COLUMNS).agg(F.count(F.lit(1)).alias("times"))
+    counted = distinct.groupBy("creator_id", utc_month_start("ts").alias("month")).agg(
+        F.sum("times").alias("paid_plays"), F.count(F.lit(1)).alias("distinct_plays")
+    )
+    repeats = F.col("paid_plays") - F.col("distinct_plays")
+    return counted.where(repeats > 0).join(royalty_rates, "creator_id", "left").select(
+        "creator_id", "month", "paid_plays", "distinct_plays", (repeats * _rate_or_zero()).cast(MONEY).alias("overpaid")
+    )
+
+
 # Equivalent SQL (DuckDB) over the raw tables.
 POPULAR_CHANNEL_SQL = """
 SELECT channel_id, count(DISTINCT video_id) AS distinct_video_count, count(DISTINCT user_id) AS distinct_user_count
@@ -145,3 +162,16 @@ counted AS (
 SELECT c.creator_id, c.month, c.plays, r.rate, CAST(c.plays * coalesce(r.rate, 0) AS DECIMAL(20, 2)) AS amount
 FROM counted c LEFT JOIN rates r ON c.creator_id = r.creator_id
 """
+
+CREATOR_ROYALTY_CORRECTIONS_SQL = f"""
+WITH rates AS ({ROYALTY_RATES_SQL}),
+counted AS (
+  SELECT creator_id, CAST(date_trunc('month', ts AT TIME ZONE 'UTC') AS DATE) AS month,
+         CAST(sum(times) AS BIGINT) AS paid_plays, count(*) AS distinct_plays
+  FROM (SELECT {", ".join(PLAY_COLUMNS)}, count(*) AS times FROM play_lake
+        WHERE liked AND video_end_type = 0 AND creator_id IS NOT NULL AND ts IS NOT NULL GROUP BY ALL)
+  GROUP BY 1, 2)
+SELECT c.creator_id, month, paid_plays, distinct_plays,
+       CAST((paid_plays - distinct_plays) * coalesce(rate, 0) AS DECIMAL(20, 2)) AS overpaid
+FROM counted c LEFT JOIN rates r ON c.creator_id = r.creator_id WHERE paid_plays > distinct_plays
+"""

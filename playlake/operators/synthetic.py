@@ -10,7 +10,8 @@ Column kinds and their constraint keys:
 * `int`: `start_range`, `end_range`, `incremental_by` (0 draws uniformly in
   the range; a positive step counts from start + step and emits one 0 after
   reaching the end before restarting); a non-empty `default` list is drawn
-  from instead.
+  from instead. With `top_share`, the first value gets this share of the rows
+  and the others follow a power law, as videos and viewers do.
 * `float`: `start_range`, `end_range`, `precision`, or a `default` list.
 * `bool`: a fair coin, or a `default` list.
 * `str`: `prefix`, `min_len`..`max_len` lower-case letters, `suffix`, or a
@@ -62,6 +63,11 @@ def column_expr(name: str, kind: str, rule: dict, seed: int) -> Column:
         return _some_null(picked, name, seed) if kind == "str" and rule.get("allow_null") else picked
     if kind == "int":
         start, end, step = int(rule["start_range"]), int(rule["end_range"]), int(rule.get("incremental_by", 0) or 0)
+        if step <= 0 and rule.get("top_share") and end > start:
+            # The inverse of the distribution function: u^k of the range, so that its first 1/n gets `top_share`.
+            n = end - start + 1
+            power = max(1.0, math.log(n) / -math.log(min(float(rule["top_share"]), 0.999)))
+            return (F.lit(start) + F.floor(F.pow(h / F.lit(float(1 << 52)), F.lit(power)) * n)).cast("long")
         if step <= 0:
             return (F.lit(start) + F.pmod(h, F.lit(end - start + 1))).cast("long")
         m = max(1, math.ceil((end - start) / step))

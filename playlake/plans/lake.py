@@ -7,12 +7,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.functions.fields import strip_key_prefix
 from playlake.operators import enrich, reports, sampling
 from playlake.operators import subscriptions as subs
 from playlake.plans import common
 from playlake.plans import reports as report_jobs
 from playlake.schema import LAKE_COLUMNS, PROMOTED_MARK, STAGED_MARK
-from playlake.session import checkpoint_root, work_dir
+from playlake.session import checkpoint_root, stored, work_dir
 from playlake.sinks.figures import REFRESHED_FIGURES_SQL, ReportFigures
 from playlake.sinks.lake import LOAD_DATE, REPORT_NAMES, Lake
 from playlake.sources import feeds as readers
@@ -131,6 +132,19 @@ def refresh_play_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return figures.read()
 
 
+def erase_viewer_identity(lake: Lake, user_keys: DataFrame, subscribers: DataFrame, follows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Erase the viewers that `user_keys` (user_key) names: their ids from all plays, their rows from both lookups.
+
+    Returns the subscriber and the follower lookup without them, stored under the lake. Keys that name nobody are ignored.
+    """
+    users = stored(user_keys.select(strip_key_prefix("user_key").alias("user_id")).where("user_id IS NOT NULL").distinct(), "requests")
+    lake.erase_viewers(users)
+    return tuple(
+        lake.replace_lookup(table.join(users, strip_key_prefix(table["user_key"]) == users["user_id"], "left_anti"), name)
+        for name, table in (("subscribers", subscribers), ("user_follows", follows))
+    )
+
+
 def purge_promoted_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Take loads out of staging that main holds in full; returns the staging table afterwards."""
     lake = adopted_lake(spark, tables_dir)

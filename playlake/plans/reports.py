@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.operators import activity, approx, coview, lake_audit, repairs, reports, sessions
+from playlake.operators import activity, approx, coview, lake_audit, profiles, repairs, reports, sessions
 from playlake.operators import subscriptions as subs
 from playlake.plans import common
 
@@ -54,6 +54,16 @@ def creator_royalty_statement(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.creator_royalty_statement(common.plays(spark, tables_dir), common.royalty_rates(spark, tables_dir))
 
 
+def creator_royalty_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Royalty credited for repeats of one and the same play, per creator and month."""
+    return reports.creator_royalty_corrections(common.plays(spark, tables_dir), common.royalty_rates(spark, tables_dir))
+
+
+def viewer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each viewer watches, where and how much, and whether they subscribe."""
+    return profiles.viewer_profiles(common.plays(spark, tables_dir), active_subscribers_snapshot(spark, tables_dir))
+
+
 def classify_play_subscription(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every play labelled subscribed or unsubscribed."""
     return subs.classify_play_subscription(common.plays(spark, tables_dir), common.subscriptions(spark, tables_dir))

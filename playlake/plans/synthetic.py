@@ -17,7 +17,8 @@ def play_spec(plays: DataFrame) -> dict:
     """A column specification with the id ranges, codes and times of `plays`.
 
     Reads one row of aggregates; region codes are the distinct trimmed codes,
-    a set the size of the region code list.
+    a set the size of the region code list. Videos and viewers are drawn as
+    unevenly as their most frequent one shows.
     """
     stats = plays.agg(
         *[F.min(c).alias(f"{c}_lo") for c in ("user_id", "video_id", "creator_id", "channel_id")],
@@ -31,16 +32,21 @@ def play_spec(plays: DataFrame) -> dict:
     def ints(c: str) -> dict:
         return {"start_range": stats[f"{c}_lo"] or 0, "end_range": stats[f"{c}_hi"] or 0, "incremental_by": 0}
 
+    def uneven(c: str) -> dict:
+        counts = plays.where(F.col(c).isNotNull()).groupBy(c).count()
+        most, all_plays = counts.agg(F.max("count"), F.sum("count")).first()
+        return ints(c) | {"top_share": most / all_plays if most else 0}
+
     fmt = "%d/%m/%Y %H:%M:%S"
     lo = stats["ts_lo"] or datetime(2025, 9, 1, tzinfo=timezone.utc)
     hi = stats["ts_hi"] or datetime(2025, 12, 1, tzinfo=timezone.utc)
     info = [
         {"var_name": "liked", "var_type": "bool", "var_constraint": {"default": []}},
-        {"var_name": "user_id", "var_type": "int", "var_constraint": ints("user_id")},
+        {"var_name": "user_id", "var_type": "int", "var_constraint": uneven("user_id")},
         {"var_name": "video_end_type", "var_type": "str", "var_constraint": {"default": ["0", "1", "2", "3"]}},
         {"var_name": "minutes_played", "var_type": "int",
          "var_constraint": {"start_range": 1, "end_range": max(1, stats["minutes_hi"] or 1)}},
-        {"var_name": "video_id", "var_type": "int", "var_constraint": ints("video_id")},
+        {"var_name": "video_id", "var_type": "int", "var_constraint": uneven("video_id")},
         {"var_name": "geo_cd", "var_type": "str", "var_constraint": {"default": regions or ["A"], "allow_null": True}},
         {"var_name": "channel_id", "var_type": "int", "var_constraint": ints("channel_id")},
         {"var_name": "creator_id", "var_type": "int", "var_constraint": ints("creator_id")},

@@ -195,9 +195,15 @@ class Lake:
 
     def replace_sample(self, sample: DataFrame, feed: str) -> DataFrame:
         """Store the records as the feed's sample, in place of the last one, and read them back."""
-        path = f"{self.root}/samples/{feed}"
-        sample.write.mode("overwrite").orc(path)
-        return self.spark.read.schema(sample.schema).orc(path)
+        return self._replace(sample, f"{self.root}/samples/{feed}")
+
+    def replace_lookup(self, rows: DataFrame, name: str) -> DataFrame:
+        """Store a lookup table, which must not be read from the lake's own copy, in place of the last one and read it back."""
+        return self._replace(rows, f"{self.root}/lookups/{name}")
+
+    def _replace(self, rows: DataFrame, path: str) -> DataFrame:
+        rows.write.mode("overwrite").orc(path)
+        return self.spark.read.schema(rows.schema).orc(path)
 
     def quarantine(self, rejected: DataFrame, feed: str, process_time: int, load_id: str) -> int:
         """Write rejected inbound records beside the staging load."""
@@ -314,6 +320,29 @@ class Lake:
                 self._write_days(rows)
             return days
 
+    def erase_viewers(self, users: DataFrame) -> None:
+        """Set `user_id` to NULL in all plays of `users` (user_id), in main and in staging.
+
+        Only days and loads with such plays are written anew, which takes the ids off the disk. A table that the
+        lake has adopted stays as it is; its plays no longer count where the lake has written them.
+        """
+        key = list(PARTITION_COLUMNS)
+        users = stored(users.select("user_id").where("user_id IS NOT NULL").distinct(), "erased")
+        named = users.select("user_id", F.lit(True).alias("_erased"))
+
+        def without(plays: DataFrame) -> DataFrame:
+            kept = F.when(F.col("_erased").isNull(), F.col("user_id")).alias("user_id")
+            return plays.join(named, "user_id", "left").select(*[kept if c == "user_id" else c for c in plays.columns])
+
+        with self.exclusive("promote"):
+            days = stored(self.main().join(users, "user_id", "left_semi").select(LOAD_DATE).distinct(), "days")
+            loads = stored(self.staging().join(users, "user_id", "left_semi").select(*key).distinct(), "loads")
+            if not days.isEmpty():
+                self._write_days(without(_of_days(self.main(), days)))
+            if not loads.isEmpty():
+                plays = without(self.staging().join(loads, key, "left_semi").select(*LAKE_COLUMNS))
+                self._write_loads(plays.hint("rebalance", *key), loads, self.staging_path)
+
     def rebuild_marks(self) -> DataFrame:
         """Raise each mark to the latest load time its table holds."""
         self.advance_mark(STAGED_MARK, self.staging().agg(F.max("process_time")).first()[0])

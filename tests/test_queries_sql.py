@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from playlake.operators import activity, coview, lake_audit, repairs, reports, sessions
+from playlake.operators import activity, coview, lake_audit, profiles, repairs, reports, sessions
 from playlake.operators import subscriptions as subs
 from playlake.plans import feeds as feed_jobs
 from playlake.plans import lake as lake_jobs
@@ -22,6 +22,9 @@ CASES = {
     "creator_royalty_statement": (report_jobs.creator_royalty_statement, reports.CREATOR_ROYALTY_STATEMENT_SQL),
     "category_duration": (report_jobs.category_duration, subs.CATEGORY_DURATION_SQL),
     "unsub_top_user": (report_jobs.unsub_top_user, subs.UNSUB_TOP_USER_SQL),
+    "creator_royalty_corrections": (report_jobs.creator_royalty_corrections, reports.CREATOR_ROYALTY_CORRECTIONS_SQL),
+    "viewer_profiles": (report_jobs.viewer_profiles, profiles.VIEWER_PROFILES_SQL),
+    "refresh_play_reports": (lake_jobs.refresh_play_reports, lake_jobs.REFRESH_PLAY_REPORTS_SQL),
     "classify_play_subscription": (report_jobs.classify_play_subscription, subs.CLASSIFY_PLAY_SUBSCRIPTION_SQL),
     "monthly_category_duration": (report_jobs.monthly_category_duration, subs.MONTHLY_CATEGORY_DURATION_SQL),
     "top_unsubscribed_user_per_region": (
