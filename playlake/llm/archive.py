@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.session import stored
+
 #: Payloads below this many bytes are always stored as responses.
 MIN_REVISIT_BYTES = 0
 
@@ -81,7 +83,8 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REVI
     ).write.parquet(f"{path}/index")
     index = spark.read.parquet(f"{path}/index")
     order = F.struct(F.col("page_id").isNull().alias("last"), "page_id", "record_id")
-    first = index.groupBy("key").agg(F.min(order).alias("first"))
+    # Stored before the join, so that Spark can split the records of a frequent payload.
+    first = stored(index.groupBy("key").agg(F.min(order).alias("first")), "responses")
     is_first = (F.col("record_id") == F.col("first.record_id")) | (F.col("payload_bytes") < min_revisit_bytes)
     index.join(first, "key").withColumn("record_type", F.when(is_first, "response").otherwise("revisit")).select(
         "page_id", "key", _headers().alias("header")
