@@ -213,7 +213,10 @@ def train_language(docs: DataFrame) -> LanguageModel:
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, lang_pred, score) for every row of `docs`."""
+    """(doc_id, lang_pred, score) for every row of `docs`, also of rows that repeat an id.
+
+    A text that is null or has no letter gets `und` and a score of 0.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

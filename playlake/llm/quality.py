@@ -99,7 +99,8 @@ def judge_quality(docs: DataFrame, thresholds: list[tuple[str, float | None, flo
     """Measures and verdict of every row of `docs` (doc_id, text).
 
     `base_failed` marks texts that are too short or repeat themselves; they are never kept. The others are
-    kept if they pass the table of thresholds.
+    kept if they pass the table of thresholds. A null or empty text has no words and so fails; rows that
+    repeat an id are judged one by one.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     measured = measure_text(docs).withColumn("base_failed", failed)

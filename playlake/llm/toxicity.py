@@ -144,7 +144,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on documents (doc_id, text) whose toxic ones `labels` (doc_id, toxic) confirms.
 
     The sample is bounded: the ids with the smallest hashes, at most MAX_POSITIVE
-    confirmed and MAX_UNLABELLED others, so its size does not grow with the corpus. The class prior is the
+    confirmed and MAX_UNLABELLED others, so its size does not grow with the corpus. Texts of more than
+    MAX_TRAINING_CHARS characters are scored, but not fitted on. The class prior is the
     share of toxic rows among the labelled ones. Null ids and null labels are ignored.
     """
     labelled = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic")
@@ -184,7 +185,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of `docs` that score below `threshold`, with all their columns."""
+    """The rows of `docs` that score below `threshold`, with all their columns.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts have the score of no words, which
+    is low unless most of the corpus is toxic.
+    """
     return filter_rows(docs, "text", lambda texts: model.score(texts) < threshold)
 
 
