@@ -44,7 +44,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the `documents` table."""
+    """All stages over the `documents` table.
+
+    A document without a letter, so also a null or empty one, is dropped by the language stage. Rows that repeat
+    an id are documents of their own, unless their texts are alike.
+    """
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, tables_dir), name)
