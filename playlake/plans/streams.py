@@ -99,7 +99,7 @@ def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "stream-sessions")
     sessions = agg.user_sessions(_events(spark, tables_dir))
     _finish(agg.write_snapshot(sessions, f"{root}/sessions", f"{root}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{root}/sessions")
+    return agg.read_snapshot(spark, f"{root}/sessions", sessions.schema)
 
 
 def stream_retry_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -187,15 +187,27 @@ def read_change_log(spark: SparkSession, path: str, keys: list[str], schema: T.S
 def write_snapshot(
     aggregate: DataFrame, path: str, checkpoint: str, available_now: bool = False, trigger: str = "5 minutes"
 ) -> StreamingQuery:
-    """Run a complete-mode aggregate, replacing a snapshot table each batch."""
+    """Run a complete-mode aggregate and store its result after each batch; `read_snapshot` gives the latest.
+
+    Two partitions take turns: a batch replaces the result before the last one, so a whole result is there at any time.
+    """
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        stamped = batch.withColumns({"_batch": F.lit(batch_id).cast("long"), "_turn": F.lit(batch_id % 2)})
+        stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_turn").parquet(path)
 
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(replace)
     return _start(writer, checkpoint, available_now, trigger)
 
 
+def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The latest result that `write_snapshot` has stored."""
+    fields = [*schema.fields, T.StructField("_batch", T.LongType()), T.StructField("_turn", T.IntegerType())]
+    stored = spark.read.schema(T.StructType(fields)).parquet(path)
+    latest = stored.agg(F.max("_batch")).first()[0]
+    return stored.where(F.col("_batch") == F.lit(latest)).select(*schema.fieldNames())
+
+
 def write_rows(
     rows: DataFrame, path: str, checkpoint: str, available_now: bool = False, trigger: str = "5 minutes"
 ) -> StreamingQuery:
@@ -212,6 +224,7 @@ __all__ = [
     "keyed_sends",
     "late_event_audit",
     "read_change_log",
+    "read_snapshot",
     "region_fill_rate",
     "running_user_minutes",
     "user_sessions",

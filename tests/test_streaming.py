@@ -57,6 +57,31 @@ def test_stream_sessions_equal_batch_sessionize(spark, folder, batch_events):
     assert as_bag(got.select(*cols).collect()) == as_bag(expected.select(*cols).collect())
 
 
+def test_a_snapshot_survives_a_write_that_breaks_off(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+
+    def run(batch, fail=False):
+        (tmp_path / "in" / f"{batch}.txt").write_text("a\nb\n" if batch else "a\n")
+        value = F.when(F.col("count") > 1, F.raise_error(F.lit("stopped"))) if fail else F.lit(None)
+        counts = spark.readStream.text(str(tmp_path / "in")).groupBy("value").count()
+        counts = counts.select("value", F.coalesce(value.cast("long"), "count").alias("count"))
+        query = agg.write_snapshot(counts, str(tmp_path / "out"), str(tmp_path / "checkpoint"), available_now=True)
+        query.awaitTermination()
+        return counts.schema
+
+    def latest():
+        return sorted(map(tuple, agg.read_snapshot(spark, str(tmp_path / "out"), schema).collect()))
+
+    schema = run(0)
+    assert latest() == [("a", 1)]
+    with pytest.raises(Exception, match="stopped"):
+        run(1, fail=True)
+    assert latest() == [("a", 1)]
+    run(1)
+    run(2)
+    assert latest() == [("a", 3), ("b", 2)]
+
+
 def test_session_gap_boundary(spark):
     # Made-up plays: gaps of exactly 1800 s join, 1801 s split.
     base = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
