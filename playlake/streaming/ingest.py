@@ -107,19 +107,23 @@ def ingest_spool(
     stop_requested: Callable[[], bool] = lambda: True,
     every_seconds: float = 300.0,
     max_files: int = MAX_FILES,
+    clean_source: str | None = None,
 ) -> None:
-    """Stage the message files dropped into `folder` until a stop is requested, and clear them away.
+    """Stage the message files dropped into `folder` until a stop is requested.
 
-    Spark deletes the files of a micro-batch when the next one is planned, by when their rows are staged. So
-    that the last ones go too, the job ends with a batch of its own: an empty file, which it takes back.
+    The files stay where they are, and none is staged twice. With `clean_source` set to `delete`, Spark removes
+    the files of a micro-batch when the next one is planned, by when their rows are staged. So that the last
+    ones go too, the job then ends with a batch of its own: an empty file, which it takes back.
     """
     spark = lake.spark
 
     def start() -> StreamingQuery:
-        lines = read_spool_text(spark, folder, max_files, clean_source="delete")
+        lines = read_spool_text(spark, folder, max_files, clean_source)
         return ingest_stream(lines, lake, lookups, f"{lake.root}/_checkpoints/spool", "spool", available_now=True)
 
     run_until(start, stop_requested, every_seconds)
+    if not clean_source:
+        return
     end = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/end-{uuid.uuid4().hex}.txt")
     files = end.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files.create(end).close()

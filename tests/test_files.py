@@ -105,15 +105,15 @@ def test_spool_files_go_once_their_rows_are_staged(spark, tmp_path):
 
     for k in range(3):
         (spool / f"a{k}.txt").write_text(message(k, 7) + message(10 + k, 8))
-    ingest_spool(lake, str(spool), lookups, max_files=2)
+    ingest_spool(lake, str(spool), lookups, max_files=2, clean_source="delete")
     assert staged() == [0, 1, 2]  # nobody knows video 8 yet
     assert not list(spool.glob("[!.]*"))
     videos.append((8, 5))
     (spool / "b.txt").write_text(message(20, 8))
-    ingest_spool(lake, str(spool), lookups)
-    assert staged() == [0, 1, 2, 20]
-    ingest_spool(lake, str(spool), lookups)
-    assert staged() == [0, 1, 2, 20] and not list(spool.glob("[!.]*"))
+    for _ in range(2):
+        ingest_spool(lake, str(spool), lookups)
+        assert staged() == [0, 1, 2, 20]
+        assert [f.name for f in spool.glob("[!.]*")] == ["b.txt"]  # files stay unless their removal is asked for
 
 
 def test_a_video_added_while_the_stream_runs_counts_from_the_next_batch(spark, tmp_path):
