@@ -33,6 +33,14 @@ def propose_lookup_repairs(plays: DataFrame, video_creator: DataFrame, channel_g
     )
 
 
+def apply_lookup_repairs(repairs: DataFrame, video_creator: DataFrame, channel_geo: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both lookups with the proposed entries added; a proposed region replaces an `Invalid` one."""
+    videos = repairs.where("lookup = 'video'").select(F.col("id").alias("video_id"), F.col("value").cast("long").alias("creator_id"))
+    channels = repairs.where("lookup = 'channel'").select(F.col("id").alias("channel_id"), F.col("value").alias("geo_cd"))
+    valid = channel_geo.join(channels, "channel_id", "left_anti")
+    return video_creator.unionByName(videos), valid.unionByName(channels)
+
+
 PROPOSE_LOOKUP_REPAIRS_SQL = f"""
 WITH vc AS ({VIDEO_CREATOR_SQL}), cg AS ({CHANNEL_GEO_SQL}),
 v AS (SELECT video_id AS id, creator_id AS value, count(*) AS n FROM play_lake

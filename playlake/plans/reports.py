@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.operators import activity, approx, coview, lake_audit, profiles, repairs, reports, sessions
+from playlake.operators import activity, approx, coview, fraud, lake_audit, profiles, repairs, reports, sessions
 from playlake.operators import subscriptions as subs
 from playlake.plans import common
 
@@ -192,3 +192,10 @@ def propose_lookup_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def creator_subscription_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Viewers per creator who subscribed within 30 days of watching."""
     return subs.creator_subscription_conversions(common.plays(spark, tables_dir), common.subscriptions(spark, tables_dir))
+
+
+def detect_royalty_fraud(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewers and creators whose earning plays look staged, with the reasons and the royalty at stake."""
+    return fraud.detect_royalty_fraud(
+        common.plays(spark, tables_dir), common.royalty_rates(spark, tables_dir), common.user_creators(spark, tables_dir)
+    )

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from playlake.operators.message_log import pending_messages
 from playlake.plans import common
-from playlake.plans.lake import new_lake
+from playlake.plans.lake import new_lake, promote_staged_loads
 from playlake.schema import LAKE_COLUMNS, RAW_PLAY_FIELDS
-from playlake.session import work_dir
+from playlake.session import stored, work_dir
 from playlake.sources.tables import read_table, table_path
 from playlake.streaming import aggregates as agg
 from playlake.streaming import ingest
@@ -124,3 +125,15 @@ def stream_ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _change_log(
         spark, "stream-ingest-lag", agg.ingest_lag(_messages(spark, tables_dir), batches), ["process_time", "load_id"]
     )
+
+
+def live_channel_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views and likes per channel up to the minute.
+
+    Promoted plays are counted once. The stream keeps the counts of the messages that no micro-batch has
+    staged yet, and the two are added when the result is read.
+    """
+    played = stored(agg.channel_views(promote_staged_loads(spark, tables_dir)), "channel-views")
+    pending = pending_messages(_messages(spark, tables_dir), read_table(spark, tables_dir, "stream_batches"))
+    events = ingest.enrich_stream(pending, common.video_creator(spark, tables_dir), common.channel_geo(spark, tables_dir))
+    return agg.add_live_views(played, _change_log(spark, "live-channels", agg.channel_views(events), ["channel_id"]))

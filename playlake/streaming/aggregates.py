@@ -23,13 +23,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playlake.functions.fields import parse_event_time, trim_ws
 from playlake.functions.time import utc_hour
+from playlake.operators.message_log import staged_messages
 from playlake.sources.feeds import json_event_count
 
 SESSION_GAP = "30 minutes"
 LATE_AFTER_SECONDS = 3600
 RETRY_WINDOW_SECONDS = 3600
 STAGING_CADENCE_SECONDS = 300
-OFFSET_BLOCK = 1024
 BATCH = "_batch"
 
 
@@ -129,22 +129,10 @@ def drop_retries(sends: DataFrame) -> DataFrame:
 
 
 def ingest_lag(messages: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per micro-batch of the staging log: messages taken and their delay from arrival to staging, in seconds.
-
-    Offset ranges are matched through blocks of offsets, so a message meets only the ranges of its block.
-    """
-    block = F.explode(F.sequence(F.floor(F.col("start_offset") / OFFSET_BLOCK), F.floor((F.col("end_offset") - 1) / OFFSET_BLOCK)))
-    log = batches.where("end_offset > start_offset").distinct().withColumn("block", block)
-    messages = messages.withColumn("message_block", F.floor(F.col("msg_offset") / OFFSET_BLOCK))
-    taken = (
-        (messages["topic_partition"] == log["topic_partition"])
-        & (F.col("message_block") == F.col("block"))
-        & (F.col("msg_offset") >= F.col("start_offset"))
-        & (F.col("msg_offset") < F.col("end_offset"))
-    )
+    """Per micro-batch of the staging log: messages taken and their delay from arrival to staging, in seconds."""
     delay = F.col("process_time") - F.unix_micros("arrival_ts") / F.lit(1e6)
     return (
-        messages.join(log, taken)
+        staged_messages(messages, batches)
         .select("process_time", "load_id", delay.alias("delay"))
         .groupBy("process_time", "load_id")
         .agg(
@@ -157,6 +145,18 @@ def ingest_lag(messages: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
+def channel_views(events: DataFrame) -> DataFrame:
+    """Views and likes per channel; plays without a channel are a group of their own."""
+    liked = F.count_if(F.coalesce(F.col("liked"), F.lit(False)))
+    return events.groupBy("channel_id").agg(F.count(F.lit(1)).alias("views"), liked.alias("likes"))
+
+
+def add_live_views(stored_views: DataFrame, live_views: DataFrame) -> DataFrame:
+    """Views and likes of stored and live plays together, and the live views alone."""
+    both = stored_views.withColumn("live_views", F.lit(0).cast("long")).unionByName(live_views.withColumn("live_views", F.col("views")))
+    return both.groupBy("channel_id").agg(*[F.sum(c).alias(c) for c in ("views", "likes", "live_views")])
+
+
 # Sinks ---------------------------------------------------------------------------
 def _start(writer, checkpoint: str, available_now: bool, trigger: str):
     writer = writer.option("checkpointLocation", checkpoint)
@@ -217,7 +217,9 @@ def write_rows(
 
 
 __all__ = [
+    "add_live_views",
     "bad_messages",
+    "channel_views",
     "channel_views_hourly",
     "drop_retries",
     "ingest_lag",

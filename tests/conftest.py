@@ -15,7 +15,7 @@ from playlake.session import build_session
 
 TABLES = [
     "play_lake", "play_staging", "lake_marks", "feed_csv", "feed_xml", "stream_messages", "channel_regions",
-    "video_creators", "subscribers", "user_follows", "royalty_rates",
+    "stream_batches", "video_creators", "subscribers", "user_follows", "royalty_rates",
 ]
 
 
