@@ -144,6 +144,17 @@ def files(path):
     return sorted(str(f.relative_to(path)) for f in Path(path).rglob("*.orc"))
 
 
+def test_a_small_load_is_one_file_and_a_large_one_is_split(spark, lake, monkeypatch):
+    monkeypatch.setattr("playlake.sinks.lake.ROWS_PER_FILE", 20)
+    sizes = {f"load-{k}": 200 if k == 3 else 2 * (k > 0) for k in range(12)}
+    loads = spark.createDataFrame([(1000, name) for name in sizes], "process_time long, load_id string")
+    staged = plays(spark, [(k, 5, 1000, name) for name, n in sizes.items() for k in range(n)])
+    assert lake.stage_loads(staged, loads) == sum(sizes.values())
+    assert stored(lake.staging()) == stored(staged)
+    count = {name: len(files(f"{lake.staging_path}/process_time=1000/load_id={name}")) for name in sizes}
+    assert count.pop("load-3") > 1 and set(count.values()) == {1}
+
+
 def test_compaction_stores_each_day_once(spark, lake):
     main = plays(spark, [(1, 1, T0, "a"), (1, 1, T0, "a"), (2, 2, T0 + 60, "b"), (3, 3, T0 + DAY, "c")])
     marks = spark.createDataFrame([("staged", T0), ("promoted", T0)], "mark_name string, last_updated_time bigint")
