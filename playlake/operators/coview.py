@@ -1,60 +1,57 @@
-"""Video pairs watched by the same viewers, as a blocked matrix product.
-
-Co-viewer counts are the entries of A^T A, where A is the viewer x video
-incidence matrix. Listing every pair of videos per viewer would cost the
-square of a viewer's history, and one viewer can have watched most of the
-catalogue. Instead videos are split into `B` buckets and viewers into `S`
-shards; each task multiplies the dense 0/1 blocks of one viewer shard for one
-pair of video buckets with numpy and emits only the non-zero counts of that
-block. Counts are then summed over shards by Spark. A task's memory is bounded
-by the block sizes, whatever the skew of viewers or videos.
+"""Video pairs watched by the same viewers, counted video by video from the viewers' lists.
+
+Videos are numbered from the most to the least watched. A pair is counted where its less
+watched video is: for each viewer of that video, the list of the better watched videos
+that the viewer has seen too. So a popular video has many viewers but short lists, and a
+rare one few viewers, whatever the skew.
+
+The videos are dealt into blocks. A block gets each list once, however many of its videos
+are on it, and counts all pairs of its videos in full. Only the pairs with enough shared
+viewers leave it; pairs are never listed between tasks.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Largest dense block a task builds: viewers in a shard times videos in a bucket.
-VIDEOS_PER_BUCKET = 1024
-VIEWERS_PER_SHARD = 16384
-
-_BLOCK_OUT = T.StructType(
-    [
-        T.StructField("video_a", T.LongType()),
-        T.StructField("video_b", T.LongType()),
-        T.StructField("co_viewers", T.LongType()),
-    ]
-)
-
-
-def _block_counts(rows: pd.DataFrame) -> pd.DataFrame:
-    """Non-zero co-viewer counts of one (viewer shard, bucket pair) block."""
-    lo, hi = int(rows["lo"].iat[0]), int(rows["hi"].iat[0])
-    users, user_idx = np.unique(rows["user_id"].to_numpy(), return_inverse=True)
-
-    def block(bucket: int):
-        part = rows["bucket"].to_numpy() == bucket
-        vids, vid_idx = np.unique(rows["video_id"].to_numpy()[part], return_inverse=True)
-        a = np.zeros((len(users), len(vids)), dtype=np.float32)
-        a[user_idx[part], vid_idx] = 1.0
-        return vids, a
-
-    vids_lo, a_lo = block(lo)
-    vids_hi, a_hi = (vids_lo, a_lo) if hi == lo else block(hi)
-    counts = a_lo.T @ a_hi
-    i, j = np.nonzero(counts)
-    if hi == lo:
-        keep = vids_lo[i] < vids_hi[j]
-        i, j = i[keep], j[keep]
-    return pd.DataFrame(
-        {"video_a": vids_lo[i], "video_b": vids_hi[j], "co_viewers": counts[i, j].astype(np.int64)}
-    )
+
+from playlake.operators.ranking import with_position
+from playlake.session import stored
+
+#: Shared views (a viewer and a pair of videos) that a block counts, on average; its lists are no longer in all.
+VIEWS_PER_BLOCK = 32_000_000
+#: Shared views that are sorted at once.
+VIEWS_AT_ONCE = 4_000_000
+
+
+def _count_pairs(videos: np.ndarray, ends: np.ndarray, block: int, blocks: int, least: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(video, better watched video, shared viewers) of a block's videos; list k, ascending, is videos[ends[k - 1]:ends[k]]."""
+    begins = np.append(0, ends[:-1])
+    place = np.flatnonzero(videos % blocks == block)
+    place = place[np.argsort(videos[place], kind="stable")]
+    begin = begins[np.searchsorted(ends, place, side="right")]
+    sizes, own = place - begin, videos[place].astype(np.int64)
+    total = np.append(0, np.cumsum(sizes))
+    # Whole videos at a time, as all views of a pair must meet.
+    firsts = np.append(np.flatnonzero(np.diff(own, prepend=-1)), len(own))
+    a = 0
+    while a < len(firsts) - 1:
+        b = max(a + 1, int(np.searchsorted(total[firsts], total[firsts[a]] + VIEWS_AT_ONCE, side="right")) - 1)
+        part = slice(firsts[a], firsts[b])
+        a = b
+        size = sizes[part]
+        stop = np.cumsum(size)
+        others = videos[np.repeat(begin[part] - stop + size, size) + np.arange(stop[-1])]
+        pairs = np.sort(np.repeat(own[part] << 32, size) | others)
+        first = np.flatnonzero(np.diff(pairs, prepend=-1))
+        viewers = np.diff(np.append(first, len(pairs)))
+        enough = viewers >= least
+        found = pairs[first[enough]]
+        yield found >> 32, found & 0xFFFFFFFF, viewers[enough]
 
 
 def video_co_view_similarity(plays: DataFrame, min_co_viewers: int = 5) -> DataFrame:
@@ -62,53 +59,36 @@ def video_co_view_similarity(plays: DataFrame, min_co_viewers: int = 5) -> DataF
 
     `jaccard` is the shared viewers over the viewers of either video.
     """
-    viewers = (
-        plays.where(F.col("video_id").isNotNull() & F.col("user_id").isNotNull())
-        .select("video_id", "user_id")
-        .distinct()
-    )
-    n_videos, n_users = viewers.agg(F.countDistinct("video_id"), F.countDistinct("user_id")).first()
-    buckets = max(1, math.ceil(n_videos / VIDEOS_PER_BUCKET))
-    shards = max(1, math.ceil(n_users / VIEWERS_PER_SHARD))
-    keyed = viewers.select(
-        "video_id",
-        "user_id",
-        F.pmod(F.xxhash64("video_id"), F.lit(buckets)).alias("bucket"),
-        F.pmod(F.xxhash64("user_id"), F.lit(shards)).alias("shard"),
-    )
-    others = F.sequence(F.lit(0), F.lit(buckets - 1))
-    replicated = keyed.select(
-        "*", F.explode(others).alias("other")
-    ).select(
-        "video_id",
-        "user_id",
-        "bucket",
-        "shard",
-        F.least("bucket", "other").alias("lo"),
-        F.greatest("bucket", "other").alias("hi"),
-    )
-    partial = replicated.groupBy("shard", "lo", "hi").applyInPandas(_block_counts, _BLOCK_OUT)
-    # Within a bucket the pair order is by id; across buckets put the smaller id first.
-    ordered = partial.select(
-        F.least("video_a", "video_b").alias("video_a"),
-        F.greatest("video_a", "video_b").alias("video_b"),
+    viewed = plays.where(F.col("video_id").isNotNull() & F.col("user_id").isNotNull())
+    viewers = stored(viewed.select("video_id", "user_id").distinct(), "viewers")
+    sizes = viewers.groupBy("video_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_co_viewers)
+    sizes = stored(with_position(sizes, [F.desc("n"), F.asc("video_id")], "v"), "videos")
+    lists = viewers.join(sizes, "video_id").groupBy("user_id").agg(F.sort_array(F.collect_list("v")).alias("videos"))
+    lists = stored(lists.select("videos"), "lists")
+    length = F.size("videos").cast("long")
+    blocks = int((lists.agg(F.sum(length * (length + 1) / 2)).first()[0] or 0) // VIEWS_PER_BLOCK) + 1
+    least = max(min_co_viewers, 1)
+
+    def count(rows: pa.Table) -> pa.Table:
+        column = rows.column("videos").combine_chunks()
+        column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
+        ends = column.offsets.to_numpy()[1:].astype(np.int64) - column.offsets[0].as_py()
+        found = list(_count_pairs(column.flatten().to_numpy(), ends, rows.column("block")[0].as_py(), blocks, least))
+        return pa.table(dict(zip(("v_a", "v_b", "co_viewers"), (np.concatenate(x).astype(np.int64) for x in zip(*found)))))
+
+    dealt = lists.withColumn("block", F.explode(F.array_distinct(F.transform("videos", lambda v: v % F.lit(blocks)))))
+    # What follows a list's last video of the block is not needed.
+    last = F.array_max(F.filter("videos", lambda v: v % F.lit(blocks) == F.col("block")))
+    sent = dealt.select("block", F.slice("videos", F.lit(1), F.array_position("videos", last).cast("int")).alias("videos"))
+    pairs = sent.groupBy("block").applyInArrow(count, "v_a long, v_b long, co_viewers long")
+    ends = [sizes.select(F.col("v").cast("long").alias(f"v_{x}"), F.col("video_id").alias(f"id_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab"]
+    either = F.col("n_a") + F.col("n_b") - F.col("co_viewers")
+    return pairs.join(ends[0], "v_a").join(ends[1], "v_b").select(
+        F.least("id_a", "id_b").alias("video_a"),
+        F.greatest("id_a", "id_b").alias("video_b"),
         "co_viewers",
+        (F.col("co_viewers") / either).cast("double").alias("jaccard"),
     )
-    pairs = ordered.groupBy("video_a", "video_b").agg(F.sum("co_viewers").alias("co_viewers")).where(
-        F.col("co_viewers") >= min_co_viewers
-    )
-    sizes = viewers.groupBy("video_id").agg(F.count(F.lit(1)).alias("n"))
-    out = (
-        pairs.join(sizes.select(F.col("video_id").alias("video_a"), F.col("n").alias("n_a")), "video_a")
-        .join(sizes.select(F.col("video_id").alias("video_b"), F.col("n").alias("n_b")), "video_b")
-        .select(
-            "video_a",
-            "video_b",
-            F.col("co_viewers").cast("long").alias("co_viewers"),
-            (F.col("co_viewers") / (F.col("n_a") + F.col("n_b") - F.col("co_viewers"))).cast("double").alias("jaccard"),
-        )
-    )
-    return out
 
 
 # Equivalent SQL (DuckDB) over the raw tables.

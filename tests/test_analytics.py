@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from playlake.operators import approx, graph
+from playlake.operators import approx, coview, graph
 from playlake.plans import common
 from playlake.plans import models as model_jobs
 from playlake.plans import reports as report_jobs
@@ -118,6 +118,19 @@ def test_graph_algorithms_match_brute_force(spark, folder):
     assert abs(got.sum() - 1.0) < 1e-9
 
 
+def test_co_views_are_the_same_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(coview, "VIEWS_PER_BLOCK", 40)
+    seen = {(u, v) for u in range(30) for v in range(1, 25) if (u * v) % 7 < 3 or u == 0}
+    plays = spark.createDataFrame([(u, v) for u, v in sorted(seen)] * 2 + [(None, 1), (1, None)], "user_id long, video_id long")
+    viewers = {v: {u for u, w in seen if w == v} for v in range(1, 25)}
+    wanted = {
+        (a, b): (len(viewers[a] & viewers[b]), len(viewers[a] & viewers[b]) / len(viewers[a] | viewers[b]))
+        for a in viewers for b in viewers if a < b and len(viewers[a] & viewers[b]) >= 5
+    }
+    assert {(r[0], r[1]): (r[2], r[3]) for r in coview.video_co_view_similarity(plays).collect()} == wanted
+    assert coview.video_co_view_similarity(plays.limit(0)).count() == 0
+
+
 def test_predict_like_auc(spark):
     scored = model_jobs.predict_like(spark, data_dir("sf0.01")).toPandas()
     pos = scored[scored.liked]["probability"].to_numpy()
