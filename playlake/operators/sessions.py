@@ -1,10 +1,10 @@
 """Viewing sessions: a gap of more than thirty minutes starts a new one.
 
-A single viewer can hold a large share of all plays, so sessions are not built
-in one window over each viewer's whole history. Plays are first sessionized
-inside (viewer, UTC day) groups; the resulting day-sessions, far fewer than
-plays, are then stitched per viewer where the gap between one day's last play
-and the next day's first play is within the limit.
+A single viewer can hold a large share of all plays, so no task sorts a viewer's plays.
+Time is cut into slots as long as the limit. Plays of one slot are never further apart,
+so they belong to one session and are summed first. A viewer's slots, whose number is
+bounded by the time that the plays span, are then stitched where the gap between the
+last play of one and the first play of the next is within the limit.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.functions.time import utc_date
-
 SESSION_GAP_SECONDS = 1800
 
 
@@ -30,20 +28,16 @@ def _stitch(df: DataFrame, keys: list[str], start: str, end: str, gap_seconds: i
 
 def sessionize_plays(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per session: user, first and last play time, plays, minutes."""
-    timed = plays.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
-        "user_id", "ts", "minutes_played", utc_date("ts").alias("_day")
-    )
-    # Per (user, day): plays at the same time never split a session.
-    day_runs = _stitch(
-        timed.withColumn("_end", F.col("ts")), ["user_id", "_day"], "ts", "_end", gap_seconds
-    )
-    day_sessions = day_runs.groupBy("user_id", "_day", "_session").agg(
+    timed = plays.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    width = F.lit(max(int(gap_seconds * 1_000_000), 1))
+    slot = F.floor((F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), width)) / width).alias("_slot")
+    slots = timed.groupBy("user_id", slot).agg(
         F.min("ts").alias("session_start"),
         F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("plays"),
         F.sum("minutes_played").alias("minutes"),
     )
-    stitched = _stitch(day_sessions, ["user_id"], "session_start", "session_end", gap_seconds)
+    stitched = _stitch(slots, ["user_id"], "session_start", "session_end", gap_seconds)
     return stitched.groupBy("user_id", "_session").agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from playlake.operators import approx, coview, graph
+from playlake.operators import approx, coview, graph, sessions
 from playlake.plans import common
 from playlake.plans import models as model_jobs
 from playlake.plans import reports as report_jobs
@@ -139,6 +139,11 @@ def test_co_views_are_the_same_in_many_blocks(spark, monkeypatch):
     assert coview.video_co_view_similarity(plays.limit(0)).count() == 0
 
 
+def test_sessions_sort_sums_of_plays_only(spark, folder):
+    plan = sessions.sessionize_plays(common.plays(spark, folder))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [" in plan[plan.rindex("Window ["):]
+
+
 def test_predict_like_auc(spark):
     scored = model_jobs.predict_like(spark, data_dir("sf0.01")).toPandas()
     pos = scored[scored.liked]["probability"].to_numpy()
