@@ -144,6 +144,15 @@ def test_sessions_sort_sums_of_plays_only(spark, folder):
     assert "Aggregate [" in plan[plan.rindex("Window ["):]
 
 
+def test_like_totals_of_few_keys_do_not_move_the_plays(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        plan = model_jobs.predict_like(spark, data_dir("sf0.01"))._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("BroadcastHashJoin") >= 2
+
+
 def test_predict_like_auc(spark):
     scored = model_jobs.predict_like(spark, data_dir("sf0.01")).toPandas()
     pos = scored[scored.liked]["probability"].to_numpy()
