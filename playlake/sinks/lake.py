@@ -3,6 +3,7 @@
 Layout under one root folder (all ORC):
 
     play_staging/process_time=<t>/load_id=<id>/        loads as ingested
+    play_staging_days/load_date=<d>/                   loads of an adopted staging table that were changed since
     play_main/load_date=<d>/                           loads promoted for reporting, by UTC day of their load time
     quarantine/<feed>/process_time=<t>/load_id=<id>/   rejected inbound records
     marks/staged/, marks/promoted/                     high-water marks
@@ -71,6 +72,10 @@ class Lake:
     def staging_path(self) -> str:
         return f"{self.root}/play_staging"
 
+    @property
+    def changed_path(self) -> str:
+        return f"{self.root}/play_staging_days"
+
     @property
     def main_path(self) -> str:
         return f"{self.root}/play_main"
@@ -121,13 +126,28 @@ class Lake:
         fields = [f for f in schema.fields if f.name not in PARTITION_COLUMNS]
         return self.spark.read.schema(T.StructType([*fields, T.StructField(HEADER, T.BooleanType()), *LOAD_KEY.fields])).orc(path)
 
+    def _changed_loads(self) -> DataFrame:
+        """Loads of an adopted staging table as they are after a change, header rows included. Many share a file."""
+        self.make_folder(self.changed_path)
+        fields = [*LAKE_PLAY.fields, T.StructField(HEADER, T.BooleanType()), *_DAY.fields]
+        return self.spark.read.schema(T.StructType(fields)).orc(self.changed_path)
+
     def staging(self) -> DataFrame:
         """Staged plays with the lake columns. Loads of an adopted table count until the lake has written them itself."""
+        key = list(PARTITION_COLUMNS)
         stored = self._stored_loads(self.staging_path, LAKE_PLAY)
         rows = stored.where(~F.col(HEADER)).select(*LAKE_COLUMNS)
+        path, fs = self._fs(self.changed_path)
+        older = []
+        if fs.exists(path):
+            changed = self._changed_loads()
+            older.append(changed.where(~F.col(HEADER)))
         if self.staging_path in self._adopted:
-            own = stored.where(HEADER).select(*PARTITION_COLUMNS)
-            rows = self._adopted[self.staging_path].select(*LAKE_COLUMNS).join(own, list(PARTITION_COLUMNS), "left_anti").select(*LAKE_COLUMNS).unionByName(rows)
+            adopted = self._adopted[self.staging_path]
+            older.append(adopted.join(changed.where(HEADER), key, "left_anti") if older else adopted)
+        own = stored.where(HEADER).select(*key)
+        for table in older:
+            rows = table.join(own, key, "left_anti").select(*LAKE_COLUMNS).unionByName(rows)
         return rows
 
     def main(self) -> DataFrame:
@@ -233,6 +253,29 @@ class Lake:
         overwrite_partitions(dealt.select(*both.columns), path, *key)
         return both.where(~F.col(HEADER)).count()
 
+    def _restage(self, rows: DataFrame, loads: DataFrame) -> None:
+        """Store `rows`, which belong to the given staged loads, in place of what those loads held.
+
+        A load that was staged here has a partition of its own. The others, which come from an adopted table and may be
+        hundreds of thousands of small ones, are stored by day, as a file for each would take far longer than its rows.
+        """
+        key = list(PARTITION_COLUMNS)
+        # Stored first, as they may come from the files that are replaced.
+        rows = stored(rows.select(*LAKE_COLUMNS), "restaged")
+        own = self._stored_loads(self.staging_path, LAKE_PLAY).where(HEADER).select(*key)
+        staged_here = stored(loads.select(*key).join(own, key, "left_semi"), "staged-here")
+        if not staged_here.isEmpty():
+            self._write_loads(rows.join(staged_here, key, "left_semi"), staged_here, self.staging_path)
+        with self.exclusive("staging"):
+            changed = self._changed_loads()
+            # A load that was staged here after a change still has its older rows among the changed loads.
+            current = staged_here.join(changed.where(HEADER), key, "left_anti")
+            older = stored(with_load_date(loads.select(*key).join(current, key, "left_anti")), "older")
+            if not older.isEmpty():
+                new = _with_headers(rows.join(older, key, "left_semi").join(staged_here, key, "left_anti").select(*LAKE_COLUMNS), older)
+                kept = _of_days(changed, older).join(older, key, "left_anti").select(*changed.columns)
+                self._write_days(kept.unionByName(with_load_date(new)), self.changed_path)
+
     def purge_promoted(self) -> DataFrame:
         """Clear staging of the loads that main holds with the same rows; returns those loads.
 
@@ -300,7 +343,7 @@ class Lake:
                 lost = days.join(chosen, key, "left_semi").select(*days.columns)
                 with updating(gained, lost) if updating else nullcontext():
                     kept = days.join(chosen, key, "left_anti").select(*days.columns)
-                    self._write_days(kept.unionByName(gained))
+                    self._write_days(kept.unionByName(gained), self.main_path)
                 self.advance_mark(PROMOTED_MARK, self._latest_promoted())
             return chosen.select(*key)
 
@@ -310,9 +353,9 @@ class Lake:
         last = main.agg(F.max(LOAD_DATE)).first()[0]
         return main.where(F.col(LOAD_DATE) == F.lit(last)).agg(F.max("process_time")).first()[0]
 
-    def _write_days(self, rows: DataFrame) -> None:
+    def _write_days(self, rows: DataFrame, path: str) -> None:
         # Rows meet by day; Spark splits large days and joins small ones into files of the advisory size.
-        overwrite_partitions(rows.hint("rebalance", LOAD_DATE), self.main_path, LOAD_DATE)
+        overwrite_partitions(rows.hint("rebalance", LOAD_DATE), path, LOAD_DATE)
 
     def compact(self) -> DataFrame:
         """Bring the days of an adopted main table, whose loads may be thousands of partitions, into the lake's layout.
@@ -327,7 +370,7 @@ class Lake:
             rows = with_load_date(self._adopted[self.main_path].select(*LAKE_COLUMNS)).where(~F.col(LOAD_DATE).isin(own))
             days = stored(rows.select(LOAD_DATE).distinct(), "days")
             if not days.isEmpty():
-                self._write_days(rows)
+                self._write_days(rows, self.main_path)
             return days
 
     def erase_viewers(self, users: DataFrame) -> None:
@@ -346,12 +389,13 @@ class Lake:
 
         with self.exclusive("promote"):
             days = stored(self.main().join(users, "user_id", "left_semi").select(LOAD_DATE).distinct(), "days")
-            loads = stored(self.staging().join(users, "user_id", "left_semi").select(*key).distinct(), "loads")
+            # Rows that a later load has replaced count no more, but they are still on the disk.
+            plays = self.staging().select("user_id", *key).unionByName(self._changed_loads().select("user_id", *key))
+            loads = stored(plays.join(users, "user_id", "left_semi").select(*key).distinct(), "loads")
             if not days.isEmpty():
-                self._write_days(without(_of_days(self.main(), days)))
+                self._write_days(without(_of_days(self.main(), days)), self.main_path)
             if not loads.isEmpty():
-                plays = without(self.staging().join(loads, key, "left_semi").select(*LAKE_COLUMNS))
-                self._write_loads(plays, loads, self.staging_path)
+                self._restage(without(self.staging().join(loads, key, "left_semi")), loads)
 
     def rebuild_marks(self) -> DataFrame:
         """Raise each mark to the latest load time its table holds."""

@@ -84,6 +84,35 @@ def test_purge_takes_only_loads_that_main_holds_in_full(spark):
     assert sorted(r.load_id for r in lake.staging().collect()) == ["fewer", "fewer", "new", "same"]
 
 
+def test_changed_loads_of_an_adopted_table_share_files(spark):
+    at = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
+
+    def plays(*rows):
+        return spark.createDataFrame([(3, 9, False, "A", True, 5, at, user, 0, 7, 1000 + load, f"l{load}") for user, load in rows], LAKE_PLAY)
+
+    def staged():
+        return sorted((r.load_id, r.user_id or 0) for r in lake.staging().collect())
+
+    marks = spark.createDataFrame([], "mark_name string, last_updated_time long")
+    staging = plays(*[(user, load) for load in range(60) for user in (1, 2)])
+    main = plays(*[(user, load) for load in range(20) for user in (1, 2)])
+    lake = Lake(spark, work_dir(spark, "shared")).adopt(staging, main, marks)
+    assert lake.purge_promoted().count() == 20
+    left = [(f"l{load}", user) for load in range(20, 60) for user in (1, 2)]
+    assert staged() == sorted(left)
+    lake.stage(plays((1, 30)), 1030, "l30")
+    lake.stage(plays((1, 5)), 1005, "l5")
+    lake.erase_viewers(spark.createDataFrame([(1,)], "user_id long"))
+    left = [(load, 0 if user == 1 else user) for load, user in left if load != "l30"] + [("l30", 0), ("l5", 0)]
+    assert staged() == sorted(left)
+    lake.stage(plays((3, 40)), 1040, "l40")
+    lake.erase_viewers(spark.createDataFrame([(2,)], "user_id long"))
+    assert staged() == sorted([(load, 0) for load, _ in left if load != "l40"] + [("l40", 3)])
+    files = spark.read.option("recursiveFileLookup", True).schema("user_id long").orc(lake.staging_path, lake.changed_path)
+    assert {r.user_id for r in files.distinct().collect()} == {None, 3}
+    assert len(files.inputFiles()) < 35
+
+
 def message(user: int, video: int) -> str:
     return f'{{"user_id": "{user}", "video_id": "{video}", "channel_id": "3", "geo_cd": "A"}}\n'
 
