@@ -292,7 +292,7 @@ class Lake:
         equal = stored(equal, "equal")
         staged_again = loads().join(before, [*PARTITION_COLUMNS, "changed"], "left_anti")
         safe = stored(equal.join(staged_again, list(PARTITION_COLUMNS), "left_anti"), "safe")
-        self._write_loads(self.spark.createDataFrame([], LAKE_PLAY), safe, self.staging_path)
+        self._restage(self.spark.createDataFrame([], LAKE_PLAY), safe)
         return safe
 
     @contextmanager

@@ -110,7 +110,7 @@ def test_changed_loads_of_an_adopted_table_share_files(spark):
     assert staged() == sorted([(load, 0) for load, _ in left if load != "l40"] + [("l40", 3)])
     files = spark.read.option("recursiveFileLookup", True).schema("user_id long").orc(lake.staging_path, lake.changed_path)
     assert {r.user_id for r in files.distinct().collect()} == {None, 3}
-    assert len(files.inputFiles()) < 35
+    assert len(files.inputFiles()) < 15
 
 
 def message(user: int, video: int) -> str:
