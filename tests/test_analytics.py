@@ -7,10 +7,12 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from playlake.operators import approx, coview, graph, sessions
+from playlake.operators.models import best_unseen
 from playlake.plans import common
 from playlake.plans import models as model_jobs
 from playlake.plans import reports as report_jobs
@@ -169,6 +171,27 @@ def test_recommendations_are_unseen_and_complete(spark):
     assert check.count() == 0
 
 
+def test_best_unseen_videos_match_a_full_sort():
+    rng = np.random.default_rng(5)
+    viewers, videos, k = 700, 9_000, 4
+    own, factors = rng.random((viewers, 3), np.float32), (rng.random((videos, 3)) * rng.random((videos, 1))).astype(np.float32)
+    own[0] = 0
+    scores = own @ factors.T
+    # Some viewers have seen what suits them best, one all but two videos.
+    seen = [np.argsort(-scores[u])[:u % 7].tolist() for u in range(viewers)]
+    seen[1] = list(range(2, videos))
+    left = pa.table({"u": pa.array(range(viewers), pa.int32()), "factors": list(own), "seen": pa.array(seen, pa.list_(pa.int32()))})
+    mixed = rng.permutation(videos)
+    right = pa.table({"v": pa.array(mixed, pa.int32()), "factors": list(factors[mixed])})
+    found = best_unseen(left, right, k).to_pandas()
+    for u, rows in found.groupby("u"):
+        scores[u, seen[u]] = -np.inf
+        expected = np.sort(scores[u])[::-1][:2 if u == 1 else k]
+        assert not set(rows["v"]) & set(seen[u]) and rows["v"].is_unique
+        np.testing.assert_allclose(np.sort(rows["score"])[::-1], expected, rtol=1e-5)
+    assert found["u"].nunique() == viewers
+
+
 def test_segments_and_subscription_scores(spark):
     folder = data_dir("sf0.01")
     seg = model_jobs.viewer_segments(spark, folder)
