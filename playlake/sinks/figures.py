@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +38,20 @@ _SCHEMA = T.StructType(
 )
 
 
+#: Rows that a task groups at a time.
+ROWS_PER_TASK = 1_000_000
+
+
+def _group(rows: DataFrame, count: int, *keys: str) -> GroupedData:
+    """`rows`, about `count`, grouped by keys that nearly every row has to itself.
+
+    A task that groups what it reads would hold all of it, and a file's part may have tens of millions of rows.
+    So the rows are first dealt by key to as many tasks as their number takes.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(parts, -(-count // ROWS_PER_TASK)), *keys).groupBy(*keys)
+
+
 def count_members(plays: DataFrame, sign: int = 1) -> DataFrame:
     """What plays (with `load_date`) count towards, per day: each row has a report's measure, its id and a member of the id's set."""
 
@@ -55,7 +69,7 @@ def count_members(plays: DataFrame, sign: int = 1) -> DataFrame:
     ]
     revenue = F.when(is_royalty_eligible(), part("video_max_revenue", "duration", "video_id", none, F.col("minutes_played")))
     rows = plays.select(LOAD_DATE, F.explode(F.array_compact(F.array(*parts, revenue))).alias("part")).select(LOAD_DATE, "part.*")
-    return rows.groupBy(*_KEYS).agg(
+    return _group(rows, plays.count() * len(parts), *_KEYS).agg(
         F.sum(F.lit(sign).cast("long")).alias("plays"),
         F.coalesce(F.sum(F.col("minutes") * sign), F.lit(0)).alias("minutes"),
         (F.count("minutes") * sign).alias("timed_plays"),
@@ -90,7 +104,8 @@ class ReportFigures:
         change = stored(count_members(gained).unionByName(count_members(lost, -1)), "figure-changes")
         days = F.broadcast(change.select(F.col(LOAD_DATE).alias("_day")).distinct())
         before = self._stored().join(days, F.col(LOAD_DATE) == F.col("_day"), "left_semi")
-        sums = before.unionByName(change).groupBy(*_KEYS).agg(*[F.sum(c).alias(c) for c in _SUMS])
+        both = before.unionByName(change)
+        sums = _group(both, both.count(), *_KEYS).agg(*[F.sum(c).alias(c) for c in _SUMS])
         after = stored(sums.where("plays > 0"), "figures")
         nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in _SCHEMA.fields[:-1]]
         self._write(change.select(LOAD_DATE).distinct().select(*nothing, LOAD_DATE))
@@ -100,7 +115,8 @@ class ReportFigures:
     def read(self) -> DataFrame:
         """All figures: report, id, measure, value. A null id keeps its row; minutes that are all null give null."""
         self.count_missing_days()
-        members = self._stored().groupBy("report", "id", "measure", "member").agg(F.sum("minutes").alias("minutes"), F.sum("timed_plays").alias("timed_plays"))
+        counts = self._stored()
+        members = _group(counts, counts.count(), "report", "id", "measure", "member").agg(F.sum("minutes").alias("minutes"), F.sum("timed_plays").alias("timed_plays"))
         by_id = members.groupBy("report", "id", "measure").agg(
             F.count("member").alias("members"), F.sum("minutes").alias("minutes"), F.sum("timed_plays").alias("timed_plays")
         )

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from playlake.operators.reports import connected_creator, popular_channel, video_max_revenue
 from playlake.plans.lake import publish_snapshot
 from playlake.schema import LAKE_COLUMNS, LAKE_PLAY, PROMOTED_MARK, STAGED_MARK
+from playlake.sinks import figures as figures_sink
 from playlake.sinks.figures import ReportFigures
-from playlake.sinks.lake import Lake, LakeBusy
+from playlake.sinks.lake import Lake, LakeBusy, with_load_date
 from tests.conftest import as_bag
 
 DAY = 86400
@@ -195,6 +196,12 @@ def figures_of(spark, main):
     return as_bag(rows + [("video_max_revenue", r.video_id, "duration", r.duration) for r in video_max_revenue(main).collect()])
 
 
+def test_figures_are_counted_in_as_many_tasks_as_their_rows_take(spark, monkeypatch):
+    monkeypatch.setattr(figures_sink, "ROWS_PER_TASK", 10)
+    rows = with_load_date(plays(spark, [(u, 1, T0, "a") for u in range(100)]))
+    assert figures_sink.count_members(rows).rdd.getNumPartitions() == 30
+
+
 def test_refreshed_figures_equal_a_recount(spark, lake):
     marks = spark.createDataFrame([("staged", T0), ("promoted", T0)], "mark_name string, last_updated_time bigint")
     lake.adopt(plays(spark, []), plays(spark, [(1, 5, T0, "a"), (2, None, T0, "a"), (None, 7, T0 - DAY, "b")]), marks)
