@@ -62,7 +62,7 @@ def ingest_folder(lake: Lake, folder: str, video_creator: DataFrame, channel_geo
     """Stage every CSV and XML file below `folder` as a load of its own, named by its path there; returns rows staged."""
     csv = readers.read_feed_lines(lake.spark, folder, "*.csv")
     xml = readers.read_feed_lines(lake.spark, folder, "*.xml")
-    files = csv.select("file_name").unionByName(xml.select("file_name")).distinct()
+    files = stored(csv.select("file_name").unionByName(xml.select("file_name")).distinct(), "files")
     load = (F.lit(process_time).cast("bigint").alias("process_time"), F.col("file_name").alias("load_id"))
     raw = readers.parse_csv_lines(csv).unionByName(readers.parse_xml_lines(xml))
     accepted = enrich.enrich_plays(raw, video_creator, channel_geo).select("*", *load)

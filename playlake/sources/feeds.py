@@ -26,6 +26,9 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+#: Inbound files are read by at most this many tasks for each core.
+TASKS_PER_CORE = 8
+
 _NAME = r"[A-Za-z_][\w.:-]*"
 _ATTRIBUTES = r"""(?:\s+[\w.:-]+\s*=\s*(?:"[^"]*"|'[^']*'))*\s*"""
 _BLANK = " \t\r\n"
@@ -97,7 +100,8 @@ def read_feed_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame
     """The lines of all text files below `folder` whose name fits `pattern`, as (`file_name`, `line_no`, `line`).
 
     `file_name` is the path below the folder. Large files are read in blocks by several tasks; a line's number
-    is its place in its block plus the lines of the blocks before it.
+    is its place in its block plus the lines of the blocks before it. Thousands of small files are read by a few
+    tasks for each core, as a task for every handful of them would take longer than their lines.
     """
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath()
     text = (
@@ -110,7 +114,7 @@ def read_feed_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line"),
-        ),
+        ).coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism),
         "lines",
     )
     blocks = lines.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))

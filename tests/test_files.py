@@ -12,7 +12,7 @@ from playlake.plans import lake as lake_jobs
 from playlake.schema import LAKE_PLAY, STAGED_MARK
 from playlake.session import work_dir
 from playlake.sinks.lake import Lake
-from playlake.sources.feeds import read_feed_lines
+from playlake.sources.feeds import TASKS_PER_CORE, read_feed_lines
 from playlake.streaming.ingest import ingest_spool, ingest_stream, run_until
 from playlake.streaming.sources import read_spool_text
 from tests.conftest import data_dir
@@ -47,6 +47,21 @@ def test_line_numbers_hold_across_blocks(spark, tmp_path):
     assert sorted(map(tuple, found)) == sorted((f, n + 1, x) for f, text in lines.items() for n, x in enumerate(text))
 
 
+def test_many_small_files_share_tasks(spark, tmp_path):
+    most = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    for k in range(most + 20):
+        (tmp_path / f"{k}.csv").write_text(f"first {k}\nsecond {k}\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        lines = read_feed_lines(spark, str(tmp_path), "*.csv")
+        found = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, found)) == sorted((f"{k}.csv", n, f"{t} {k}") for k in range(most + 20) for n, t in ((1, "first"), (2, "second")))
+    assert len(lines.inputFiles()) <= most
+
+
 def test_each_file_is_a_load_and_a_rerun_replaces_it(spark, tmp_path, lookups):
     folder = tmp_path / "in"
     folder.mkdir()
